@@ -37,35 +37,47 @@ RECORD_ERROR = "error"
 
 _SEP = "\u0000"
 _PARTS = "__log_parts"
-_VALID = "__log_valid"
 
 
-def with_log_fields(df: DataFrame, value_col: str = "value", keep_value: bool = True) -> DataFrame:
+def with_log_fields(
+    df: DataFrame,
+    value_col: str = "value",
+    keep_value: bool = True,
+    event_time: bool = False,
+    instant: bool = False,
+) -> DataFrame:
     """Add ``is_valid`` and the nine text fields parsed from ``value_col``.
 
     ``ip`` is NULL when the line has no address; all fields are NULL on invalid lines.
+    ``event_time`` adds ``event_ts`` (the logged wall clock, zone ignored) and
+    ``instant`` adds ``event_instant`` (the zone honoured).
     """
     v = F.col(value_col)
     joined = F.regexp_replace(v, F.lit(COMBINED_LOG_PATTERN), F.lit(_SEP.join(f"${i}" for i in range(1, 10))))
     has_sep = F.instr(v, _SEP) > 0
-    slow_parts = F.array(*[F.regexp_extract(v, COMBINED_LOG_PATTERN, i) for i in range(1, 10)])
-    parts = F.when(has_sep, slow_parts).otherwise(F.split(joined, _SEP, -1))
-    valid = (
-        F.when(v.isNull(), F.lit(False))
-        .when(has_sep, v.rlike(COMBINED_LOG_PATTERN))
-        .otherwise(joined != v)
+    slow_parts = F.when(
+        v.rlike(COMBINED_LOG_PATTERN), F.array(*[F.regexp_extract(v, COMBINED_LOG_PATTERN, i) for i in range(1, 10)])
     )
-    # The array is produced in its own projection so the regex runs once per line;
-    # Catalyst does not inline a non-trivial expression that is read nine times.
-    staged = df.withColumn(_PARTS, parts).withColumn(_VALID, valid)
-    fields = []
+    # A line that does not match comes back from regexp_replace unchanged, as one piece.
+    parts = F.when(v.isNull(), F.lit(None)).when(has_sep, slow_parts).otherwise(F.split(joined, _SEP, -1))
+    # The array is produced in its own projection so the regex runs once per line, and
+    # the fields leave through a one-row generator: a later filter on a parsed field
+    # cannot be pushed below a generator, so the pattern is never inlined into it.
+    staged = df.withColumn(_PARTS, parts)
+    valid = F.coalesce(F.size(F.col(_PARTS)) == len(LOG_FIELDS), F.lit(False))
+    fields = [valid.alias("is_valid")]
     for i, name in enumerate(LOG_FIELDS):
         item = F.col(_PARTS)[i]
         if name == "ip":
             item = F.nullif(item, F.lit(""))
-        fields.append(F.when(F.col(_VALID), item).alias(name))
+        fields.append(F.when(valid, item).alias(name))
+    date_time = F.when(valid, F.col(_PARTS)[3])
+    if event_time:
+        fields.append(event_wall_clock(date_time).alias("event_ts"))
+    if instant:
+        fields.append(event_instant(date_time).alias("event_instant"))
     rest = [c for c in df.columns if c not in LOG_FIELDS and (keep_value or c != value_col)]
-    return staged.select(*rest, F.col(_VALID).alias("is_valid"), *fields)
+    return staged.select(*rest, F.inline(F.array(F.struct(*fields))))
 
 
 def _date_inner(date_time: Column) -> Column:

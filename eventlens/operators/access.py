@@ -13,23 +13,17 @@ from pyspark.sql import functions as F
 from eventlens.functions import logs as L
 
 
-def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Nine combined-format fields, ``is_valid`` and ``event_ts`` for every line.
+def parse_access_log(lines: DataFrame, value_col: str = "value", event_time: bool = True) -> DataFrame:
+    """Nine combined-format fields, ``is_valid`` and (unless turned off) ``event_ts`` for every line.
 
     Other input columns are kept; the raw ``value_col`` is dropped.
     """
-    parsed = L.with_log_fields(lines, value_col, keep_value=False)
-    return parsed.withColumn("event_ts", L.event_wall_clock(F.col("date_time")))
+    return L.with_log_fields(lines, value_col, keep_value=False, event_time=event_time)
 
 
 def with_event_times(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Parsed lines with both clocks: ``event_ts`` (zone ignored) and ``event_instant``."""
-    parsed = L.with_log_fields(lines, value_col, keep_value=False)
-    return parsed.select(
-        "*",
-        L.event_wall_clock(F.col("date_time")).alias("event_ts"),
-        L.event_instant(F.col("date_time")).alias("event_instant"),
-    )
+    return L.with_log_fields(lines, value_col, keep_value=False, event_time=True, instant=True)
 
 
 def quarantine(parsed: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "value")) -> DataFrame:

@@ -20,9 +20,9 @@ def access_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "access_lines")
 
 
-def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every access line parsed, with the request columns derived."""
-    return access.request_columns(access.parse_access_log(access_lines(spark, folder)))
+def parsed_lines(spark: SparkSession, folder: str, event_time: bool = False) -> DataFrame:
+    """Every access line parsed, with the request columns derived (and ``event_ts`` if asked)."""
+    return access.request_columns(access.parse_access_log(access_lines(spark, folder), event_time=event_time))
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def request_urls_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_records(spark: SparkSession, folder: str) -> DataFrame:
-    return access.request_records(access.parse_access_log(access_lines(spark, folder)))
+    return access.request_records(access.parse_access_log(access_lines(spark, folder), event_time=False))
 
 
 def status_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,28 +55,28 @@ def status_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_families(spark: SparkSession, folder: str) -> DataFrame:
-    return access.status_families(access.parse_access_log(access_lines(spark, folder)))
+    return access.status_families(access.parse_access_log(access_lines(spark, folder), event_time=False))
 
 
 def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per status code in tumbling event-time hours, ordered by hour and status."""
-    return hourly.status_counts(parsed_lines(spark, folder))
+    return hourly.status_counts(parsed_lines(spark, folder, event_time=True))
 
 
 def hourly_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly.outcome_totals(parsed_lines(spark, folder))
+    return hourly.outcome_totals(parsed_lines(spark, folder, event_time=True))
 
 
 def top_urls_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly.top_urls(parsed_lines(spark, folder))
+    return hourly.top_urls(parsed_lines(spark, folder, event_time=True))
 
 
 def top_failing_urls_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly.top_failing_urls(parsed_lines(spark, folder))
+    return hourly.top_failing_urls(parsed_lines(spark, folder, event_time=True))
 
 
 def top_clients_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return hourly.top_clients(parsed_lines(spark, folder))
+    return hourly.top_clients(parsed_lines(spark, folder, event_time=True))
 
 
 def batch_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -188,7 +188,7 @@ def session_windows(spark: SparkSession, folder: str, gap: int = 1800) -> DataFr
 
 def session_windows_event_time(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
     """Sessions split by idle logged event time, so a replay gives the same sessions."""
-    parsed = parsed_lines(spark, folder).where(F.col("is_valid") & F.col("event_ts").isNotNull())
+    parsed = parsed_lines(spark, folder, event_time=True).where(F.col("is_valid") & F.col("event_ts").isNotNull())
     return sessions.sessionize(session_records(parsed, "event_ts"), "ip", gap)
 
 

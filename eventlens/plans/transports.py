@@ -18,7 +18,7 @@ from eventlens.sources.tables import read_table
 
 def _strict_urls(lines: DataFrame, clock: str) -> DataFrame:
     staged = lines.select(F.col(clock).alias("ts"), F.col("line").alias("value"))
-    parsed = access.request_columns(access.parse_access_log(staged))
+    parsed = access.request_columns(access.parse_access_log(staged, event_time=False))
     return parsed.select("ts", F.col("url_strict").alias("url"))
 
 
