@@ -66,3 +66,37 @@ def top_clients(records: DataFrame, k: int = 10) -> DataFrame:
     return ranked.join(per_hour, on="window_start", how="inner").select(
         "window_start", "rank", "ip", "requests", (F.col("requests") / F.col("hour_lines")).alias("share")
     )
+
+
+def watermarked_status_counts(
+    records: DataFrame, delay_seconds: int = 3600, interval_seconds: int = 1, clock: str = "event_instant"
+) -> DataFrame:
+    """Hourly status counts as an append-mode stream with a watermark would emit them.
+
+    Lines are replayed in arrival batches of ``interval_seconds``.  The watermark for a
+    batch is the largest ``clock`` time of all earlier batches minus ``delay_seconds``;
+    a line older than it is dropped as late.  An hour is emitted once the final
+    watermark reaches its end, so hours still open at the end of the input are left out.
+    The default clock honours the logged zone: a clock that ignores it runs ahead for
+    servers east of UTC and would push the watermark past lines that are on time.
+    """
+    from eventlens.functions.timecols import MICROS, batch_index
+    from eventlens.operators.ordered import running_aggregates
+
+    t = F.unix_micros(F.col(clock))
+    lines = records.where(F.col("is_valid") & F.col(clock).isNotNull()).select(
+        "status",
+        t.alias("t"),
+        truncate_to_hour(F.col(clock)).alias("window_start"),
+        batch_index(F.col("arrival_ts"), interval_seconds).alias("batch_id"),
+    )
+    per_batch = lines.groupBy("batch_id").agg(F.max("t").alias("max_event"))
+    marks = running_aggregates(per_batch, "batch_id", maxs=["max_event"], inclusive=False).select(
+        "batch_id", (F.col("running_max_event") - F.lit(delay_seconds * MICROS)).alias("mark")
+    )
+    on_time = lines.join(marks, on="batch_id", how="inner").where(F.col("mark").isNull() | (F.col("t") >= F.col("mark")))
+    final_mark = lines.select(F.max("t") - F.lit(delay_seconds * MICROS)).scalar()
+    counts = on_time.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(
+        "window_start", add_seconds(F.col("window_start"), 3600).alias("window_end"), "status", "count"
+    ).where(F.unix_micros("window_end") <= final_mark)

@@ -37,8 +37,11 @@ def running_aggregates(
     maxs: Sequence[str] = (),
     prefix: str = "running_",
     bucket_width: int = DEFAULT_BUCKET,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``running_<c>`` columns: the aggregate over all rows with index <= this row's.
+    """Add ``running_<c>`` columns: the aggregate over all rows with index <= this row's
+    (``inclusive``) or < it.  Without earlier rows an exclusive sum is 0 and a minimum or
+    maximum is NULL.
 
     ``index_col`` must be a unique BIGINT per row (for example a batch id).
     """
@@ -59,11 +62,13 @@ def running_aggregates(
         *[F.min(c).over(before).alias(f"__carry_{c}") for c in mins],
         *[F.max(c).over(before).alias(f"__carry_{c}") for c in maxs],
     )
-    within = Window.partitionBy(b).orderBy(index_col).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(b).orderBy(index_col).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     joined = staged.join(carry, on=b, how="inner")
     out = []
     for c in sums:
-        out.append((F.coalesce(F.col(f"__carry_{c}"), F.lit(0)) + F.sum(c).over(within)).alias(prefix + c))
+        out.append(
+            (F.coalesce(F.col(f"__carry_{c}"), F.lit(0)) + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(prefix + c)
+        )
     for c in mins:
         out.append(F.least(F.col(f"__carry_{c}"), F.min(c).over(within)).alias(prefix + c))
     for c in maxs:

@@ -63,6 +63,13 @@ def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.status_counts(parsed_lines(spark, folder, event_time=True))
 
 
+def hourly_status_counts_watermarked(spark: SparkSession, folder: str, delay: int = 3600) -> DataFrame:
+    """Hourly status counts that drop lines later than ``delay`` seconds behind the watermark
+    and list an hour only once it has closed, replayed over one-second arrival batches."""
+    parsed = access.request_columns(access.with_event_times(access_lines(spark, folder)))
+    return hourly.watermarked_status_counts(parsed, delay)
+
+
 def hourly_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.outcome_totals(parsed_lines(spark, folder, event_time=True))
 
