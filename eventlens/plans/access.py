@@ -15,6 +15,9 @@ PARSED_COLUMNS = ["line_id", "file_name", "is_valid", *L.LOG_FIELDS, "event_ts"]
 # Per-batch agent counts, run as SQL over the batch's request records.
 AGENT_COUNTS_SQL = "SELECT batch_id, agent, count(*) AS total FROM {records} GROUP BY batch_id, agent"
 
+# Default user SQL over the request records of each one-second batch: requests per status.
+BATCH_STATUS_SQL = "SELECT batch_id, status, count(*) AS requests FROM {batch} GROUP BY batch_id, status"
+
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "access_lines")
@@ -114,6 +117,26 @@ def agent_counts_json_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(AGENT_COUNTS_SQL, records=request_batches(spark, folder))
 
 
+def sql_over_batch(spark: SparkSession, folder: str, sql: str = BATCH_STATUS_SQL) -> DataFrame:
+    """User SQL over the request records of every one-second batch, registered as ``{batch}``.
+
+    The SQL sees all batches at once with their ``batch_id``; per-batch SQL on a live
+    stream runs through :class:`eventlens.streaming.sinks.SqlOverBatch`.
+    """
+    return spark.sql(sql, batch=request_batches(spark, folder))
+
+
+def quarantine_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines per landed file."""
+    return access.quarantine_report(access_log_quarantine(spark, folder))
+
+
+def upsert_batch_counts(spark: SparkSession, folder: str, interval: int = 10) -> DataFrame:
+    """Rows upserted per ten-second batch (lines with an address) and the running total."""
+    keyed = _keyed_records(spark, folder).where(F.col("ip").isNotNull())
+    return batches.batch_row_counts(batches.with_batch_id(keyed, interval_seconds=interval))
+
+
 def _keyed_records(spark: SparkSession, folder: str) -> DataFrame:
     r = parsed_lines(spark, folder)
     return r.select(

@@ -55,3 +55,18 @@ def record_batch_count(df: DataFrame, ledger: str, batch_id: int) -> tuple[int,
 def show_head(df: DataFrame, n: int = 10, order: list[str] | None = None) -> None:
     """Print the first ``n`` rows of a batch (the console preview of each micro-batch)."""
     (df.orderBy(*order) if order else df).show(n, truncate=False)
+
+
+class SqlOverBatch:
+    """``foreachBatch`` handler running user SQL over each micro-batch registered as a view.
+
+    The SQL names the batch by ``view``; results are stored under the batch id, so a
+    replayed batch overwrites its own result.
+    """
+
+    def __init__(self, sql: str, output_path: str, view: str = "batch"):
+        self.sql, self.output_path, self.view = sql, output_path, view
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.createOrReplaceTempView(self.view)
+        write_batch_parquet(batch.sparkSession.sql(self.sql), self.output_path, batch_id)
