@@ -72,7 +72,10 @@ def counts_from_panes(
             )
         ).alias("e"),
     ).select(*keys, "bucket", "e.t", "e.delta")
-    steps = events.groupBy(*keys, "bucket", "t").agg(F.sum("delta").alias("delta"))
+    # One shuffle serves both the step sums and the running window: rows are clustered by
+    # (key, bucket), which satisfies grouping by (key, bucket, t).  Panes are already
+    # counted, so a partial aggregate before this shuffle would save little.
+    steps = events.repartition(*keys, "bucket").groupBy(*keys, "bucket", "t").agg(F.sum("delta").alias("delta"))
     w = Window.partitionBy(*keys, "bucket").orderBy("t")
     level = steps.select(
         *keys,
