@@ -160,8 +160,14 @@ class LatestRequestUpsert:
     go to a ledger.
     """
 
-    def __init__(self, table_path: str, initial: DataFrame, ledger_path: str):
-        self.table_path, self.initial, self.ledger_path = table_path, initial, ledger_path
+    def __init__(
+        self,
+        table_path: str,
+        initial: DataFrame,
+        ledger_path: str,
+        external: Callable[[DataFrame], None] | None = None,
+    ):
+        self.table_path, self.initial, self.ledger_path, self.external = table_path, initial, ledger_path, external
         self.last_report: tuple[int, int] | None = None
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -183,9 +189,22 @@ class LatestRequestUpsert:
         ).where(F.col("ip").isNotNull())
         merged = upsert.upsert_latest(self._previous(spark, batch_id), incoming)
         sinks.write_batch_parquet(merged, self.table_path, batch_id)
+        if self.external is not None:
+            # The batch's own latest rows; a keyed store upserts them by primary key.
+            self.external(upsert.upsert_latest(spark.createDataFrame([], merged.schema), incoming))
         self.last_report = sinks.record_batch_count(incoming, self.ledger_path, batch_id)
 
 
+def keyed_store_writer(keyspace: str, table: str, fmt: str = "org.apache.spark.sql.cassandra") -> Callable[[DataFrame], None]:
+    """Writer that appends rows to a keyed store whose primary key makes appends upserts
+    (the Cassandra connector, when it is on the classpath)."""
+
+    def write(rows: DataFrame) -> None:
+        rows.write.format(fmt).option("keyspace", keyspace).option("table", table).mode("append").save()
+
+    return write
+
+
 class OutcomeAlarms:
     """``foreachBatch`` handler giving an error-ratio verdict at every slide.
 

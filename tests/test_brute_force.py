@@ -180,3 +180,36 @@ def test_kmeans_split_revives_an_empty_centre():
     assert s.weights.tolist() == [1.0, 1.0, 1.0]
     assert s.centres[0].tolist() == [0.0, 0.2]
     assert np.allclose(s.centres[1] - 15, 1.5e-13, rtol=0.01) and np.allclose(s.centres[2] - 15, -1.5e-13, rtol=0.01)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_chunked_replay_equals_single_chunk(spark, folder):
+    from pyspark.sql import functions as F
+
+    from eventlens.operators import learning
+    from eventlens.sources.tables import read_table
+
+    path = data_dir(folder)
+    lines = learning.with_arrival_batch(read_table(spark, path, "cluster_lines"))
+    train = lines.where(F.col("channel") == "train").select("batch_id", learning.parse_vector(F.col("value")).alias("features"))
+    train = train.where(F.size("features") == 2)
+    probes = lines.where(F.col("channel") == "test").select("batch_id")
+    seeds = read_table(spark, path, "kmeans_seeds")
+    whole = learning.kmeans_replay(train, probes, seeds)
+    chunked = learning.kmeans_replay(train, probes, seeds, rows_per_chunk=60)
+    key = ["batch_id", "kind", "centre_id"]
+    a = [(tuple(r[k] for k in key), list(r.features), r.weight) for r in whole.orderBy(*key).collect()]
+    b = [(tuple(r[k] for k in key), list(r.features), r.weight) for r in chunked.orderBy(*key).collect()]
+    assert len(a) == len(b) and a == b
+
+    speeds = learning.with_arrival_batch(read_table(spark, path, "speed_lines"))
+    parsed = speeds.select("batch_id", "channel", learning.parse_labeled_point(F.col("value")).alias("p"))
+    points = parsed.where(F.size("p.features") == 1).select(
+        "batch_id", "channel", F.col("p.label").alias("y"), F.col("p.features")[0].alias("x")
+    )
+    reg_train = points.where(F.col("channel") == "train")
+    reg_probes = points.where(F.col("channel") == "test")
+    key = ["batch_id", "kind"]
+    ra = [tuple(r) for r in learning.regression_replay(reg_train, reg_probes).orderBy(*key).collect()]
+    rb = [tuple(r) for r in learning.regression_replay(reg_train, reg_probes, rows_per_chunk=40).orderBy(*key).collect()]
+    assert ra == rb
