@@ -11,5 +11,6 @@ from tests.conftest import data_dir
 def test_posts_from_json_round_trip(spark):
     for folder in ("sf0.01", "odd"):
         feed = read_table(spark, data_dir(folder), "post_feed")
-        lines = feed.select(F.to_json(F.struct(*feed.columns)).alias("value"))
+        micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+        lines = feed.select(F.to_json(F.struct(*feed.columns), micros).alias("value"))
         assert spark_rows(posts_from_json(lines)) == spark_rows(P.post_source(spark, data_dir(folder)))
