@@ -37,7 +37,7 @@ def pane_counts(rows: DataFrame, ts_col: str, key_cols: Sequence[str]) -> DataFr
     return rows.groupBy(*key_cols, epoch_seconds(F.col(ts_col)).alias("pane")).agg(F.count(F.lit(1)).alias("c"))
 
 
-def counts_from_panes(
+def indexed_counts(
     panes: DataFrame,
     key_cols: Sequence[str],
     size: int,
@@ -45,7 +45,7 @@ def counts_from_panes(
     bucket_seconds: int | None = None,
     count_col: str = "count",
 ) -> DataFrame:
-    """Per-window counts from (keys, pane, c) rows; one row per (window, key) with count > 0."""
+    """Per-window counts from (keys, pane, c) rows as (k, keys, count), window end = k * slide."""
     _check(size, slide)
     keys = list(key_cols)
     width = max(1, math.ceil(max(int(bucket_seconds or 0), size, 300) / slide))
@@ -74,8 +74,12 @@ def counts_from_panes(
     ).select(*keys, "bucket", "e.t", "e.delta")
     # One shuffle serves both the step sums and the running window: rows are clustered by
     # (key, bucket), which satisfies grouping by (key, bucket, t).  Panes are already
-    # counted, so a partial aggregate before this shuffle would save little.
-    steps = events.repartition(*keys, "bucket").groupBy(*keys, "bucket", "t").agg(F.sum("delta").alias("delta"))
+    # counted, so a partial aggregate before this shuffle would save little.  The stage
+    # after it expands each step into up to ``size / slide`` window rows, so the partition
+    # count is set explicitly: adaptive execution would size it by the small shuffle and
+    # leave the expansion to a few tasks.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = events.repartition(parts, *keys, "bucket").groupBy(*keys, "bucket", "t").agg(F.sum("delta").alias("delta"))
     w = Window.partitionBy(*keys, "bucket").orderBy("t")
     level = steps.select(
         *keys,
@@ -83,18 +87,31 @@ def counts_from_panes(
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
         F.lead("t").over(w).alias("t_next"),
     ).where((F.col("level") > 0) & F.col("t_next").isNotNull())
-    expanded = level.select(
-        *keys, F.col("level").alias(count_col), F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("k")
+    return level.select(
+        F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("k"), *keys, F.col("level").cast("bigint").alias(count_col)
     )
+
+
+def _with_bounds(indexed: DataFrame, size: int, slide: int) -> DataFrame:
     end_s = F.col("k") * slide
-    return expanded.select(
-        from_epoch_seconds(end_s - size).alias("window_start"),
-        from_epoch_seconds(end_s).alias("window_end"),
-        *keys,
-        F.col(count_col).cast("bigint").alias(count_col),
+    rest = [c for c in indexed.columns if c != "k"]
+    return indexed.select(
+        from_epoch_seconds(end_s - size).alias("window_start"), from_epoch_seconds(end_s).alias("window_end"), *rest
     )
 
 
+def counts_from_panes(
+    panes: DataFrame,
+    key_cols: Sequence[str],
+    size: int,
+    slide: int,
+    bucket_seconds: int | None = None,
+    count_col: str = "count",
+) -> DataFrame:
+    """Per-window counts from (keys, pane, c) rows; one row per (window, key) with count > 0."""
+    return _with_bounds(indexed_counts(panes, key_cols, size, slide, bucket_seconds, count_col), size, slide)
+
+
 def sliding_counts(
     rows: DataFrame, ts_col: str, key_cols: Sequence[str], size: int = 300, slide: int = 1, count_col: str = "count"
 ) -> DataFrame:
@@ -108,11 +125,22 @@ def rank_windows(counts: DataFrame, key_col: str, k: int = 10, count_col: str =
     return ranked.select("window_start", "window_end", "rank", key_col, count_col)
 
 
+def top_k_from_panes(panes: DataFrame, key_col: str, size: int, slide: int, k: int = 10) -> DataFrame:
+    """Top ``k`` keys per window from (key, pane, c) rows.
+
+    Ranking runs on the integer window index; window bounds are built only for the
+    rows that survive the limit.
+    """
+    indexed = indexed_counts(panes, [key_col], size, slide)
+    ranked = top_k(indexed, ["k"], [F.col("count").desc(), F.col(key_col).asc()], k)
+    return _with_bounds(ranked, size, slide).select("window_start", "window_end", "rank", key_col, "count")
+
+
 def sliding_top_k(
     rows: DataFrame, ts_col: str, key_col: str, size: int = 300, slide: int = 1, k: int = 10
 ) -> DataFrame:
     """Trending keys: the ``k`` most frequent keys of every sliding window."""
-    return rank_windows(sliding_counts(rows, ts_col, [key_col], size, slide), key_col, k)
+    return top_k_from_panes(pane_counts(rows, ts_col, [key_col]), key_col, size, slide, k)
 
 
 def approx_sliding_top_k(
@@ -136,5 +164,4 @@ def approx_sliding_top_k(
     panes = pane_counts(rows, ts_col, [key_col])
     pane_total = F.sum("c").over(Window.partitionBy("pane"))
     kept = panes.withColumn("pane_total", pane_total).where(F.col("c") > F.lit(float(epsilon)) * F.col("pane_total"))
-    counts = counts_from_panes(kept.drop("pane_total"), [key_col], size, slide)
-    return rank_windows(counts, key_col, k).drop("rank")
+    return top_k_from_panes(kept.drop("pane_total"), key_col, size, slide, k).drop("rank")
