@@ -91,3 +91,13 @@ def regression_predictions(batch: DataFrame, model_path: str, batch_id: int) ->
     current = _latest(spark, model_path, REGRESSION_VERSION, batch_id + 1)
     w, c = (0.0, 0.0) if current is None else tuple(current.select("weight", "intercept").first())
     return batch.select("line_id", F.col("y").alias("label"), (F.lit(w) * F.col("x") + F.lit(c)).alias("prediction"))
+
+
+def kmeans_predictions(batch: DataFrame, model_path: str, seeds: DataFrame, batch_id: int) -> DataFrame:
+    """Nearest centre for a batch of (line_id, label, features) under the newest model up to
+    and including ``batch_id`` (the seeds before any version)."""
+    spark = batch.sparkSession
+    current = _latest(spark, model_path, KMEANS_VERSION, batch_id + 1)
+    model = (current if current is not None else seeds).select(F.lit(0).cast("long").alias("batch_id"), "centre_id", "features")
+    scored = learning.assign_clusters(batch.withColumn("batch_id", F.lit(0).cast("long")), model)
+    return scored.select("line_id", F.col("label").cast("int").alias("label"), F.col("cluster").cast("int").alias("cluster"))
