@@ -95,7 +95,7 @@ def watermarked_status_counts(
         "batch_id", (F.col("running_max_event") - F.lit(delay_seconds * MICROS)).alias("mark")
     )
     on_time = lines.join(marks, on="batch_id", how="inner").where(F.col("mark").isNull() | (F.col("t") >= F.col("mark")))
-    final_mark = lines.select(F.max("t") - F.lit(delay_seconds * MICROS)).scalar()
+    final_mark = per_batch.select(F.max("max_event") - F.lit(delay_seconds * MICROS)).scalar()
     counts = on_time.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(
         "window_start", add_seconds(F.col("window_start"), 3600).alias("window_end"), "status", "count"
