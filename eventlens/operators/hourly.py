@@ -100,3 +100,29 @@ def watermarked_status_counts(
     return counts.select(
         "window_start", add_seconds(F.col("window_start"), 3600).alias("window_end"), "status", "count"
     ).where(F.unix_micros("window_end") <= final_mark)
+
+
+def arrival_lateness(records: DataFrame, late_after_seconds: int = 600) -> DataFrame:
+    """Per arrival hour: lines with a readable instant, how many arrived more than
+    ``late_after_seconds`` after their logged instant, and the largest delay in seconds.
+
+    The figures for choosing a watermark delay: a delay below the observed lateness
+    drops lines as late.
+    """
+    from eventlens.functions.timecols import MICROS, floor_div
+
+    lag = F.unix_micros(F.col("arrival_ts")) - F.unix_micros(F.col("event_instant"))
+    timed_lines = records.where(F.col("is_valid") & F.col("event_instant").isNotNull())
+    counted = timed_lines.groupBy(truncate_to_hour(F.col("arrival_ts")).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(lag > late_after_seconds * MICROS, 1)).alias("late_lines"),
+        F.max(lag).alias("max_lag"),
+    )
+    # The largest delay in whole seconds, rounded down.
+    return counted.select("window_start", "lines", "late_lines", floor_div(F.col("max_lag"), MICROS).alias("max_delay_seconds"))
+
+
+def status_counts_by_server(records: DataFrame) -> DataFrame:
+    """Lines per (event-time hour, server, status); the server is the landed file's folder."""
+    server = F.substring_index(F.col("file_name"), "/", 1)
+    return timed(records).groupBy("window_start", server.alias("server"), "status").agg(F.count(F.lit(1)).alias("count"))

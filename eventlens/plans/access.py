@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import logs as L
 from eventlens.functions.timecols import batch_index
-from eventlens.operators import access, alerts, batches, hourly, sessions, sliding, upsert
+from eventlens.operators import access, alerts, batches, hourly, replays, sessions, sliding, upsert
 from eventlens.sources.tables import read_table
 
 PARSED_COLUMNS = ["line_id", "file_name", "is_valid", *L.LOG_FIELDS, "event_ts"]
@@ -73,6 +73,22 @@ def hourly_status_counts_watermarked(spark: SparkSession, folder: str, delay: in
     return hourly.watermarked_status_counts(parsed, delay)
 
 
+def arrival_lateness_hourly(spark: SparkSession, folder: str, late_after: int = 600) -> DataFrame:
+    """Per arrival hour: timed lines, lines later than ``late_after`` seconds, and the largest delay."""
+    parsed = access.with_event_times(access_lines(spark, folder))
+    return hourly.arrival_lateness(parsed, late_after)
+
+
+def hourly_status_counts_by_server(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per event-time hour, server and status, to tell which server fails."""
+    return hourly.status_counts_by_server(parsed_lines(spark, folder, event_time=True))
+
+
+def replayed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines repeating the exact text of an earlier arrival, with that first arrival."""
+    return replays.replayed_lines(access_lines(spark, folder))
+
+
 def hourly_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.outcome_totals(parsed_lines(spark, folder, event_time=True))
 

@@ -193,3 +193,19 @@ SELECT ip, count(*) AS session_length, list(url ORDER BY ts, line_id) FILTER (po
 FROM n GROUP BY ip"""
 
 TEXT_FILE_SOURCE_SQL = "SELECT file_name, line_id, value FROM access_lines"
+
+ARRIVAL_LATENESS_HOURLY_SQL = f"""WITH {PARSED_LINES_CTE}, d AS (
+  SELECT arrival_ts, epoch_us(arrival_ts) - epoch_us(event_ts - to_seconds(offset_s)) AS lag
+  FROM lines WHERE is_valid AND event_ts IS NOT NULL)
+SELECT make_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600000000) AS window_start, count(*) AS lines,
+  count(*) FILTER (lag > 600000000) AS late_lines, CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY ALL"""
+
+HOURLY_STATUS_COUNTS_BY_SERVER_SQL = f"""{_HOURS}
+SELECT window_start, split_part(file_name, '/', 1) AS server, status, count(*) AS count FROM hours GROUP BY ALL"""
+
+REPLAYED_LINES_SQL = """WITH r AS (SELECT line_id, arrival_ts::TIMESTAMP AS arrival_ts, value,
+  first_value(line_id) OVER (PARTITION BY value ORDER BY arrival_ts, line_id) AS first_line_id,
+  first_value(arrival_ts::TIMESTAMP) OVER (PARTITION BY value ORDER BY arrival_ts, line_id) AS first_arrival_ts
+  FROM access_lines)
+SELECT line_id, arrival_ts, first_line_id, first_arrival_ts FROM r WHERE line_id <> first_line_id"""

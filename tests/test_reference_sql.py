@@ -38,6 +38,9 @@ CASES = {
     "ip_click_streams": (A.ip_click_streams, AS.IP_CLICK_STREAMS_SQL),
     "session_length_histogram": (A.session_length_histogram, AS.SESSION_LENGTH_HISTOGRAM_SQL),
     "text_file_source": (A.text_file_source, AS.TEXT_FILE_SOURCE_SQL),
+    "arrival_lateness_hourly": (A.arrival_lateness_hourly, AS.ARRIVAL_LATENESS_HOURLY_SQL),
+    "hourly_status_counts_by_server": (A.hourly_status_counts_by_server, AS.HOURLY_STATUS_COUNTS_BY_SERVER_SQL),
+    "replayed_lines": (A.replayed_lines, AS.REPLAYED_LINES_SQL),
     "post_source": (P.post_source, PS.POST_SOURCE_SQL),
     "format_posts": (P.format_posts, PS.FORMAT_POSTS_SQL),
     "post_tokens": (P.post_tokens, PS.POST_TOKENS_SQL),
