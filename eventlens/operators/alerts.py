@@ -45,8 +45,13 @@ def error_ratio_alarms(
     slide: int = 3,
     threshold: float = 0.5,
     min_volume: int = 100,
+    clock_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """A verdict for every window end from just after the first arrival to just after the last."""
+    """A verdict for every window end from just after the first arrival to just after the last.
+
+    ``clock_rows`` (default ``records``) gives the first and last arrival; passing the
+    unparsed lines spares a parse for that lookup.
+    """
     spark: SparkSession = records.sparkSession
     counted = records.where(F.col("outcome").isin("Success", "Failure"))
     counts = (
@@ -58,7 +63,8 @@ def error_ratio_alarms(
         )
         .withColumn("k", floor_div(F.unix_seconds(F.col("window_end")), slide))
     )
-    span = records.agg(F.min(epoch_seconds(F.col(ts_col))).alias("lo"), F.max(epoch_seconds(F.col(ts_col))).alias("hi")).first()
+    clock = records if clock_rows is None else clock_rows
+    span = clock.agg(F.min(epoch_seconds(F.col(ts_col))).alias("lo"), F.max(epoch_seconds(F.col(ts_col))).alias("hi")).first()
     if span is None or span["lo"] is None:
         empty = "window_end timestamp, successes bigint, failures bigint, verdict string"
         return spark.createDataFrame([], empty)

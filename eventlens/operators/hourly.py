@@ -81,7 +81,7 @@ def watermarked_status_counts(
     servers east of UTC and would push the watermark past lines that are on time.
     """
     from eventlens.functions.timecols import MICROS, batch_index
-    from eventlens.operators.ordered import running_aggregates
+    from eventlens.operators.ordered import materialize, running_aggregates
 
     t = F.unix_micros(F.col(clock))
     lines = records.where(F.col("is_valid") & F.col(clock).isNotNull()).select(
@@ -90,8 +90,8 @@ def watermarked_status_counts(
         truncate_to_hour(F.col(clock)).alias("window_start"),
         batch_index(F.col("arrival_ts"), interval_seconds).alias("batch_id"),
     )
-    per_batch = lines.groupBy("batch_id").agg(F.max("t").alias("max_event"))
-    marks = running_aggregates(per_batch, "batch_id", maxs=["max_event"], inclusive=False).select(
+    per_batch = materialize(lines.groupBy("batch_id").agg(F.max("t").alias("max_event")))
+    marks = running_aggregates(per_batch, "batch_id", maxs=["max_event"], inclusive=False, keep_lazy=True).select(
         "batch_id", (F.col("running_max_event") - F.lit(delay_seconds * MICROS)).alias("mark")
     )
     on_time = lines.join(marks, on="batch_id", how="inner").where(F.col("mark").isNull() | (F.col("t") >= F.col("mark")))

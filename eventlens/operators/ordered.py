@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,23 @@ from eventlens.functions.timecols import floor_div
 DEFAULT_BUCKET = 1 << 14
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate to the session's checkpoint folder and read it back.
+
+    Later passes over it then read the written table instead of recomputing its input
+    (a prefix aggregate reads its input twice).  Without a checkpoint folder the plan is
+    returned as it is and recomputed.
+    """
+    spark = df.sparkSession
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        return df
+    # A written table computes the input once (checkpoint() would compute it twice).
+    path = f"{base.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def top_k(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group under ``order``, numbered 1 to k."""
     w = Window.partitionBy(*group_cols).orderBy(*order)
@@ -38,41 +56,42 @@ def running_aggregates(
     prefix: str = "running_",
     bucket_width: int = DEFAULT_BUCKET,
     inclusive: bool = True,
+    keep_lazy: bool = False,
 ) -> DataFrame:
     """Add ``running_<c>`` columns: the aggregate over all rows with index <= this row's
     (``inclusive``) or < it.  Without earlier rows an exclusive sum is 0 and a minimum or
     maximum is NULL.
 
-    ``index_col`` must be a unique BIGINT per row (for example a batch id).
+    ``index_col`` must be a unique BIGINT per row (for example a batch id).  The input,
+    usually one row per batch, is read twice (bucket totals, then the running window),
+    so it is materialized first unless ``keep_lazy``.
     """
     b = "__bucket"
-    staged = df.withColumn(b, floor_div(F.col(index_col), bucket_width))
-    aggs = (
-        [F.sum(c).alias(c) for c in sums]
-        + [F.min(c).alias(c) for c in mins]
-        + [F.max(c).alias(c) for c in maxs]
+    source = df if keep_lazy else materialize(df)
+    staged = source.withColumn(b, floor_div(F.col(index_col), bucket_width))
+    within = Window.partitionBy(b).orderBy(index_col).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    whole = Window.partitionBy(b)
+    kinds = [(c, F.sum) for c in sums] + [(c, F.min) for c in mins] + [(c, F.max) for c in maxs]
+    windowed = staged.select(
+        "*",
+        *[fn(c).over(within).alias(f"__in_{c}") for c, fn in kinds],
+        *[fn(c).over(whole).alias(f"__all_{c}") for c, fn in kinds],
     )
-    per_bucket = staged.groupBy(b).agg(*aggs)
+    per_bucket = windowed.groupBy(b).agg(*[F.first(f"__all_{c}").alias(c) for c, _ in kinds])
     # One row per bucket: the table is the input size divided by the bucket width,
     # so ordering it in a single partition is cheap.
     before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        b,
-        *[F.sum(c).over(before).alias(f"__carry_{c}") for c in sums],
-        *[F.min(c).over(before).alias(f"__carry_{c}") for c in mins],
-        *[F.max(c).over(before).alias(f"__carry_{c}") for c in maxs],
-    )
-    within = Window.partitionBy(b).orderBy(index_col).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    joined = staged.join(carry, on=b, how="inner")
+    carry = per_bucket.select(b, *[fn(c).over(before).alias(f"__carry_{c}") for c, fn in kinds])
+    joined = windowed.join(carry, on=b, how="inner")
     out = []
     for c in sums:
         out.append(
-            (F.coalesce(F.col(f"__carry_{c}"), F.lit(0)) + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(prefix + c)
+            (F.coalesce(F.col(f"__carry_{c}"), F.lit(0)) + F.coalesce(F.col(f"__in_{c}"), F.lit(0))).alias(prefix + c)
         )
     for c in mins:
-        out.append(F.least(F.col(f"__carry_{c}"), F.min(c).over(within)).alias(prefix + c))
+        out.append(F.least(F.col(f"__carry_{c}"), F.col(f"__in_{c}")).alias(prefix + c))
     for c in maxs:
-        out.append(F.greatest(F.col(f"__carry_{c}"), F.max(c).over(within)).alias(prefix + c))
+        out.append(F.greatest(F.col(f"__carry_{c}"), F.col(f"__in_{c}")).alias(prefix + c))
     return joined.select(*df.columns, *out)
 
 

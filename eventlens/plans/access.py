@@ -205,7 +205,9 @@ def windowed_outcome_counts(spark: SparkSession, folder: str, window: int = 3) -
 
 
 def error_ratio_alarms(spark: SparkSession, folder: str, window: int = 3, threshold: float = 0.5) -> DataFrame:
-    return alerts.error_ratio_alarms(outcome_lines(spark, folder), window=window, threshold=threshold)
+    return alerts.error_ratio_alarms(
+        outcome_lines(spark, folder), window=window, threshold=threshold, clock_rows=access_lines(spark, folder)
+    )
 
 
 def outage_periods(spark: SparkSession, folder: str, window: int = 3, threshold: float = 0.5) -> DataFrame:
