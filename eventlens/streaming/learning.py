@@ -22,9 +22,7 @@ REGRESSION_VERSION = "weight double, intercept double, points bigint"
 
 
 def _latest(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
-    versions = sinks.read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return None if last is None else versions.where(F.col("batch_id") == last).drop("batch_id")
+    return sinks.latest_before(spark, path, batch_id, schema)
 
 
 class KMeansTrainer:
@@ -63,7 +61,7 @@ class KMeansTrainer:
         version = spark.createDataFrame(
             [(int(i), [float(x) for x in c], float(w)) for i, c, w in zip(state.ids, state.centres, state.weights)], KMEANS_VERSION
         )
-        sinks.write_batch_parquet(version, self.model_path, batch_id)
+        sinks.write_version(version, self.model_path, batch_id)
 
 
 class RegressionTrainer:
@@ -82,7 +80,7 @@ class RegressionTrainer:
         r = sums[0]
         w, c = learning.sgd_fit(w, float(r.n), r.sx, r.sxx, r.sy, r.sxy)
         version = spark.createDataFrame([(w, c, int(r.n))], REGRESSION_VERSION)
-        sinks.write_batch_parquet(version, self.model_path, batch_id)
+        sinks.write_version(version, self.model_path, batch_id)
 
 
 def regression_predictions(batch: DataFrame, model_path: str, batch_id: int) -> DataFrame:

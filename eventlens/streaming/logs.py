@@ -89,38 +89,47 @@ def hourly_status_counts_watermarked(lines: DataFrame, delay: str = "1 hour") ->
 class SlidingTopK:
     """``foreachBatch`` handler for trending keys over sliding arrival-time windows.
 
-    Each batch appends its per-second key counts (panes) to a pane table under its
-    batch id, then recomputes the windows the batch touched from the panes of the
-    last ``size`` seconds and writes their top ``k`` under the same batch id.  The
-    current ranking of a window is the one written by the highest batch id.
+    Each batch writes its per-second key counts (panes) into a pane table bucketed by
+    hour, then recomputes the windows the batch touched from the panes of the last
+    ``size`` seconds (read from the one or two buckets they sit in) and writes their top
+    ``k``.  Everything is keyed by batch id, so a replayed batch rewrites its own rows;
+    the current ranking of a window is the one written by the highest batch id.
     """
 
-    def __init__(self, state_path: str, key_col: str, ts_col: str = "arrival_ts", size: int = 300, slide: int = 1, k: int = 10, show: bool = False):
+    def __init__(self, state_path: str, key_col: str, ts_col: str = "arrival_ts", size: int = 300, slide: int = 1,
+                 k: int = 10, show: bool = False, bucket_seconds: int = 3600):
         self.panes = f"{state_path.rstrip('/')}/panes"
         self.ranked = f"{state_path.rstrip('/')}/ranked"
         self.key_col, self.ts_col, self.size, self.slide, self.k, self.show = key_col, ts_col, size, slide, k, show
+        self.bucket = max(int(bucket_seconds), size)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        panes = sliding.pane_counts(batch, self.ts_col, [self.key_col])
-        sinks.write_batch_parquet(panes, self.panes, batch_id)
-        span = spark.read.parquet(sinks.batch_folder(self.panes, batch_id)).agg(F.min("pane"), F.max("pane")).first()
+        panes = sliding.pane_counts(batch, self.ts_col, [self.key_col]).persist()
+        span = panes.agg(F.min("pane"), F.max("pane")).first()
         if span[0] is None:
+            panes.unpersist()
             return
+        sinks.write_bucketed(panes.withColumn("bucket", F.floor(F.col("pane") / self.bucket).cast("bigint")), self.panes, batch_id, "bucket")
+        panes.unpersist()
         lo_end = (span[0] // self.slide + 1) * self.slide
         hi_end = ((span[1] + self.size) // self.slide) * self.slide
+        first, last = lo_end - self.size, hi_end - 1
+        buckets = list(range(first // self.bucket, last // self.bucket + 1))
+        schema = f"{self.key_col} string, pane bigint, c bigint"
         recent = (
-            spark.read.parquet(self.panes)
-            .where((F.col("pane") >= lo_end - self.size) & (F.col("pane") < hi_end))
+            sinks.read_buckets(spark, self.panes, "bucket", buckets, schema)
+            .where((F.col("pane") >= first) & (F.col("pane") <= last))
             .groupBy(self.key_col, "pane")
             .agg(F.sum("c").alias("c"))
         )
         counts = sliding.counts_from_panes(recent, [self.key_col], self.size, self.slide)
         touched = counts.where(F.col("window_end").between(from_epoch_seconds(F.lit(lo_end)), from_epoch_seconds(F.lit(hi_end))))
         top = sliding.rank_windows(touched, self.key_col, self.k)
-        sinks.write_batch_parquet(top, self.ranked, batch_id)
+        bucketed = top.withColumn("bucket", F.floor(F.unix_seconds("window_end") / self.bucket).cast("bigint"))
+        sinks.write_bucketed(bucketed, self.ranked, batch_id, "bucket")
         if self.show:
-            sinks.show_head(spark.read.parquet(sinks.batch_folder(self.ranked, batch_id)), 10, ["window_end", "rank"])
+            top.orderBy("window_end", "rank").show(self.k, truncate=False)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest ranking of every window written so far."""
@@ -149,17 +158,22 @@ class AgentCountArchive:
         sinks.write_batch_json(records, self.archive_path, batch_id)
         records.createOrReplaceTempView(self.view)
         counted = batch.sparkSession.sql(BATCH_AGENT_COUNTS_SQL.format(view=self.view))
-        sinks.write_batch_parquet(counted, self.counts_path, batch_id)
+        sinks.write_version(counted, self.counts_path, batch_id)
 
 
 class LatestRequestUpsert:
-    """``foreachBatch`` handler keeping each address's latest request in a versioned keyed table.
-
-    Version ``b`` is derived from the newest version before ``b`` and batch ``b``'s lines,
-    so replaying a batch rewrites the same version.  Rows per batch and the running total
-    go to a ledger.
+    """``foreachBatch`` handler keeping each address's latest request as a keyed table.
+
+    Each batch writes only its own winners (the latest line per address, stamped with its
+    arrival time and line id) under its batch id.  The table is the starting table merged
+    with every batch's winners by the same latest-wins rule, so the merge does not depend
+    on batch boundaries and a replayed batch, which rewrites its own winners, changes
+    nothing.  Rows per batch and the running total go to a ledger; ``external`` receives
+    each batch's winners for a keyed store.
     """
 
+    WINNERS = "ip string, url string, status int, agent string, arrival_ts timestamp, line_id bigint"
+
     def __init__(
         self,
         table_path: str,
@@ -170,29 +184,23 @@ class LatestRequestUpsert:
         self.table_path, self.initial, self.ledger_path, self.external = table_path, initial, ledger_path, external
         self.last_report: tuple[int, int] | None = None
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        try:
-            versions = spark.read.parquet(self.table_path).where(F.col("batch_id") < batch_id)
-        except Exception:
-            return self.initial
-        last = versions.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return self.initial
-        return versions.where(F.col("batch_id") == last).drop("batch_id")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = access.request_columns(access.parse_access_log(batch, event_time=False))
         incoming = parsed.select(
-            "line_id", "arrival_ts", F.col("record_ip").alias("ip"), "url",
-            F.col("status_code").alias("status"), F.col("record_agent").alias("agent"),
-        ).where(F.col("ip").isNotNull())
-        merged = upsert.upsert_latest(self._previous(spark, batch_id), incoming)
-        sinks.write_batch_parquet(merged, self.table_path, batch_id)
+            F.col("record_ip").alias("ip"), "url", F.col("status_code").alias("status"),
+            F.col("record_agent").alias("agent"), "arrival_ts", "line_id",
+        ).where(F.col("ip").isNotNull()).persist()
+        winners = upsert.latest_by_key(incoming, "ip", ["arrival_ts", "line_id"], ["url", "status", "agent", "arrival_ts", "line_id"])
+        sinks.write_version(winners, self.table_path, batch_id)
         if self.external is not None:
-            # The batch's own latest rows; a keyed store upserts them by primary key.
-            self.external(upsert.upsert_latest(spark.createDataFrame([], merged.schema), incoming))
+            self.external(winners.drop("line_id"))
         self.last_report = sinks.record_batch_count(incoming, self.ledger_path, batch_id)
+        incoming.unpersist()
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The keyed table after every batch written so far."""
+        winners = sinks.read_versions(spark, self.table_path, self.WINNERS).drop("batch_id")
+        return upsert.upsert_latest(self.initial, winners)
 
 
 def keyed_store_writer(keyspace: str, table: str, fmt: str = "org.apache.spark.sql.cassandra") -> Callable[[DataFrame], None]:
@@ -208,31 +216,50 @@ def keyed_store_writer(keyspace: str, table: str, fmt: str = "org.apache.spark.s
 class OutcomeAlarms:
     """``foreachBatch`` handler giving an error-ratio verdict at every slide.
 
-    Lines are counted per outcome and second into a pane table; after each batch the
-    verdicts of all window ends up to the batch's latest time are written, empty windows
-    included.  Union heartbeat rows (outcome NULL) from the ``rate`` source so that a
-    verdict is given even while no line arrives.
+    Lines are counted per outcome and second into a pane table bucketed by hour; after
+    each batch the verdicts of all windows closed since the last verdict (ending no later
+    than the batch's latest arrival) are written, empty windows included.  Union heartbeat rows (outcome
+    NULL) from the ``rate`` source so that verdicts keep coming while no line arrives.
     """
 
-    def __init__(self, state_path: str, window: int = 3, slide: int = 3, threshold: float = 0.5, min_volume: int = 100):
-        self.panes = f"{state_path.rstrip('/')}/panes"
-        self.verdicts = f"{state_path.rstrip('/')}/verdicts"
+    PROGRESS = "last_k bigint"
+
+    def __init__(self, state_path: str, window: int = 3, slide: int = 3, threshold: float = 0.5,
+                 min_volume: int = 100, bucket_seconds: int = 3600):
+        root = state_path.rstrip("/")
+        self.panes, self.verdicts, self.progress = f"{root}/panes", f"{root}/verdicts", f"{root}/progress"
         self.window, self.slide, self.threshold, self.min_volume = window, slide, threshold, min_volume
+        self.bucket = max(int(bucket_seconds), window)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        panes = batch.groupBy("outcome", epoch_seconds(F.col("arrival_ts")).alias("pane")).agg(F.count(F.lit(1)).alias("c"))
-        sinks.write_batch_parquet(panes, self.panes, batch_id)
-        all_panes = spark.read.parquet(self.panes)
-        span = all_panes.agg(F.min("pane"), F.max("pane")).first()
-        earlier = sinks.read_batches(spark, self.verdicts, "window_end timestamp").where(F.col("batch_id") < batch_id)
-        done = earlier.agg(F.max("window_end")).first()[0]
-        first_k = span[0] // self.slide + 1
-        last_k = span[1] // self.slide + 1
-        start_k = first_k if done is None else int(done.timestamp()) // self.slide + 1
-        recent = all_panes.where(F.col("pane") >= start_k * self.slide - self.window).where(F.col("outcome").isNotNull())
+        panes = batch.groupBy("outcome", epoch_seconds(F.col("arrival_ts")).alias("pane")).agg(
+            F.count(F.lit(1)).alias("c")
+        ).persist()
+        span = panes.agg(F.min("pane"), F.max("pane")).first()
+        if span[0] is None:
+            panes.unpersist()
+            return
+        sinks.write_bucketed(panes.withColumn("bucket", F.floor(F.col("pane") / self.bucket).cast("bigint")), self.panes, batch_id, "bucket")
+        panes.unpersist()
+        previous = sinks.latest_before(spark, self.progress, batch_id, self.PROGRESS)
+        last_done = previous.first().last_k if previous is not None else None
+        start_k = span[0] // self.slide + 1 if last_done is None else last_done + 1
+        # Only closed windows get a verdict: those ending no later than the latest arrival.
+        last_k = span[1] // self.slide
+        if last_k < start_k:
+            sinks.write_version(spark.createDataFrame([(int(start_k - 1),)], self.PROGRESS), self.progress, batch_id)
+            return
+        first_pane = start_k * self.slide - self.window
+        buckets = list(range(first_pane // self.bucket, (last_k * self.slide) // self.bucket + 1))
+        recent = (
+            sinks.read_buckets(spark, self.panes, "bucket", buckets, "outcome string, pane bigint, c bigint")
+            .where((F.col("pane") >= first_pane) & F.col("outcome").isNotNull())
+            .groupBy("outcome", "pane")
+            .agg(F.sum("c").alias("c"))
+        )
         counts = (
-            sliding.counts_from_panes(recent.groupBy("outcome", "pane").agg(F.sum("c").alias("c")), ["outcome"], self.window, self.slide)
+            sliding.counts_from_panes(recent, ["outcome"], self.window, self.slide)
             .groupBy("window_end")
             .agg(
                 F.sum(F.when(F.col("outcome") == "Success", F.col("count")).otherwise(0)).alias("successes"),
@@ -245,7 +272,8 @@ class OutcomeAlarms:
         f = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
         out = joined.select("window_end", s.alias("successes"), f.alias("failures"),
                             alerts.verdict(s, f, self.threshold, self.min_volume).alias("verdict"))
-        sinks.write_batch_parquet(out, self.verdicts, batch_id)
+        sinks.write_version(out, self.verdicts, batch_id)
+        sinks.write_version(spark.createDataFrame([(int(last_k),)], self.PROGRESS), self.progress, batch_id)
 
 
 def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:

@@ -66,13 +66,8 @@ class CappedTextArchive:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        before = (
-            sinks.read_batches(spark, self.ledger_path, "rows bigint")
-            .where(F.col("batch_id") < batch_id)
-            .agg(F.sum("rows"))
-            .first()[0]
-            or 0
-        )
+        previous = sinks.latest_before(spark, self.ledger_path, batch_id, sinks.LEDGER)
+        before = previous.first().running_total if previous is not None else 0
         if before > self.cap:
             self.done = True
             return

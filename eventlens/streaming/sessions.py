@@ -106,12 +106,10 @@ class SessionSnapshot:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        earlier = sinks.read_batches(spark, self.table_path, OUTPUT_SCHEMA).where(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        previous = earlier.where(F.col("batch_id") == last).drop("batch_id") if last is not None else None
+        previous = sinks.latest_before(spark, self.table_path, batch_id, OUTPUT_SCHEMA)
         snapshot = _merge(previous, changes)
-        sinks.write_batch_parquet(snapshot.where(F.col("is_open")), self.table_path, batch_id)
-        spark.read.parquet(sinks.batch_folder(self.table_path, batch_id)).createOrReplaceTempView(self.view)
+        sinks.write_version(snapshot.where(F.col("is_open")), self.table_path, batch_id)
+        spark.read.parquet(sinks.version_folder(self.table_path, batch_id)).createOrReplaceTempView(self.view)
         live = spark.sql(LIVE_SESSIONS_SQL.format(view=self.view))
         if self.show:
             live.show(20, truncate=False)

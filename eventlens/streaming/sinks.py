@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def batch_folder(base: str, batch_id: int) -> str:
@@ -27,29 +26,97 @@ def write_batch_text(df: DataFrame, base: str, batch_id: int, files: int = 1) ->
     df.repartition(files).write.mode("overwrite").text(batch_folder(base, batch_id))
 
 
-def write_batch_parquet(df: DataFrame, base: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(base, batch_id))
+def write_bucketed(df: DataFrame, base: str, batch_id: int, bucket_col: str) -> None:
+    """Write one batch's rows under ``bucket=<b>/batch_id=<id>`` folders.
+
+    Only this batch's folders are replaced, so a replayed batch rewrites exactly what it
+    wrote before; readers list just the buckets they need.
+    """
+    (
+        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(bucket_col, "batch_id")
+        .parquet(base)
+    )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def read_buckets(spark: SparkSession, base: str, bucket_col: str, buckets: list[int], schema: str) -> DataFrame:
+    """Rows of the given buckets only; buckets never written are skipped."""
+    paths = [f"{base.rstrip('/')}/{bucket_col}={b}" for b in buckets]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, {bucket_col} bigint, batch_id bigint")
+    return spark.read.schema(f"{schema}, {bucket_col} bigint, batch_id bigint").option("basePath", base).parquet(*paths)
+
+
+
+GROUP = 1024
 
 
-def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    """All batches written under ``base`` (empty when nothing has been written yet)."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(base)
-    except AnalysisException:
+def version_folder(base: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/group={int(batch_id) // GROUP}/batch_id={int(batch_id)}"
+
+
+def write_version(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write the version of a table made by ``batch_id`` (replaced if the batch is replayed)."""
+    df.write.mode("overwrite").parquet(version_folder(base, batch_id))
+
+
+def latest_before(spark: SparkSession, base: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The newest version written by a batch before ``batch_id``, or None.
+
+    Versions sit in groups of 1024 batch ids, so the lookup lists the current group and
+    walks back only over empty groups, whatever the length of the stream.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for group in range(int(batch_id) // GROUP, -1, -1):
+        folder = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/group={group}")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            continue
+        ids = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("batch_id="):
+                ids.append(int(name.split("=", 1)[1]))
+        earlier = [i for i in ids if i < batch_id]
+        if earlier:
+            return spark.read.schema(schema).parquet(version_folder(base, max(earlier)))
+    return None
+
+
+def read_versions(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """Every version with its batch id (empty when nothing has been written yet)."""
+    if not path_exists(spark, base):
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.schema(f"{schema}, group int, batch_id bigint").parquet(base).drop("group")
+
+
+LEDGER = "rows bigint, running_total bigint"
 
 
 def record_batch_count(df: DataFrame, ledger: str, batch_id: int) -> tuple[int, int]:
-    """Store this batch's row count in a ledger keyed by batch id; return (rows, running total).
+    """Store this batch's row count and the running total under its batch id.
 
-    The running total is read back from the ledger, so it survives restarts and a
-    replayed batch is counted once.
+    The total is the previous entry's total plus this batch's rows, so it survives
+    restarts, a replayed batch is counted once, and no lookup reads the whole ledger.
     """
     spark = df.sparkSession
     rows = df.count()
-    spark.createDataFrame([(rows,)], "rows bigint").write.mode("overwrite").parquet(batch_folder(ledger, batch_id))
-    total = read_batches(spark, ledger, "rows bigint").where(F.col("batch_id") <= batch_id).agg(F.sum("rows")).first()[0]
-    return rows, int(total or 0)
+    previous = latest_before(spark, ledger, batch_id, LEDGER)
+    before = previous.first().running_total if previous is not None else 0
+    total = int(before) + rows
+    write_version(spark.createDataFrame([(rows, total)], LEDGER), ledger, batch_id)
+    return rows, total
 
 
 def show_head(df: DataFrame, n: int = 10, order: list[str] | None = None) -> None:
@@ -69,4 +136,4 @@ class SqlOverBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(self.view)
-        write_batch_parquet(batch.sparkSession.sql(self.sql), self.output_path, batch_id)
+        write_version(batch.sparkSession.sql(self.sql), self.output_path, batch_id)

@@ -90,9 +90,9 @@ def test_latest_request_upsert_replay_changes_nothing(spark, tmp_path):
     handler(lines.where(F.col("line_id") % 2 == 0), 0)
     first_rows = handler.last_report[0]
     handler(lines.where(F.col("line_id") % 2 == 1), 1)
-    after = spark_rows(spark.read.parquet(str(tmp_path / "table" / "batch_id=1")))
+    after = spark_rows(handler.current(spark))
     handler(lines.where(F.col("line_id") % 2 == 1), 1)
-    assert spark_rows(spark.read.parquet(str(tmp_path / "table" / "batch_id=1"))) == after
+    assert spark_rows(handler.current(spark)) == after
     assert after == spark_rows(A.latest_request_upsert(spark, folder))
     # Rows without an address are dropped before writing, so the ledger counts the rows written.
     rows, total = handler.last_report
@@ -131,7 +131,7 @@ def test_kmeans_trainer_matches_the_update_rule(spark, tmp_path):
     trainer = SLn.KMeansTrainer(str(tmp_path / "model"), seeds)
     batch = spark.createDataFrame([([10.0, 10.0],), ([20.0, 20.0],), ([0.0, 0.2],)], "features array<double>")
     trainer(batch, 0)
-    model = {r.centre_id: r for r in spark.read.parquet(str(tmp_path / "model" / "batch_id=0")).collect()}
+    model = {r.centre_id: r for r in spark.read.parquet(str(tmp_path / "model" / "group=0" / "batch_id=0")).collect()}
     expected = learning.KMeansState([0, 1, 2], [[0, 0], [1, 1], [-5, -5]], [0, 0, 0])
     learning.kmeans_update(expected, np.array([[10, 10], [20, 20], [0, 0.2]], dtype=float))
     for i in range(3):
@@ -170,3 +170,21 @@ def test_running_length_stream(spark, tmp_path):
     assert (got.total_posts, got.total_chars, got.min_length, got.max_length, got.avg_length) == (
         last.total_posts, last.total_chars, last.min_length, last.max_length, last.avg_length
     )
+
+
+def test_alarm_stream_gives_the_table_verdicts(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    lines = A.outcome_lines(spark, folder)
+    ranked = lines.withColumn("__part", F.ntile(3).over(Window.orderBy("arrival_ts")))
+    handler = SL.OutcomeAlarms(str(tmp_path / "alarms"))
+    for i in (1, 2, 3):
+        handler(ranked.where(F.col("__part") == i).drop("__part"), i - 1)
+    # A heartbeat (no outcome) after the last line closes the remaining windows.
+    last = lines.agg(F.max("arrival_ts")).first()[0]
+    beat = spark.createDataFrame([(last, None)], "arrival_ts timestamp, outcome string")
+    beat = beat.select(F.timestamp_seconds(F.unix_seconds("arrival_ts") + 10).alias("arrival_ts"), "outcome")
+    handler(beat, 3)
+    table = A.error_ratio_alarms(spark, folder)
+    end = table.agg(F.max("window_end")).first()[0]
+    emitted = spark.read.parquet(str(tmp_path / "alarms" / "verdicts")).drop("group", "batch_id").where(F.col("window_end") <= end)
+    assert spark_rows(emitted) == spark_rows(table)
