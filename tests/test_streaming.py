@@ -188,3 +188,45 @@ def test_alarm_stream_gives_the_table_verdicts(spark, tmp_path):
     end = table.agg(F.max("window_end")).first()[0]
     emitted = spark.read.parquet(str(tmp_path / "alarms" / "verdicts")).drop("group", "batch_id").where(F.col("window_end") <= end)
     assert spark_rows(emitted) == spark_rows(table)
+
+
+def test_capped_archive_job_stops_itself(spark, tmp_path):
+    from eventlens.streaming import jobs
+
+    folder = data_dir("sf0.001")
+    parts = _land(spark, folder, "post_feed", str(tmp_path / "staged"), parts=4)
+    landing = str(tmp_path / "landing")
+    for p in parts:
+        _move_in(p, landing)
+    total = read_table(spark, folder, "post_feed").count()
+    cap = total // 3
+    query = jobs.capped_post_archive(
+        spark, landing, str(tmp_path / "text"), str(tmp_path / "ledger"), str(tmp_path / "checkpoint"), cap=cap,
+        trigger="1 second", escape_newlines=True, max_files_per_trigger=1,
+    )
+    query.awaitTermination(180)
+    assert not query.isActive
+    # One line per post: line breaks inside posts are escaped.
+    kept = spark.read.text(str(tmp_path / "text")).count()
+    assert cap < kept < total
+
+
+def test_session_job_snapshot_lists_the_live_sessions(spark, tmp_path):
+    from eventlens.streaming import jobs
+    from eventlens.streaming.sessions import OUTPUT_SCHEMA
+
+    folder = data_dir("sf0.001")
+    parts = _land(spark, folder, "access_lines", str(tmp_path / "staged"))
+    landing = str(tmp_path / "landing")
+    for p in parts:
+        _move_in(p, landing)
+    table = str(tmp_path / "sessions")
+    lines = stream_table(spark, landing, "access_lines", max_files_per_trigger=1)
+    jobs.ip_sessions(lines, table, str(tmp_path / "checkpoint"), trigger="available-now").awaitTermination()
+    versions = spark.read.schema(f"{OUTPUT_SCHEMA}, group int, batch_id bigint").parquet(table)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    snapshot = versions.where(F.col("batch_id") == last).drop("group", "batch_id", "is_open")
+    latest = read_table(spark, folder, "access_lines").agg(F.max("arrival_ts")).first()[0]
+    # Sessions idle for more than the gap may still wait for their timeout in the stream.
+    live = snapshot.where(F.unix_seconds("session_end") >= int(latest.timestamp()) - 1800)
+    assert spark_rows(live) == spark_rows(A.ip_sessions(spark, folder))
