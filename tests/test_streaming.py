@@ -230,3 +230,29 @@ def test_session_job_snapshot_lists_the_live_sessions(spark, tmp_path):
     # Sessions idle for more than the gap may still wait for their timeout in the stream.
     live = snapshot.where(F.unix_seconds("session_end") >= int(latest.timestamp()) - 1800)
     assert spark_rows(live) == spark_rows(A.ip_sessions(spark, folder))
+
+
+def test_text_file_stream_reads_each_line_once_across_a_restart(spark, tmp_path):
+    logs_dir = tmp_path / "logs"
+    logs_dir.mkdir()
+    # Made-up log lines for the test.
+    (logs_dir / "access-1.log").write_text("one\n\ntwo\n")
+    checkpoint, out = str(tmp_path / "checkpoint"), str(tmp_path / "out")
+    SL.start(SL.text_file_lines(spark, str(logs_dir)), checkpoint, trigger="available-now", sink="parquet", options={"path": out}).awaitTermination()
+    (logs_dir / "access-2.log").write_text("three\n")
+    SL.start(SL.text_file_lines(spark, str(logs_dir)), checkpoint, trigger="available-now", sink="parquet", options={"path": out}).awaitTermination()
+    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    assert got == ["", "one", "three", "two"]
+    backfill = sorted(r.value for r in SL.text_file_backfill(spark, str(logs_dir)).collect())
+    assert backfill == got
+
+
+def test_sql_over_batch_handler_is_replay_safe(spark, tmp_path):
+    from eventlens.streaming.sinks import SqlOverBatch
+
+    batch = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
+    handler = SqlOverBatch("SELECT k, sum(v) AS total FROM batch GROUP BY k", str(tmp_path / "out"))
+    handler(batch, 4)
+    handler(batch, 4)
+    got = sorted((r.k, r.total) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [("a", 3), ("b", 3)]
