@@ -33,6 +33,28 @@ def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return access.parse_access_log(access_lines(spark, folder)).select(*PARSED_COLUMNS)
 
 
+def land_parsed_lines(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the typed table of valid lines and the quarantine of invalid ones in one pass.
+
+    One write partitioned by ``is_valid``: valid lines keep their typed fields, invalid
+    lines keep their raw text with file name and line id.  Read the two halves back with
+    :func:`read_typed_lines` and :func:`read_quarantine`.
+    """
+    lines = access_lines(spark, folder)
+    parsed = L.with_log_fields(lines, "value", keep_value=True, event_time=True)
+    staged = parsed.withColumn("value", F.when(~F.col("is_valid"), F.col("value")))
+    staged.select(*PARSED_COLUMNS, "value").write.mode("overwrite").partitionBy("is_valid").parquet(out)
+
+
+def read_typed_lines(spark: SparkSession, out: str) -> DataFrame:
+    typed = spark.read.parquet(out).where(F.col("is_valid"))
+    return typed.select(*[c for c in PARSED_COLUMNS if c != "is_valid"])
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).where(~F.col("is_valid")).select("line_id", "file_name", "value")
+
+
 def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that fail the pattern, with their line id, file name and text."""
     parsed = L.with_log_fields(access_lines(spark, folder), "value", keep_value=True)

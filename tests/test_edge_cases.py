@@ -174,3 +174,19 @@ def test_upsert_replay_and_ties(spark):
 def test_utf8_repair(spark):
     df = spark.createDataFrame([(bytearray(b"a\xffb"),), (bytearray(b"line\r\n"),)], "b binary")
     assert [r.s for r in df.select(decode_utf8(F.col("b")).alias("s")).collect()] == ["a�b", "line\r\n"]
+
+
+def test_landing_splits_typed_lines_and_quarantine(spark, tmp_path):
+    import os
+
+    from eventlens.plans import access as A
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "parsed")
+    A.land_parsed_lines(spark, folder, out)
+    typed = A.read_typed_lines(spark, out)
+    quarantined = A.read_quarantine(spark, out)
+    everything = A.parse_access_log(spark, folder)
+    assert typed.count() == everything.where(F.col("is_valid")).count()
+    want = sorted(tuple(r) for r in A.access_log_quarantine(spark, folder).collect())
+    assert sorted(tuple(r) for r in quarantined.collect()) == want
