@@ -47,12 +47,14 @@ def land_parsed_lines(spark: SparkSession, folder: str, out: str) -> None:
 
 
 def read_typed_lines(spark: SparkSession, out: str) -> DataFrame:
-    typed = spark.read.parquet(out).where(F.col("is_valid"))
+    """Valid lines with their typed fields, as written by :func:`land_parsed_lines`."""
+    typed = spark.read.parquet(f"{out.rstrip('/')}/is_valid=true")
     return typed.select(*[c for c in PARSED_COLUMNS if c != "is_valid"])
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).where(~F.col("is_valid")).select("line_id", "file_name", "value")
+    """Invalid lines with their origin and raw text, as written by :func:`land_parsed_lines`."""
+    return spark.read.parquet(f"{out.rstrip('/')}/is_valid=false").select("line_id", "file_name", "value")
 
 
 def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
