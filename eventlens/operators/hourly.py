@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import add_seconds, truncate_to_hour
-from eventlens.operators.ordered import top_k
+from eventlens.functions.timecols import MICROS, add_seconds, batch_index, floor_div, truncate_to_hour
+from eventlens.operators.ordered import materialize, running_aggregates, top_k
 
 
 def timed(records: DataFrame) -> DataFrame:
@@ -80,9 +80,6 @@ def watermarked_status_counts(
     The default clock honours the logged zone: a clock that ignores it runs ahead for
     servers east of UTC and would push the watermark past lines that are on time.
     """
-    from eventlens.functions.timecols import MICROS, batch_index
-    from eventlens.operators.ordered import materialize, running_aggregates
-
     t = F.unix_micros(F.col(clock))
     lines = records.where(F.col("is_valid") & F.col(clock).isNotNull()).select(
         "status",
@@ -109,8 +106,6 @@ def arrival_lateness(records: DataFrame, late_after_seconds: int = 600) -> DataF
     The figures for choosing a watermark delay: a delay below the observed lateness
     drops lines as late.
     """
-    from eventlens.functions.timecols import MICROS, floor_div
-
     lag = F.unix_micros(F.col("arrival_ts")) - F.unix_micros(F.col("event_instant"))
     timed_lines = records.where(F.col("is_valid") & F.col("event_instant").isNotNull())
     counted = timed_lines.groupBy(truncate_to_hour(F.col("arrival_ts")).alias("window_start")).agg(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import floor_div
+from eventlens.operators.replay import checkpoint_dir
 
 DEFAULT_BUCKET = 1 << 14
 
@@ -32,7 +33,7 @@ def materialize(df: DataFrame) -> DataFrame:
     returned as it is and recomputed.
     """
     spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir()
+    base = checkpoint_dir(spark)
     if not base:
         return df
     # A written table computes the input once (checkpoint() would compute it twice).

@@ -29,9 +29,18 @@ from pyspark.sql.types import StructType
 ChunkFn = Callable[[Iterator[pd.DataFrame], Any], Iterator[pd.DataFrame]]
 
 
+def checkpoint_dir(spark) -> str | None:
+    """The shared folder the cluster names for checkpoints, if any."""
+    try:
+        base = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext
+        base = None
+    return base or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def work_folder(spark) -> str:
     """A fresh folder under the session's checkpoint directory (shared by all executors)."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder "

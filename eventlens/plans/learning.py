@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.numbers import parse_labeled_point, parse_vector
 from eventlens.operators import learning
 from eventlens.sources.tables import read_table
 
@@ -34,13 +35,13 @@ def parse_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def _kmeans_train_points(spark: SparkSession, folder: str, interval: int) -> DataFrame:
     lines = learning.with_arrival_batch(_channel(spark, folder, "cluster_lines", "train"), interval)
-    parsed = lines.select("batch_id", learning.parse_vector(F.col("value")).alias("features"))
+    parsed = lines.select("batch_id", parse_vector(F.col("value")).alias("features"))
     return parsed.where(F.size("features") == 2)
 
 
 def _kmeans_test_points(spark: SparkSession, folder: str, interval: int) -> DataFrame:
     lines = learning.with_arrival_batch(_channel(spark, folder, "cluster_lines", "test"), interval)
-    parsed = lines.select("line_id", "batch_id", learning.parse_labeled_point(F.col("value")).alias("p"))
+    parsed = lines.select("line_id", "batch_id", parse_labeled_point(F.col("value")).alias("p"))
     return parsed.where(F.size("p.features") == 2).select(
         "line_id", "batch_id", F.col("p.label").alias("label"), F.col("p.features").alias("features")
     )
@@ -85,7 +86,7 @@ def kmeans_label_agreement(spark: SparkSession, folder: str, interval: int = 1)
 
 def _regression_points(spark: SparkSession, folder: str, channel: str, interval: int) -> DataFrame:
     lines = learning.with_arrival_batch(_channel(spark, folder, "speed_lines", channel), interval)
-    parsed = lines.select("line_id", "batch_id", learning.parse_labeled_point(F.col("value")).alias("p"))
+    parsed = lines.select("line_id", "batch_id", parse_labeled_point(F.col("value")).alias("p"))
     return parsed.where(F.size("p.features") == 1).select(
         "line_id", "batch_id", F.col("p.label").alias("y"), F.col("p.features")[0].alias("x")
     )
