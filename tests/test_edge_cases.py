@@ -190,3 +190,47 @@ def test_landing_splits_typed_lines_and_quarantine(spark, tmp_path):
     assert typed.count() == everything.where(F.col("is_valid")).count()
     want = sorted(tuple(r) for r in A.access_log_quarantine(spark, folder).collect())
     assert sorted(tuple(r) for r in quarantined.collect()) == want
+
+
+def test_approximate_top_k_keeps_its_error_bound(spark):
+    import random
+    from collections import Counter
+
+    from eventlens.operators import sliding
+
+    # Made-up high-rate traffic: 2,500 rows per second over 6 seconds, skewed over 3,000 keys.
+    rng = random.Random(7)
+    rows = []
+    for sec in range(6):
+        for _ in range(2500):
+            key = f"/k{min(int(rng.paretovariate(0.6)), 3000)}"
+            rows.append((T0 + dt.timedelta(seconds=sec, microseconds=rng.randrange(10**6)), key))
+    df = spark.createDataFrame(rows, "arrival_ts timestamp, url string")
+    size, slide, k, eps = 3, 1, 10, 0.001
+    got = sliding.approx_sliding_top_k(df, "arrival_ts", "url", size, slide, k, eps).collect()
+    start = int(T0.timestamp())
+    per_window = {}
+    for ts, key in rows:
+        s = int(ts.timestamp())
+        for e in range(s + 1, s + size + 1):
+            per_window.setdefault(e, Counter())[key] += 1
+    listed = {}
+    for r in got:
+        listed.setdefault(int(r.window_end.timestamp()), {})[r.url] = r["count"]
+    assert set(listed) == set(per_window)
+    # Each second holds keys at or below eps of its rows, so the pruning is exercised.
+    per_second = Counter((int(ts.timestamp()), key) for ts, key in rows)
+    assert any(c <= eps * 2500 for c in per_second.values())
+    for end, counts in per_window.items():
+        n = sum(counts.values())
+        e = eps * n
+        ranked = sorted(counts.values(), reverse=True)
+        t = ranked[k - 1] if len(ranked) >= k else 0
+        est = listed[end]
+        assert len(est) <= k
+        for key, c in est.items():
+            assert abs(c - counts[key]) <= e and counts[key] >= t - 2 * e
+        for key, c in counts.items():
+            if c > t + 2 * e:
+                assert key in est
+    assert start > 0
