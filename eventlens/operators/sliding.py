@@ -37,15 +37,18 @@ def pane_counts(rows: DataFrame, ts_col: str, key_cols: Sequence[str]) -> DataFr
     return rows.groupBy(*key_cols, epoch_seconds(F.col(ts_col)).alias("pane")).agg(F.count(F.lit(1)).alias("c"))
 
 
-def indexed_counts(
+def level_steps(
     panes: DataFrame,
     key_cols: Sequence[str],
     size: int,
     slide: int,
     bucket_seconds: int | None = None,
-    count_col: str = "count",
 ) -> DataFrame:
-    """Per-window counts from (keys, pane, c) rows as (k, keys, count), window end = k * slide."""
+    """Each key's window count as steps: (keys, bucket, t, t_next, level, bucket_end).
+
+    The key counts ``level`` in every window index k with t <= k < t_next; steps never
+    cross a time bucket, which ends at window index ``bucket_end``.
+    """
     _check(size, slide)
     keys = list(key_cols)
     width = max(1, math.ceil(max(int(bucket_seconds or 0), size, 300) / slide))
@@ -83,12 +86,26 @@ def indexed_counts(
     w = Window.partitionBy(*keys, "bucket").orderBy("t")
     level = steps.select(
         *keys,
+        "bucket",
         "t",
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
         F.lead("t").over(w).alias("t_next"),
     ).where((F.col("level") > 0) & F.col("t_next").isNotNull())
+    return level.withColumn("bucket_end", (F.col("bucket") + 1) * width)
+
+
+def indexed_counts(
+    panes: DataFrame,
+    key_cols: Sequence[str],
+    size: int,
+    slide: int,
+    bucket_seconds: int | None = None,
+    count_col: str = "count",
+) -> DataFrame:
+    """Per-window counts from (keys, pane, c) rows as (k, keys, count), window end = k * slide."""
+    level = level_steps(panes, key_cols, size, slide, bucket_seconds)
     return level.select(
-        F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("k"), *keys, F.col("level").cast("bigint").alias(count_col)
+        F.explode(F.sequence(F.col("t"), F.col("t_next") - 1)).alias("k"), *key_cols, F.col("level").cast("bigint").alias(count_col)
     )
 
 
@@ -128,12 +145,38 @@ def rank_windows(counts: DataFrame, key_col: str, k: int = 10, count_col: str =
 def top_k_from_panes(panes: DataFrame, key_col: str, size: int, slide: int, k: int = 10) -> DataFrame:
     """Top ``k`` keys per window from (key, pane, c) rows.
 
-    Ranking runs on the integer window index; window bounds are built only for the
-    rows that survive the limit.
+    Counts change only where some key's step starts or ends, so windows are ranked only
+    at those change points; each ranking then holds until the bucket's next change point
+    and is expanded over the windows in between.  A bucket has at most its width of change
+    points, whatever the data volume, and with sparse traffic far fewer windows are ranked
+    than exist.  Window bounds are built only for the rows that survive the limit.
     """
-    indexed = indexed_counts(panes, [key_col], size, slide)
-    ranked = top_k(indexed, ["k"], [F.col("count").desc(), F.col(key_col).asc()], k)
-    return _with_bounds(ranked, size, slide).select("window_start", "window_end", "rank", key_col, "count")
+    steps = level_steps(panes, [key_col], size, slide)
+    points = (
+        steps.select("bucket", "bucket_end", F.explode(F.array("t", "t_next")).alias("p"))
+        .where(F.col("p") < F.col("bucket_end"))
+        .groupBy("bucket", "bucket_end")
+        .agg(F.array_sort(F.collect_set("p")).alias("pts"))
+    )
+    spans = points.select(
+        "bucket",
+        F.transform(
+            "pts",
+            lambda p, i: F.struct(
+                p.alias("e"), F.coalesce(F.try_element_at("pts", i + 2), F.col("bucket_end")).alias("e_next")
+            ),
+        ).alias("spans"),
+    )
+    at_points = steps.join(spans, on="bucket", how="inner").select(
+        key_col,
+        F.col("level").cast("bigint").alias("count"),
+        F.explode(F.filter("spans", lambda x: (x["e"] >= F.col("t")) & (x["e"] < F.col("t_next")))).alias("span"),
+    )
+    ranked = top_k(
+        at_points.select(key_col, "count", "span.e", "span.e_next"), ["e"], [F.col("count").desc(), F.col(key_col).asc()], k
+    )
+    expanded = ranked.select(F.explode(F.sequence(F.col("e"), F.col("e_next") - 1)).alias("k"), "rank", key_col, "count")
+    return _with_bounds(expanded, size, slide).select("window_start", "window_end", "rank", key_col, "count")
 
 
 def sliding_top_k(

@@ -208,7 +208,6 @@ def test_approximate_top_k_keeps_its_error_bound(spark):
     df = spark.createDataFrame(rows, "arrival_ts timestamp, url string")
     size, slide, k, eps = 3, 1, 10, 0.001
     got = sliding.approx_sliding_top_k(df, "arrival_ts", "url", size, slide, k, eps).collect()
-    start = int(T0.timestamp())
     per_window = {}
     for ts, key in rows:
         s = int(ts.timestamp())
@@ -233,4 +232,3 @@ def test_approximate_top_k_keeps_its_error_bound(spark):
         for key, c in counts.items():
             if c > t + 2 * e:
                 assert key in est
-    assert start > 0
