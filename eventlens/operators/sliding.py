@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import epoch_seconds, floor_div, from_epoch_seconds
-from eventlens.operators.ordered import top_k
+from eventlens.operators.ordered import materialize, top_k
 
 
 def _check(size: int, slide: int) -> None:
@@ -151,7 +151,10 @@ def top_k_from_panes(panes: DataFrame, key_col: str, size: int, slide: int, k: i
     points, whatever the data volume, and with sparse traffic far fewer windows are ranked
     than exist.  Window bounds are built only for the rows that survive the limit.
     """
-    steps = level_steps(panes, [key_col], size, slide)
+    # Steps feed both the change points and the join; written once, the raw input is read
+    # once.  Read back as a few small files, they are spread again before the expansion.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = materialize(level_steps(panes, [key_col], size, slide)).repartition(parts, key_col, "bucket")
     points = (
         steps.select("bucket", "bucket_end", F.explode(F.array("t", "t_next")).alias("p"))
         .where(F.col("p") < F.col("bucket_end"))
