@@ -21,7 +21,7 @@ def _field(i: int, name: str) -> str:
 # Every access line parsed, with the derived request columns.
 PARSED_LINES_CTE = f"""
 m AS (
-  SELECT line_id, arrival_ts::TIMESTAMP AS arrival_ts, file_name, value,
+  SELECT line_id, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts, file_name, value,
          coalesce(regexp_matches(value, '{_P}'), false) AS is_valid
   FROM access_lines
 ), f AS (
@@ -118,7 +118,7 @@ SELECT record_ip AS ip, arg_max(url, (arrival_ts, line_id)) AS url, arg_max(stat
 FROM lines WHERE record_ip IS NOT NULL GROUP BY record_ip"""
 
 LATEST_REQUEST_UPSERT_SQL = f"""WITH {PARSED_LINES_CTE}, cand AS (
-  SELECT ip, url, status, agent, updated_ts::TIMESTAMP AS stamp, 0 AS src, NULL::BIGINT AS line_id FROM request_latest
+  SELECT ip, url, status, agent, make_timestamp(epoch_us(updated_ts)) AS stamp, 0 AS src, NULL::BIGINT AS line_id FROM request_latest
   UNION ALL
   SELECT record_ip, url, status_code, record_agent, arrival_ts, 1, line_id FROM lines WHERE record_ip IS NOT NULL)
 SELECT ip, url, status, agent, stamp AS updated_ts FROM (
@@ -181,7 +181,7 @@ FROM n GROUP BY ip, sid"""
 SESSION_WINDOWS_SQL = _sessions("arrival_ts", "")
 SESSION_WINDOWS_EVENT_TIME_SQL = _sessions("event_ts", "WHERE is_valid AND event_ts IS NOT NULL")
 IP_SESSIONS_SQL = f"""SELECT * FROM ({SESSION_WINDOWS_SQL})
-WHERE session_end >= (SELECT max(arrival_ts)::TIMESTAMP FROM access_lines) - INTERVAL 30 MINUTE"""
+WHERE session_end >= (SELECT make_timestamp(epoch_us(max(arrival_ts))) FROM access_lines) - INTERVAL 30 MINUTE"""
 SESSION_LENGTH_HISTOGRAM_SQL = f"""SELECT session_length, count(*) AS sessions FROM ({SESSION_WINDOWS_SQL}) GROUP BY ALL"""
 
 IP_CLICK_STREAMS_SQL = f"""WITH {PARSED_LINES_CTE}, n AS (
@@ -204,8 +204,8 @@ FROM d GROUP BY ALL"""
 HOURLY_STATUS_COUNTS_BY_SERVER_SQL = f"""{_HOURS}
 SELECT window_start, split_part(file_name, '/', 1) AS server, status, count(*) AS count FROM hours GROUP BY ALL"""
 
-REPLAYED_LINES_SQL = """WITH r AS (SELECT line_id, arrival_ts::TIMESTAMP AS arrival_ts, value,
+REPLAYED_LINES_SQL = """WITH r AS (SELECT line_id, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts, value,
   first_value(line_id) OVER (PARTITION BY value ORDER BY arrival_ts, line_id) AS first_line_id,
-  first_value(arrival_ts::TIMESTAMP) OVER (PARTITION BY value ORDER BY arrival_ts, line_id) AS first_arrival_ts
+  first_value(make_timestamp(epoch_us(arrival_ts))) OVER (PARTITION BY value ORDER BY arrival_ts, line_id) AS first_arrival_ts
   FROM access_lines)
 SELECT line_id, arrival_ts, first_line_id, first_arrival_ts FROM r WHERE line_id <> first_line_id"""

@@ -2,14 +2,14 @@
 
 # Tokens of every post: trailing spaces dropped, split on single spaces; spaces alone give none.
 TOKENS_CTE = """
-p AS (SELECT post_id, arrival_ts::TIMESTAMP AS arrival_ts, created_at::TIMESTAMP AS created_at, text,
+p AS (SELECT post_id, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts, make_timestamp(epoch_us(created_at)) AS created_at, text,
         CASE WHEN text IS NULL OR (length(text) > 0 AND rtrim(text, ' ') = '') THEN []::VARCHAR[]
              ELSE string_split(rtrim(text, ' '), ' ') END AS toks
       FROM post_feed),
 tok AS (SELECT post_id, arrival_ts, created_at, CAST(i AS INTEGER) AS position, toks[i + 1] AS token
         FROM p, range(0, len(toks)) AS r(i))"""
 
-POST_SOURCE_SQL = """SELECT post_id, created_at::TIMESTAMP AS created_at, arrival_ts::TIMESTAMP AS arrival_ts,
+POST_SOURCE_SQL = """SELECT post_id, make_timestamp(epoch_us(created_at)) AS created_at, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts,
   "user".name AS user_name, text, lang FROM post_feed"""
 
 FORMAT_POSTS_SQL = """SELECT post_id, text, '[' || coalesce("user".name, 'null') || ']: ' || coalesce(text, 'null') AS rendered
