@@ -60,9 +60,14 @@ def top_failing_urls(records: DataFrame, k: int = 10) -> DataFrame:
 
 def top_clients(records: DataFrame, k: int = 10) -> DataFrame:
     """Busiest addresses per hour with their share of the hour's lines (NULL address lines included)."""
-    hours = timed(records)
-    per_hour = hours.groupBy("window_start").agg(F.count(F.lit(1)).alias("hour_lines"))
-    ranked = top_keys(hours.where(F.col("ip").isNotNull()), "ip", k, count_col="requests")
+    # One aggregate per (hour, address), NULL addresses included, feeds both the ranking and
+    # the hour totals, so the lines are read and parsed once.
+    counts = timed(records).groupBy("window_start", "ip").agg(F.count(F.lit(1)).alias("requests"))
+    per_hour = counts.groupBy("window_start").agg(F.sum("requests").alias("hour_lines"))
+    # Lines without an address rank after every address and are dropped after ranking; a
+    # filter before it would be pushed below the aggregate and split the two readers.
+    order = [F.col("ip").isNull().asc(), F.col("requests").desc(), F.col("ip").asc()]
+    ranked = top_k(counts, ["window_start"], order, k).where(F.col("ip").isNotNull())
     return ranked.join(per_hour, on="window_start", how="inner").select(
         "window_start", "rank", "ip", "requests", (F.col("requests") / F.col("hour_lines")).alias("share")
     )
@@ -81,12 +86,13 @@ def watermarked_status_counts(
     servers east of UTC and would push the watermark past lines that are on time.
     """
     t = F.unix_micros(F.col(clock))
-    lines = records.where(F.col("is_valid") & F.col(clock).isNotNull()).select(
+    # Four narrow columns per line, written once: both the watermark and the counts read them.
+    lines = materialize(records.where(F.col("is_valid") & F.col(clock).isNotNull()).select(
         "status",
         t.alias("t"),
         truncate_to_hour(F.col(clock)).alias("window_start"),
         batch_index(F.col("arrival_ts"), interval_seconds).alias("batch_id"),
-    )
+    ))
     per_batch = materialize(lines.groupBy("batch_id").agg(F.max("t").alias("max_event")))
     marks = running_aggregates(per_batch, "batch_id", maxs=["max_event"], inclusive=False, keep_lazy=True).select(
         "batch_id", (F.col("running_max_event") - F.lit(delay_seconds * MICROS)).alias("mark")
