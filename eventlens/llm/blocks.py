@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text in one block.  A task holds a few times this much in memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 ASK = "block int, bucket int, kind int, hashes binary, counts binary"
 
@@ -36,16 +36,17 @@ def cut_blocks(docs: DataFrame, text: Column, doc_id: Column, block_bytes: int =
         shares = [i / n for i in range(1, n)]
         cuts = sorted(set(rows.agg(F.percentile_approx("id", shares, 100 * n)).first()[0] or []))
     # The position of the id among the cuts, found by bisection in one numeric expression.
-    block = _position(F.col("id"), cuts, 0)
+    block = position(F.col("id"), cuts, 0)
     named = rows.withColumn("block", F.when(F.col("id").isNull(), len(cuts)).otherwise(block).cast("int"))
     return named.repartition(len(cuts) + 1, "block"), len(cuts) + 1
 
 
-def _position(value: Column, cuts: list[int], low: int) -> Column:
+def position(value: Column, cuts: list[int], low: int) -> Column:
+    """How many of the ascending ``cuts`` are smaller than the value, plus ``low``."""
     if not cuts:
         return F.lit(low)
     mid = len(cuts) // 2
-    return F.when(value <= cuts[mid], _position(value, cuts[:mid], low)).otherwise(_position(value, cuts[mid + 1 :], low + mid + 1))
+    return F.when(value <= cuts[mid], position(value, cuts[:mid], low)).otherwise(position(value, cuts[mid + 1 :], low + mid + 1))
 
 
 def edges(buckets: int) -> np.ndarray:

@@ -157,3 +157,14 @@ def join_words(words: Words, keep: np.ndarray) -> pa.Array:
     data[ends[gap]] = 0x20
     offsets = np.concatenate(([0], np.cumsum(size)))
     return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])).cast(pa.string())
+
+
+def shards(batches, column: str, size: int = CHUNK_BYTES * 4):
+    """Cut record batches into pieces of about ``size`` bytes of text, for a bounded working set."""
+    for batch in batches:
+        _, offsets = text_buffers(batch.column(column))
+        low = 0
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
