@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,7 +169,7 @@ class Scored(NamedTuple):
         t = Tokens.of(table["text"])
         counts = {}
         for kind in (TOKEN, PAIR):
-            own = answers.filter(pa.compute.equal(answers["kind"], kind)).sort_by("bucket")
+            own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")
             counts[kind] = np.concatenate([np.zeros(0, np.int64), *unpack(own["counts"], np.int64)])
         tokens, pairs = np.unique(t.token), np.unique(t.pair)
         # What stands before the first word was seen once for each text, as was the end.
@@ -234,7 +235,7 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
         s = Scored.of(table, told, totals)
-        own = told.filter(pa.compute.equal(told["kind"], WEIGHT)).sort_by("bucket")
+        own = told.filter(pc.equal(told["kind"], WEIGHT)).sort_by("bucket")
         weights = np.concatenate([np.zeros(0), *unpack(own["counts"], np.float64)])
         weight = np.ones(len(s.pair))
         back = (s.pair == 0) & (s.before > 0)
@@ -245,7 +246,7 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
         n = len(first) - 1
         per_text = lambda x: np.add.reduceat(x, first[:-1]) if n else x
         return pa.table({
-            "id": table["id"], "held_out": pa.compute.invert(table["train"]), "n_tokens": pa.array(np.diff(first), pa.int64()),
+            "id": table["id"], "held_out": pc.invert(table["train"]), "n_tokens": pa.array(np.diff(first), pa.int64()),
             "n_known": pa.array(per_text((s.known > 0).astype(np.int64)), pa.int64()), "train_tokens": pa.array([totals.tokens] * n, pa.int64()),
             "base_score": pa.array(per_text(base), pa.float64()), "score": pa.array(per_text(np.log10(p)), pa.float64()),
         })
