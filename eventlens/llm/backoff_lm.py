@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import BLOCK_BYTES, by_bucket, cut_blocks, unpack
+from eventlens.llm.blocks import BLOCK_BYTES, by_bucket, cut_blocks, pack, unpack
 from eventlens.llm.tokens import WORD_BASE, mix, split_words
 from eventlens.operators.ordered import materialize
 
@@ -106,7 +106,7 @@ def _ask(buckets: int):
             seen, n = np.unique(values[train], return_counts=True)
             counts = np.zeros(len(asked), np.uint32)
             counts[np.searchsorted(asked, seen)] = n
-            rows += [(kind, b, asked[i:j].tobytes(), counts[i:j].tobytes()) for b, i, j in by_bucket(asked, buckets)]
+            rows += [(kind, b, pack(asked[i:j], ascending=True), pack(counts[i:j])) for b, i, j in by_bucket(asked, buckets)]
         kind, bucket, hashes, counts = zip(*rows) if rows else ((), (), (), ())
         block = table["block"][0].as_py() if table.num_rows else 0
         return pa.table({
@@ -120,11 +120,11 @@ def _ask(buckets: int):
 def _count(table: pa.Table) -> pa.Table:
     """Total counts for each block's hashes, and the bucket's part of the model.
 
-    The count is negative for the first block that trains on the hash, so that each pair
-    enters its backoff weight once.  The row without a block holds the bucket's n-grams.
+    Counts are doubled, and one is added for the first block that trains on the hash, so
+    that each pair enters its backoff weight once.  The row without a block holds the bucket's n-grams.
     """
     table = table.sort_by("block")
-    asked = unpack(table["hashes"], np.uint64)
+    asked = unpack(table["hashes"], np.uint64, ascending=True)
     every, counts = np.concatenate(asked), np.concatenate(unpack(table["counts"], np.uint32)).astype(np.int64)
     order = np.argsort(every, kind="stable")
     ordered, counts = every[order], counts[order]
@@ -133,7 +133,7 @@ def _count(table: pa.Table) -> pa.Table:
     repeats = np.diff(np.append(start, len(order)))
     running = np.cumsum(counts) - np.repeat(np.cumsum(total) - total, repeats)
     answer = np.empty(len(order), np.int64)
-    answer[order] = np.where((running == counts) & (counts > 0), -1, 1) * np.repeat(total, repeats)
+    answer[order] = 2 * np.repeat(total, repeats) + ((running == counts) & (counts > 0))
     ends = np.cumsum([len(x) for x in asked])
     known = total > 0
     stats = [int(known.sum()), int(total.sum()), *(int(n) for n in np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2])]
@@ -143,8 +143,8 @@ def _count(table: pa.Table) -> pa.Table:
         "kind": pa.array([kind] * (n + 1), pa.int32()),
         "bucket": pa.array([bucket] * (n + 1), pa.int32()),
         "block": pa.array([*table["block"].to_pylist(), None], pa.int32()),
-        "hashes": pa.array([None] * n + [ordered[start[known]].tobytes()], pa.binary()),
-        "counts": pa.array([*(answer[e - len(x) : e].tobytes() for x, e in zip(asked, ends)), total[known].tobytes()], pa.binary()),
+        "hashes": pa.array([None] * n + [pack(ordered[start[known]], ascending=True)], pa.binary()),
+        "counts": pa.array([*(pack(answer[e - len(x) : e]) for x, e in zip(asked, ends)), pack(total[known])], pa.binary()),
         "stats": pa.array([None] * n + [stats], pa.list_(pa.int64())),
     })
 
@@ -172,16 +172,17 @@ class Scored(NamedTuple):
             own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")
             counts[kind] = np.concatenate([np.zeros(0, np.int64), *unpack(own["counts"], np.int64)])
         tokens, pairs = np.unique(t.token), np.unique(t.pair)
+        known = (counts[TOKEN] >> 1)[np.searchsorted(tokens, t.token)]
         # What stands before the first word was seen once for each text, as was the end.
-        before = np.abs(counts[TOKEN])[np.searchsorted(tokens, np.where(t.before == START, END, t.before))]
-        known = np.abs(counts[TOKEN])[np.searchsorted(tokens, t.token)]
+        before = np.append(0, known[:-1])[: len(known)]
+        before[t.first[:-1]] = known[t.first[1:] - 1]
         single = np.where(known > 0, discounted(known, totals.token_ratios) / (totals.tokens + 1), totals.unknown)
         place = np.searchsorted(pairs, t.pair)
-        pair = np.abs(counts[PAIR])[place]
+        pair = (counts[PAIR] >> 1)[place]
         # One occurrence of each pair that this block is the first to train on.
         one = np.zeros(len(pairs), np.int64)
         one[place] = np.arange(len(place))
-        own = one[counts[PAIR] < 0]
+        own = one[counts[PAIR] & 1 == 1]
         need = np.unique(t.before[(pair == 0) & (before > 0)])
         histories = np.union1d(t.before[own], need)
         at = np.searchsorted(histories, t.before[own])
@@ -194,7 +195,7 @@ class Scored(NamedTuple):
 
 def _weigh(table: pa.Table) -> pa.Table:
     """Backoff weight of each history: mass left after the seen pairs, over what single tokens give the unseen."""
-    asked, sums = unpack(table["hashes"], np.uint64), unpack(table["counts"], np.float64)
+    asked, sums = unpack(table["hashes"], np.uint64, ascending=True), unpack(table["counts"], np.float64)
     every, where = np.unique(np.concatenate(asked), return_inverse=True)
     mass = np.bincount(where, np.concatenate([x[: len(x) // 2] for x in sums]), len(every))
     single = np.bincount(where, np.concatenate([x[len(x) // 2 :] for x in sums]), len(every))
@@ -203,7 +204,7 @@ def _weigh(table: pa.Table) -> pa.Table:
     n = table.num_rows
     return pa.table({
         "kind": pa.array([WEIGHT] * n, pa.int32()), "bucket": table["bucket"], "block": table["block"],
-        "counts": pa.array([weight[e - len(x) : e].tobytes() for x, e in zip(asked, ends)], pa.binary()),
+        "counts": pa.array([pack(weight[e - len(x) : e]) for x, e in zip(asked, ends)], pa.binary()),
     })
 
 
@@ -229,8 +230,8 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
         block = table["block"][0].as_py() if table.num_rows else 0
         return pa.table({
             "bucket": pa.array([b for b, _, _ in parts], pa.int32()), "block": pa.array([block] * len(parts), pa.int32()),
-            "hashes": pa.array([s.histories[i:j].tobytes() for _, i, j in parts], pa.binary()),
-            "counts": pa.array([s.seen_mass[i:j].tobytes() + s.seen_single[i:j].tobytes() for _, i, j in parts], pa.binary()),
+            "hashes": pa.array([pack(s.histories[i:j], ascending=True) for _, i, j in parts], pa.binary()),
+            "counts": pa.array([pack(np.append(s.seen_mass[i:j], s.seen_single[i:j])) for _, i, j in parts], pa.binary()),
         })
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:

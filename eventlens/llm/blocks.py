@@ -60,5 +60,18 @@ def by_bucket(hashes: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
     return [(i, int(cuts[i]), int(cuts[i + 1])) for i in range(buckets) if cuts[i] < cuts[i + 1]]
 
 
-def unpack(column, kind) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+def pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Integers as planes of their first, second, ... bytes, which compress well where values are small.
+
+    Ascending values are packed as the steps between them.
+    """
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T).tobytes()
+
+
+def unpack(column, kind, ascending: bool = False) -> list[np.ndarray]:
+    """Undo :func:`pack` for each row of a binary column."""
+    width = np.dtype(kind).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(width, len(x.as_buffer()) // width).T).view(kind).ravel() for x in column]
+    return [np.cumsum(x, dtype=kind) for x in parts] if ascending else parts

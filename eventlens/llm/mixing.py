@@ -24,7 +24,7 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 #: Words in a block: as many as a long training sequence, fewer where the mix would have less than LEAST_SLOTS slots.
 BLOCK_WORDS, LEAST_SLOTS = 4096, 100_000
-ROWS_PER_STRETCH = 1 << 16
+ROWS_PER_STRETCH = 1 << 12
 
 GOLDEN = (5**0.5 - 1) / 2
 

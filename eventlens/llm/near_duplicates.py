@@ -10,9 +10,9 @@ Two documents as similar as the threshold of 0.8 share no band with a probabilit
 5e-8, and fail the bit count with one of about 1e-8.
 
 Documents with equal sets are one class and enter once.  Within a band each class is
-first compared only with the band's smallest; classes that this leaves in different
-components are then compared with each other.  So a group of any size costs one
-comparison a member.
+first compared with the band's smallest only, and what stays apart from it with a few
+other members.  Classes that are in different components even then are all compared with
+each other.  So a large group costs a few comparisons a member.
 """
 
 from __future__ import annotations
@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.tokens import WORD_BASE, mix, shards, spans_hash, split_words
-from eventlens.operators.ordered import materialize
+from eventlens.operators.ordered import materialize, top_k
 
 HASHES, ROWS, LOW_BITS = 128, 4, 2
 #: Estimated similarity below which a candidate is dropped without a look at its text.
 LEAST_ESTIMATE = 0.55
+#: Members of a band's main component that each of its other members meets first.
+REPRESENTATIVES = 8
 
 SIGNATURE = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, planes array<bigint>"
 
@@ -139,23 +141,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     links = confirmed(grouped.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")))
     found = connected_components(links)
-    # Members of a band that hang on another component than its smallest member does.
-    part = lambda name: found.select(F.col("id").alias(name), F.col("component").alias(f"{name}_part"))
-    placed = materialize(
-        grouped.where("n > 2")
-        .join(part("id"), "id", "left")
-        .join(part("low"), "low", "left")
-        .select("band", "id", "low", F.coalesce("id_part", "id").alias("part"), F.coalesce("low_part", "low").alias("low_part"))
-    )
-    apart = placed.where("part != low_part").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"))
-    others = placed.where("id != low").select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), "low_part")
-    more = confirmed(
-        apart.join(others, "band")
-        .where("part_a != part_b and (part_b = low_part or a < b)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    )
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    for few in (REPRESENTATIVES, None):
+        # Members of a band that hang on another component than its smallest member does.
+        part = lambda name: found.select(F.col("id").alias(name), F.col("component").alias(f"{name}_part"))
+        placed = materialize(
+            grouped.where("n > 2")
+            .join(part("id"), "id", "left")
+            .join(part("low"), "low", "left")
+            .select("band", "id", "low", F.coalesce("id_part", "id").alias("part"), F.coalesce("low_part", "low").alias("low_part"))
+        )
+        apart = placed.where("part != low_part").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"))
+        others = placed.where("id != low").select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), "low_part")
+        if few:
+            others = top_k(others.where("part_b = low_part").join(apart.select("band").distinct(), "band", "left_semi"), ["band"], [F.xxhash64("b")], few)
+        pairs = apart.join(others, "band").where("part_a != part_b and (part_b = low_part or a < b)")
+        more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            found = connected_components(links)
     return (
         named.join(found.withColumnRenamed("id", "class"), "class", "left")
         .select("id", "n_shingles", F.coalesce("component", "class", "id").alias("component_id"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import BLOCK_BYTES, by_bucket, cut_blocks, unpack
+from eventlens.llm.blocks import BLOCK_BYTES, by_bucket, cut_blocks, pack, unpack
 from eventlens.llm.tokens import cover, join_words, split_words, window_hashes
 
 WINDOW = 13
@@ -38,13 +38,13 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         return pa.table({
             "bucket": pa.array([b for b, _, _ in parts], pa.int32()),
             "block": pa.array([block] * len(parts), pa.int32()),
-            "hashes": pa.array([hashes[i:j].tobytes() for _, i, j in parts], pa.binary()),
+            "hashes": pa.array([pack(hashes[i:j], ascending=True) for _, i, j in parts], pa.binary()),
         })
 
     def seen_before(table: pa.Table) -> pa.Table:
         """For each block, its hashes that an earlier block has too."""
         table = table.sort_by("block")
-        asked = unpack(table["hashes"], np.uint64)
+        asked = unpack(table["hashes"], np.uint64, ascending=True)
         every = np.concatenate(asked)
         order = np.argsort(every, kind="stable")
         again = np.zeros(len(every), bool)
@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         found = [x[again[e - len(x) : e]] for x, e in zip(asked, ends)]
         return pa.table({
             "block": table["block"].cast(pa.int32()),
-            "hashes": pa.array([x.tobytes() for x in found], pa.binary()),
+            "hashes": pa.array([pack(x, ascending=True) for x in found], pa.binary()),
         })
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         words = split_words(table["text"])
         at, hashes = window_hashes(words, size)
         owner = ids[words.text[at]]
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *unpack(answers["hashes"], np.uint64)]))
+        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *unpack(answers["hashes"], np.uint64, ascending=True)]))
         repeated = np.zeros(len(at), bool)
         if len(known):
             repeated = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
