@@ -26,10 +26,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import BLOCK_BYTES, by_bucket, cut_blocks, pack, unpack
+from eventlens.llm.blocks import by_bucket, cut_blocks, pack, unpack
 from eventlens.llm.tokens import WORD_BASE, mix, split_words
 from eventlens.operators.ordered import materialize
 
+#: Text in one block; smaller than elsewhere, since a block holds a score of numbers per word.
+BLOCK_BYTES = 4 << 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Tokens that stand before the first word and after the last one.

@@ -125,21 +125,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     bands = members.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1")
     grouped = materialize(members.join(bands, "band"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        planes = signed.select("id", "planes")
-        close = (
-            pairs.distinct()
-            .join(planes.select(F.col("id").alias("a"), F.col("planes").alias("planes_a")), "a")
-            .join(planes.select(F.col("id").alias("b"), F.col("planes").alias("planes_b")), "b")
-            .where(estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE)
-            .select("a", "b")
-        )
+    planes = lambda name: signed.select(F.col("id").alias(name), F.col("planes").alias(f"planes_{name}")).dropDuplicates([name])
+    is_close = estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE
+
+    def confirmed(close: DataFrame) -> DataFrame:
         with_text = close.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
             texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
         )
         return materialize(with_text.mapInArrow(_confirm(shingle, percent), "a bigint, b bigint"))
 
-    links = confirmed(grouped.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")))
+    # The member nearest to the middle of a large group shares the most bands with the most others.
+    central = materialize(grouped.groupBy("id").agg(F.sum("n").alias("shared")))
+    stars = grouped.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
+    links = confirmed(stars.join(planes("a"), "a").join(planes("b"), "b").where(is_close).select("a", "b"))
     found = connected_components(links)
     for few in (REPRESENTATIVES, None):
         # Members of a band that hang on another component than its smallest member does.
@@ -153,9 +151,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         apart = placed.where("part != low_part").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"))
         others = placed.where("id != low").select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), "low_part")
         if few:
-            others = top_k(others.where("part_b = low_part").join(apart.select("band").distinct(), "band", "left_semi"), ["band"], [F.xxhash64("b")], few)
-        pairs = apart.join(others, "band").where("part_a != part_b and (part_b = low_part or a < b)")
-        more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+            near = others.where("part_b = low_part").join(apart.select("band").distinct(), "band", "left_semi")
+            others = top_k(near.join(central.withColumnRenamed("id", "b"), "b"), ["band"], [F.desc("shared"), F.col("b")], few)
+        # Signatures are compared within the join, so only pairs that may be similar leave it.
+        meet = F.expr("band = other_band and part_a != part_b and (part_b = low_part or a < b)") & is_close
+        pairs = apart.join(planes("a"), "a").join(others.join(planes("b"), "b").withColumnRenamed("band", "other_band"), meet)
+        more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if not more.isEmpty():
             links = links.unionByName(more)
             found = connected_components(links)
