@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document is the set of its word shingles.  Of ``HASHES`` minima over this set, runs
-of ``ROWS`` minima make a band, and documents that agree in a band are candidates.  Only
+Each document is the set of its word shingles.  Of the minima of many hashes over this set,
+runs of ``ROWS`` make a band, and documents that agree in a band are candidates.  Only
 the low two bits of each minimum are kept for comparing them: packed as bit planes, two
 signatures compare by XOR and a bit count, corrected for bits that agree by chance.
 Candidates that pass are confirmed on their full shingle sets.
@@ -28,9 +28,10 @@ from eventlens.llm.components import connected_components
 from eventlens.llm.tokens import WORD_BASE, mix, shards, spans_hash, split_words
 from eventlens.operators.ordered import materialize, top_k
 
-HASHES, ROWS, LOW_BITS = 128, 4, 2
+#: Minima in all, those of them that form bands, minima in a band, and bits kept of each.
+HASHES, BANDED, ROWS, LOW_BITS = 512, 128, 4, 2
 #: Estimated similarity below which a candidate is dropped without a look at its text.
-LEAST_ESTIMATE = 0.55
+LEAST_ESTIMATE = 0.68
 #: Members of a band's main component that each of its other members meets first.
 REPRESENTATIVES = 8
 
@@ -63,14 +64,14 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 def _sign(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.arange(HASHES // ROWS, dtype=np.uint64)
+        places = np.arange(BANDED // ROWS, dtype=np.uint64)
         for batch in shards(batches, "text"):
             n, sums, low = [], [], np.zeros((batch.num_rows, HASHES), np.uint32)
             for i, shingles in enumerate(shingle_sets(batch.column("text"), size)):
                 n.append(len(shingles))
                 sums.append((shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)))
                 low[i] = minima(shingles)
-            wide = mix(low.astype(np.uint64)).reshape(batch.num_rows, -1, ROWS)
+            wide = mix(low[:, :BANDED].astype(np.uint64)).reshape(batch.num_rows, -1, ROWS)
             band = np.tile(places, (batch.num_rows, 1))
             for row in range(ROWS):
                 band = mix((band + wide[:, :, row]) * WORD_BASE)
