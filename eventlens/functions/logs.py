@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import MICROS
 
 # Apache combined log format, anchored so that the whole line must match.
 # Groups: ip (optional), client, user, [date], "request", status, bytes, "referer", "agent".
@@ -93,24 +92,16 @@ def event_instant(date_time: Column) -> Column:
     )
 
 
-def zone_offset_seconds(date_time: Column) -> Column:
-    """Offset of the zone ``+hhmm`` at the end of a bracketed log date, in seconds."""
-    sign = F.when(F.substring(date_time, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hh = F.substring(date_time, -5, 2).cast("int")
-    mm = F.substring(date_time, -3, 2).cast("int")
-    return sign * (hh * 3600 + mm * 60)
-
-
 def event_wall_clock(date_time: Column) -> Column:
     """Wall clock of a bracketed log date read as UTC, with the zone ignored.
 
     ``[29/Nov/2015:03:50:05 -0800]`` gives 2015-11-29 03:50:05.  NULL when the zone
     is missing or the date does not exist.
     """
-    instant = event_instant(date_time)
-    return F.timestamp_micros(
-        F.unix_micros(instant) + zone_offset_seconds(date_time).cast("bigint") * MICROS
-    )
+    # The zone only has to be there; reading the rest as UTC also accepts offsets that no clock has.
+    inner = _date_inner(date_time)
+    in_utc = F.concat(F.substring(inner, F.lit(1), F.length(inner) - 5), F.lit("+0000"))
+    return F.when(date_time.rlike(LOG_DATE_SHAPE), F.try_to_timestamp(in_utc, F.lit(LOG_DATE_FORMAT)))
 
 
 def request_pieces(request: Column) -> Column:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # One decimal literal with optional surrounding spaces.
 NUMBER = r" *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *"
+# Longest sparse vector that is written out in full; a longer one is invalid.
+MOST_FEATURES = 1_000_000
 _INT = r" *\d+(?:\.0*)? *"
 DENSE_VECTOR = rf"\[{NUMBER}(?:,{NUMBER})*\]"
 SPARSE_VECTOR = rf"\({_INT},\[(?:{_INT}(?:,{_INT})*)?\],\[(?:{NUMBER}(?:,{NUMBER})*)?\]\)"
@@ -41,17 +43,18 @@ def _sparse(value: Column) -> Column:
     size = F.regexp_extract(value, r"\A\(([^,]*),", 1)
     idx_text = F.regexp_extract(value, r"\A\([^,]*,\[([^\]]*)\]", 1)
     val_text = F.regexp_extract(value, r"\],\[([^\]]*)\]\)\z", 1)
-    k = _to_double(size).cast("int")
-    idx = F.transform(_split_list(idx_text), lambda x: _to_double(x).cast("int"))
+    # What does not fit an integer becomes NULL, which makes the line invalid below.
+    k = _to_double(size).try_cast("int")
+    idx = F.transform(_split_list(idx_text), lambda x: _to_double(x).try_cast("int"))
     vals = F.transform(_split_list(val_text), _to_double)
     ok = (
-        (k >= 1)
+        k.between(1, MOST_FEATURES)
         & (F.size(idx) == F.size(vals))
         & (F.size(F.array_distinct(idx)) == F.size(idx))
         & F.forall(idx, lambda i: i < k)
     )
     dense = F.transform(
-        F.sequence(F.lit(0), k - 1),
+        F.sequence(F.lit(0), F.least(k, F.lit(MOST_FEATURES)) - 1),
         lambda i: F.coalesce(
             F.when(F.array_position(idx, i) > 0, F.element_at(vals, F.array_position(idx, i).cast("int"))),
             F.lit(0.0),

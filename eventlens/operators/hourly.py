@@ -74,35 +74,55 @@ def top_clients(records: DataFrame, k: int = 10) -> DataFrame:
 
 
 def watermarked_status_counts(
-    records: DataFrame, delay_seconds: int = 3600, interval_seconds: int = 1, clock: str = "event_instant"
+    records: DataFrame, delay_seconds: int = 600, interval_seconds: int = 1, clock: str = "event_instant"
 ) -> DataFrame:
-    """Hourly status counts as an append-mode stream with a watermark would emit them.
-
-    Lines are replayed in arrival batches of ``interval_seconds``.  The watermark for a
-    batch is the largest ``clock`` time of all earlier batches minus ``delay_seconds``;
-    a line older than it is dropped as late.  An hour is emitted once the final
-    watermark reaches its end, so hours still open at the end of the input are left out.
-    The default clock honours the logged zone: a clock that ignores it runs ahead for
-    servers east of UTC and would push the watermark past lines that are on time.
+    """Hourly status counts as an append-mode stream with a watermark emits them.
+
+    Lines are replayed in arrival batches of ``interval_seconds``.  The watermark of a
+    batch is the largest ``clock`` time of all earlier batches minus ``delay_seconds``.  A
+    line is dropped if its hour has ended by then; any other line counts, however late.  An
+    hour is emitted once the watermark after the last batch reaches its end.
     """
-    t = F.unix_micros(F.col(clock))
-    # Four narrow columns per line, written once: both the watermark and the counts read them.
-    lines = materialize(records.where(F.col("is_valid") & F.col(clock).isNotNull()).select(
-        "status",
-        t.alias("t"),
-        truncate_to_hour(F.col(clock)).alias("window_start"),
-        batch_index(F.col("arrival_ts"), interval_seconds).alias("batch_id"),
-    ))
-    per_batch = materialize(lines.groupBy("batch_id").agg(F.max("t").alias("max_event")))
+    # Few rows per batch, written once: both the watermark and the counts read them.
+    counts = materialize(
+        records.where(F.col("is_valid") & F.col(clock).isNotNull())
+        .groupBy(
+            batch_index(F.col("arrival_ts"), interval_seconds).alias("batch_id"),
+            truncate_to_hour(F.col(clock)).alias("window_start"),
+            "status",
+        )
+        .agg(F.count(F.lit(1)).alias("count"), F.max(F.unix_micros(F.col(clock))).alias("max_event"))
+        .withColumn("window_end", add_seconds(F.col("window_start"), 3600))
+    )
+    per_batch = materialize(counts.groupBy("batch_id").agg(F.max("max_event").alias("max_event")))
     marks = running_aggregates(per_batch, "batch_id", maxs=["max_event"], inclusive=False, keep_lazy=True).select(
         "batch_id", (F.col("running_max_event") - F.lit(delay_seconds * MICROS)).alias("mark")
     )
-    on_time = lines.join(marks, on="batch_id", how="inner").where(F.col("mark").isNull() | (F.col("t") >= F.col("mark")))
     final_mark = per_batch.select(F.max("max_event") - F.lit(delay_seconds * MICROS)).scalar()
-    counts = on_time.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(
-        "window_start", add_seconds(F.col("window_start"), 3600).alias("window_end"), "status", "count"
-    ).where(F.unix_micros("window_end") <= final_mark)
+    end = F.unix_micros("window_end")
+    in_time = counts.join(marks, on="batch_id", how="inner").where((F.col("mark").isNull() | (end > F.col("mark"))) & (end <= final_mark))
+    return in_time.groupBy("window_start", "window_end", "status").agg(F.sum("count").alias("count"))
+
+
+def daily_report(records: DataFrame) -> DataFrame:
+    """Requests, visitors, first-time visitors, bytes and server failures per day of ``event_ts``.
+
+    Lines without an address count in everything but the visitors; a size that is not a
+    whole number of up to 63 bits adds nothing.
+    """
+    size = F.when(F.col("bytes").rlike(r"^[0-9]+\z"), F.col("bytes").try_cast("bigint"))
+    per_visitor = (
+        records.where(F.col("is_valid") & F.col("event_ts").isNotNull())
+        .groupBy(F.to_date("event_ts").alias("day"), "ip")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum(size).alias("bytes"), F.count_if(F.col("outcome") == "Failure").alias("failures"))
+    )
+    first = per_visitor.where("ip is not null").groupBy("ip").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_visitors"))
+    days = per_visitor.groupBy("day").agg(
+        F.sum("requests").alias("requests"), F.count("ip").alias("visitors"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes_sent"), F.sum("failures").alias("failures")
+    )
+    return days.join(first, "day", "left").select(
+        "day", "requests", "visitors", F.coalesce("new_visitors", F.lit(0)).alias("new_visitors"), "bytes_sent", "failures"
+    )
 
 
 def arrival_lateness(records: DataFrame, late_after_seconds: int = 600) -> DataFrame:

@@ -188,19 +188,20 @@ def kmeans_replay(
     probes: DataFrame,
     seeds: DataFrame,
     rows_per_chunk: int = 2_000_000,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
     """Model versions of streaming k-means.
 
     ``train``: batch_id, features (points of equal dimension).  ``probes``: batch_id of
     batches whose model is wanted.  ``seeds``: centre_id, features, weight.  Batches run
-    from the first to the last training batch, empty ones included.  Returns rows of
+    from the first to the last batch_id of ``batches`` (by default of ``train``), empty ones included.  Returns rows of
     KMEANS_OUT: kind 0 after every training batch, kind 1 at every probe batch.
     """
     seed_rows = seeds.orderBy("centre_id").collect()  # the model itself: k rows
     initial = KMeansState(
         [r["centre_id"] for r in seed_rows], [list(r["features"]) for r in seed_rows], [r["weight"] for r in seed_rows]
     )
-    span = train.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    span = (train if batches is None else batches).agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
     first_batch, last_batch = span["lo"], span["hi"]
     rows = train.select("batch_id", F.lit(TRAIN).alias("kind"), "features").unionByName(
         probes.select("batch_id").distinct().select(

@@ -13,14 +13,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import floor_div
-from eventlens.operators.replay import checkpoint_dir
+from eventlens.operators.replay import work_folder
 
 DEFAULT_BUCKET = 1 << 14
 
@@ -29,15 +28,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write a small intermediate to the session's checkpoint folder and read it back.
 
     Later passes over it then read the written table instead of recomputing its input
-    (a prefix aggregate reads its input twice).  Without a checkpoint folder the plan is
-    returned as it is and recomputed.
+    (a prefix aggregate reads its input twice).  A cluster session must name its folder.
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if not base:
-        return df
     # A written table computes the input once (checkpoint() would compute it twice).
-    path = f"{base.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    path = work_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

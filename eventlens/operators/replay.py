@@ -10,13 +10,12 @@ replay keeps that order without funnelling the whole input through one task:
   ``mapInPandas`` in a single task that starts from the model left by chunk ``i - 1``;
 * each chunk's output (one model version per batch) is written to the session's
   checkpoint folder, and only the last model version comes back to the driver.
-
-Input that fits one chunk needs no intermediate files and stays a lazy plan.
 """
 
 from __future__ import annotations
 
 import math
+import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -30,12 +29,17 @@ ChunkFn = Callable[[Iterator[pd.DataFrame], Any], Iterator[pd.DataFrame]]
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints; a temporary one in a local session without it."""
     try:
         base = spark.sparkContext.getCheckpointDir()
     except Exception:  # sessions without a local SparkContext
         base = None
-    return base or spark.conf.get("spark.checkpoint.dir", None)
+    base = base or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.conf.get("spark.master", "").split("[")[0] == "local":
+        # Driver and tasks share one machine, so its own folder serves all of them.
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(base)
+    return base
 
 
 def work_folder(spark) -> str:
@@ -44,7 +48,7 @@ def work_folder(spark) -> str:
     if not base:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder "
-            "before replaying more than one chunk"
+            "before running jobs that keep intermediate results"
         )
     return f"{base.rstrip('/')}/replay-{uuid.uuid4().hex}"
 
@@ -68,22 +72,19 @@ def replay(
     spark = rows.sparkSession
     total = rows.count()
     chunks = max(1, math.ceil(total / rows_per_chunk))
-    if chunks == 1:
-        return (
-            rows.repartition(1).sortWithinPartitions(*sort_cols).mapInPandas(run_chunk(initial_state), schema)
-        )
     probs = [i / chunks for i in range(1, chunks)]
-    cuts = sorted(set(rows.approxQuantile(order_col, probs, 0.001 / chunks)))
+    cuts = sorted(set(rows.approxQuantile(order_col, probs, 0.001 / chunks))) if probs else []
     folder = work_folder(spark)
     chunk_id = F.lit(0)
     for c in cuts:
         chunk_id = chunk_id + (F.col(order_col) >= F.lit(c)).cast("int")
-    rows.withColumn("__chunk", chunk_id).write.partitionBy("__chunk").parquet(f"{folder}/input")
-    stored = spark.read.parquet(f"{folder}/input")
+    cut = rows.withColumn("__chunk", chunk_id)
+    cut.write.partitionBy("__chunk").parquet(f"{folder}/input")
+    stored = spark.read.schema(cut.schema).parquet(f"{folder}/input")
     state = initial_state
     for i in range(len(cuts) + 1):
         part = stored.where(F.col("__chunk") == i).drop("__chunk")
         out = part.repartition(1).sortWithinPartitions(*sort_cols).mapInPandas(run_chunk(state), schema)
         out.write.mode("overwrite").parquet(f"{folder}/output/chunk={i}")
-        state = state_after(spark.read.parquet(f"{folder}/output/chunk={i}"), state)
+        state = state_after(spark.read.schema(schema).parquet(f"{folder}/output/chunk={i}"), state)
     return spark.read.parquet(f"{folder}/output").select(*schema.fieldNames())

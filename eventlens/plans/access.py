@@ -90,9 +90,9 @@ def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.status_counts(parsed_lines(spark, folder, event_time=True))
 
 
-def hourly_status_counts_watermarked(spark: SparkSession, folder: str, delay: int = 3600) -> DataFrame:
-    """Hourly status counts that drop lines later than ``delay`` seconds behind the watermark
-    and list an hour only once it has closed, replayed over one-second arrival batches."""
+def hourly_status_counts_watermarked(spark: SparkSession, folder: str, delay: int = 600) -> DataFrame:
+    """Hourly status counts that drop lines whose hour ended ``delay`` seconds before the latest
+    event and list an hour only once it has closed, replayed over one-second arrival batches."""
     parsed = access.request_columns(access.with_event_times(access_lines(spark, folder)))
     return hourly.watermarked_status_counts(parsed, delay)
 
@@ -117,6 +117,11 @@ def hourly_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.outcome_totals(parsed_lines(spark, folder, event_time=True))
 
 
+def daily_site_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, visitors, first-time visitors, bytes sent and server failures of each day."""
+    return hourly.daily_report(parsed_lines(spark, folder, event_time=True))
+
+
 def top_urls_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.top_urls(parsed_lines(spark, folder, event_time=True))
 

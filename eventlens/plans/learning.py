@@ -49,8 +49,10 @@ def _kmeans_test_points(spark: SparkSession, folder: str, interval: int) -> Data
 
 def _kmeans_versions(spark: SparkSession, folder: str, interval: int) -> DataFrame:
     seeds = read_table(spark, folder, "kmeans_seeds")
+    # Lines that hold no point still make a batch.
+    lines = learning.with_arrival_batch(_channel(spark, folder, "cluster_lines", "train"), interval)
     return learning.kmeans_replay(
-        _kmeans_train_points(spark, folder, interval), _kmeans_test_points(spark, folder, interval), seeds
+        _kmeans_train_points(spark, folder, interval), _kmeans_test_points(spark, folder, interval), seeds, batches=lines
     )
 
 

@@ -27,7 +27,7 @@ def hourly_status_counts(lines: DataFrame, checkpoint: str, sink: str = "console
     return logs.start(logs.hourly_status_counts(lines), checkpoint, "complete", trigger, sink=sink)
 
 
-def hourly_status_counts_watermarked(lines: DataFrame, checkpoint: str, delay: str = "1 hour", sink: str = "console",
+def hourly_status_counts_watermarked(lines: DataFrame, checkpoint: str, delay: str = "10 minutes", sink: str = "console",
                                      trigger: str = "1 second") -> StreamingQuery:
     """Each closed hour once, dropping lines later than ``delay`` behind the watermark."""
     return logs.start(logs.hourly_status_counts_watermarked(lines, delay), checkpoint, "append", trigger, sink=sink)

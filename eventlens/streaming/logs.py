@@ -74,7 +74,7 @@ def hourly_status_counts(lines: DataFrame) -> DataFrame:
     return hourly.status_counts(parsed)
 
 
-def hourly_status_counts_watermarked(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
+def hourly_status_counts_watermarked(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Append-mode hourly status counts: lines later than ``delay`` behind the watermark are
     dropped and each hour is emitted once, when the watermark passes its end."""
     parsed = access.with_event_times(lines).where(F.col("is_valid") & F.col("event_instant").isNotNull())
