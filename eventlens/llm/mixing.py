@@ -112,14 +112,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_texts(docs: DataFrame) -> DataFrame:
-    """The texts of the mix: the columns of ``docs``, ``repeat`` (0 for the first use) and ``slot``.
+    """The texts of the mix: the columns of ``docs``, then ``repeat`` (0 for the first use) and ``slot``,
+    which replace columns of these names.
 
     A document stands once for each use.  Where the mix takes a part of a text, the part is
     its first words, joined by single spaces.  Order by ``repeat`` and ``slot`` to train.
     Documents that share an id, or have none, are used alike.
     """
     used = mix(docs).where("taken > 0").dropDuplicates(["id"]).select("id", "size", "taken", F.col("first_slot").alias("slot"))
-    rows = docs.join(used, docs["doc_id"].eqNullSafe(used["id"])).withColumn("repeat", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).join(used, F.col("doc.doc_id").eqNullSafe(F.col("id"))).withColumn("repeat", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
     length = F.least(F.col("size"), F.col("taken") - F.col("repeat") * F.col("size")).cast("int")
-    part = F.when(length == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words(F.col("text")), F.lit(1), length), " "))
-    return rows.withColumn("text", part).select(*docs.columns, "repeat", "slot")
+    part = F.when(length == F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(words(F.col("doc.text")), F.lit(1), length), " "))
+    kept = [part.alias(c) if c == "text" else F.col(f"doc.{c}") for c in docs.columns if c not in ("repeat", "slot")]
+    return rows.select(*kept, "repeat", "slot")

@@ -146,8 +146,9 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("out"))
     clean = F.aggregate("spans", start, step, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(text, a["end"] + 1, F.length(text))))
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", F.coalesce(text, F.lit(""))))
-    return keyed.join(spans, "key", "left").withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(clean)).select(docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "text", F.xxhash64("doc_id", F.coalesce(text, F.lit(""))).alias("key"))
+    new = F.when(F.col("spans").isNull(), text).otherwise(clean)
+    return keyed.join(spans, "key", "left").select(F.col("doc").withField("text", new).alias("doc")).select("doc.*")
 
 
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
