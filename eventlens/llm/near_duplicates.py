@@ -126,8 +126,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     bands = members.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1")
     grouped = materialize(members.join(bands, "band"))
 
-    planes = lambda name: signed.select(F.col("id").alias(name), F.col("planes").alias(f"planes_{name}")).dropDuplicates([name])
-    is_close = estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE
+    def signatures(name: str, *more: str) -> DataFrame:
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("planes", "n_shingles", *more)]
+        return signed.select(F.col("id").alias(name), *columns).dropDuplicates([name])
+
+    # Sets whose sizes differ too much can't be similar, whatever they hold.
+    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
+    is_close = sizes & (estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE)
 
     def confirmed(close: DataFrame) -> DataFrame:
         with_text = close.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
@@ -138,7 +143,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     # The member nearest to the middle of a large group shares the most bands with the most others.
     central = materialize(grouped.groupBy("id").agg(F.sum("n").alias("shared")))
     stars = grouped.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    links = confirmed(stars.join(planes("a"), "a").join(planes("b"), "b").where(is_close).select("a", "b"))
+    links = confirmed(stars.join(signatures("a"), "a").join(signatures("b"), "b").where(is_close).select("a", "b"))
     found = connected_components(links)
     for few in (REPRESENTATIVES, None):
         # Members of a band that hang on another component than its smallest member does.
@@ -151,12 +156,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         )
         apart = placed.where("part != low_part").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"))
         others = placed.where("id != low").select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), "low_part")
+        others = others.join(apart.select("band").distinct(), "band", "left_semi")
+        bands_too = []
         if few:
-            near = others.where("part_b = low_part").join(apart.select("band").distinct(), "band", "left_semi")
+            near = others.where("part_b = low_part")
             others = top_k(near.join(central.withColumnRenamed("id", "b"), "b"), ["band"], [F.desc("shared"), F.col("b")], few)
         # Signatures are compared within the join, so only pairs that may be similar leave it.
         meet = F.expr("band = other_band and part_a != part_b and (part_b = low_part or a < b)") & is_close
-        pairs = apart.join(planes("a"), "a").join(others.join(planes("b"), "b").withColumnRenamed("band", "other_band"), meet)
+        if not few:
+            # A pair leaves the first band that it shares.  If one of the two is the smallest
+            # member there, they have met above.
+            bands_too = ["bands"]
+            meet &= F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
+        pairs = apart.join(signatures("a", *bands_too), "a").join(
+            others.join(signatures("b", *bands_too), "b").withColumnRenamed("band", "other_band"), meet
+        )
         more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if not more.isEmpty():
             links = links.unionByName(more)
