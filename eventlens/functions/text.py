@@ -43,3 +43,14 @@ def render_post(user_name: Column, text: Column) -> Column:
     return F.concat(
         F.lit("["), F.coalesce(user_name, F.lit("null")), F.lit("]: "), F.coalesce(text, F.lit("null"))
     )
+
+
+def escape_line_breaks(text: Column) -> Column:
+    """Text on one line: a backslash becomes two, and a line feed a backslash and ``n``."""
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_line_breaks(line: Column) -> Column:
+    """Undo :func:`escape_line_breaks`."""
+    between = F.split(line, r"\\\\", -1)
+    return F.array_join(F.transform(between, lambda x: F.replace(x, F.lit("\\n"), F.lit("\n"))), "\\")

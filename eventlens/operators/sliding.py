@@ -44,10 +44,10 @@ def level_steps(
     slide: int,
     bucket_seconds: int | None = None,
 ) -> DataFrame:
-    """Each key's window count as steps: (keys, bucket, t, t_next, level, bucket_end).
+    """Each key's window count as steps: (keys, bucket, t, t_next, level, bucket_start, bucket_end).
 
     The key counts ``level`` in every window index k with t <= k < t_next; steps never
-    cross a time bucket, which ends at window index ``bucket_end``.
+    cross a time bucket, which spans the window indexes from ``bucket_start`` to before ``bucket_end``.
     """
     _check(size, slide)
     keys = list(key_cols)
@@ -91,7 +91,7 @@ def level_steps(
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
         F.lead("t").over(w).alias("t_next"),
     ).where((F.col("level") > 0) & F.col("t_next").isNotNull())
-    return level.withColumn("bucket_end", (F.col("bucket") + 1) * width)
+    return level.select("*", (F.col("bucket") * width).alias("bucket_start"), ((F.col("bucket") + 1) * width).alias("bucket_end"))
 
 
 def indexed_counts(
@@ -142,9 +142,34 @@ def rank_windows(counts: DataFrame, key_col: str, k: int = 10, count_col: str =
     return ranked.select("window_start", "window_end", "rank", key_col, count_col)
 
 
+#: Tasks among which the steps of one bucket are dealt to meet its least rank level.
+_SPREAD = 32
+
+
+def contenders(steps: DataFrame, key_col: str, k: int) -> DataFrame:
+    """The steps without those of keys that rank among the first ``k`` in no window of their bucket.
+
+    ``steps`` carry the lowest and highest level of their key in the bucket (``low`` is 0 if
+    the key is ever absent).  At least ``k`` keys always stand at the ``k``-th largest ``low``
+    or above it, so a key that never reaches that level can't be listed.
+    """
+    lows = steps.where("low > 0").select("bucket", key_col, "low").distinct()
+    least = (
+        top_k(lows, ["bucket"], [F.col("low").desc()], k)
+        .groupBy("bucket")
+        .agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") == k)
+        .select("bucket", "least", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("part"))
+    )
+    dealt = steps.withColumn("part", F.pmod(F.xxhash64(key_col), F.lit(_SPREAD)).cast("int"))
+    kept = dealt.join(least, ["bucket", "part"], "left").where(F.col("least").isNull() | (F.col("high") >= F.col("least")))
+    return kept.select(steps.columns)
+
+
 def top_k_from_panes(panes: DataFrame, key_col: str, size: int, slide: int, k: int = 10) -> DataFrame:
     """Top ``k`` keys per window from (key, pane, c) rows.
 
+    Keys that can't rank in any window of a time bucket are dropped first (:func:`contenders`).
     Counts change only where some key's step starts or ends, so windows are ranked only
     at those change points; each ranking then holds until the bucket's next change point
     and is expanded over the windows in between.  A bucket has at most its width of change
@@ -154,7 +179,12 @@ def top_k_from_panes(panes: DataFrame, key_col: str, size: int, slide: int, k: i
     # Steps feed both the change points and the join; written once, the raw input is read
     # once.  Read back as a few small files, they are spread again before the expansion.
     parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = materialize(level_steps(panes, [key_col], size, slide)).repartition(parts, key_col, "bucket")
+    whole = Window.partitionBy(key_col, "bucket")
+    always = F.sum(F.col("t_next") - F.col("t")).over(whole) == F.col("bucket_end") - F.col("bucket_start")
+    levels = level_steps(panes, [key_col], size, slide).select(
+        "*", F.max("level").over(whole).alias("high"), F.when(always, F.min("level").over(whole)).otherwise(0).alias("low")
+    )
+    steps = materialize(contenders(materialize(levels), key_col, k)).repartition(parts, key_col, "bucket")
     points = (
         steps.select("bucket", "bucket_end", F.explode(F.array("t", "t_next")).alias("p"))
         .where(F.col("p") < F.col("bucket_end"))

@@ -8,8 +8,10 @@ that every executor sees) and optional ``glob``.
   complete line, so a line being written is never read half-way.  Offsets are kept
   in the query checkpoint: after a failure or restart the stream carries on from
   the last committed offsets and lines are neither lost nor repeated.
-* Each micro-batch reads the grown byte ranges in parallel, packed into partitions of
-  about ``maxBytesPerPartition`` bytes (default 128 MiB) so small files share a task.
+* Each micro-batch reads the grown byte ranges in parallel, cut and packed into partitions
+  of about ``maxBytesPerPartition`` bytes (default 128 MiB): small files share a task and
+  a large one is read by several.  A line belongs to the range that it starts in.
+* A batch read takes the files as finished, so it also returns a last line without a newline.
 * A file that shrank was rotated; it is read again from its start.
 
 Lines are decoded as UTF-8 with one U+FFFD per ill-formed byte sequence.
@@ -40,9 +42,10 @@ class FileRanges(InputPartition):
 
 
 def pack(ranges: list[FileRange], max_bytes: int) -> list[FileRanges]:
-    """Group ranges into partitions of about ``max_bytes`` so small files share a task."""
+    """Cut and group ranges into partitions of about ``max_bytes``."""
     parts, current, size = [], [], 0
-    for r in ranges:
+    cut = [FileRange(r.path, at, min(at + max_bytes, r.end)) for r in ranges for at in range(r.start, r.end, max_bytes)]
+    for r in cut:
         if current and size + (r.end - r.start) > max_bytes:
             parts.append(FileRanges(current))
             current, size = [], 0
@@ -70,11 +73,15 @@ def complete_length(path: str) -> int:
 
 
 def read_lines(part: FileRange) -> Iterator[tuple[str, int, str]]:
+    """The lines that start within the range; the last may end behind it."""
     with open(part.path, "rb") as f:
-        f.seek(part.start)
-        offset = part.start
+        if part.start:
+            # Past the line that the range before this one has begun, if any.
+            f.seek(part.start - 1)
+            f.readline()
+        offset = f.tell()
         while offset < part.end:
-            raw = f.readline(part.end - offset)
+            raw = f.readline()
             if not raw:
                 break
             line = raw[:-1] if raw.endswith(b"\n") else raw
@@ -126,7 +133,7 @@ class TailBatchReader(DataSourceReader):
         self.source = _Files(options)
 
     def partitions(self) -> list[FileRanges]:
-        return pack([FileRange(p, 0, complete_length(p)) for p in self.source.files()], self.source.max_bytes)
+        return pack([FileRange(p, 0, os.path.getsize(p)) for p in self.source.files()], self.source.max_bytes)
 
     def read(self, partition: FileRanges) -> Iterator[tuple]:
         for r in partition.ranges:

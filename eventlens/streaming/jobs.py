@@ -72,7 +72,7 @@ def ip_sessions(lines: DataFrame, table: str, checkpoint: str, gap_seconds: int
     """Per-address session state with an idle timeout; live sessions listed after each batch."""
     parsed = access.request_columns(access.parse_access_log(lines, event_time=False))
     changes = sessions.sessions_stream(session_records(parsed), gap_seconds)
-    return logs.start(changes, checkpoint, "update", trigger, foreach_batch=sessions.SessionSnapshot(table, show=show))
+    return logs.start(changes, checkpoint, "update", trigger, foreach_batch=sessions.SessionSnapshot(table, show=show, gap_seconds=gap_seconds))
 
 
 def post_preview(spark: SparkSession, landing: str, checkpoint: str, n: int = 10, trigger: str = "1 second") -> StreamingQuery:
@@ -121,3 +121,17 @@ def kmeans_train(points: DataFrame, model: str, seeds: DataFrame, checkpoint: st
 def regression_train(points: DataFrame, model: str, checkpoint: str, trigger: str = "1 second") -> StreamingQuery:
     """Streaming regression over a stream of (x, y) rows; a model version per non-empty batch."""
     return logs.start(points, checkpoint, trigger=trigger, foreach_batch=stream_learning.RegressionTrainer(model))
+
+
+def kmeans_predict(points: DataFrame, model: str, seeds: DataFrame, out: str, checkpoint: str, trigger: str = "1 second",
+                   show: bool = True) -> StreamingQuery:
+    """Nearest centre of each (line_id, label, features) row under the newest model, printed and written per batch."""
+    score = lambda batch: stream_learning.kmeans_predictions(batch, model, seeds)
+    return logs.start(points, checkpoint, trigger=trigger, foreach_batch=stream_learning.Predictions(score, out, show))
+
+
+def regression_predict(points: DataFrame, model: str, out: str, checkpoint: str, trigger: str = "1 second",
+                       show: bool = True) -> StreamingQuery:
+    """Label and prediction of each (line_id, x, y) row under the newest model, printed and written per batch."""
+    score = lambda batch: stream_learning.regression_predictions(batch, model)
+    return logs.start(points, checkpoint, trigger=trigger, foreach_batch=stream_learning.Predictions(score, out, show))

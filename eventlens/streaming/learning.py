@@ -10,6 +10,8 @@ version written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,19 +85,34 @@ class RegressionTrainer:
         sinks.write_version(version, self.model_path, batch_id)
 
 
-def regression_predictions(batch: DataFrame, model_path: str, batch_id: int) -> DataFrame:
-    """Score a batch of (line_id, x, y) with the newest model up to and including ``batch_id``."""
+class Predictions:
+    """``foreachBatch`` handler writing a batch's predictions under its batch id and printing the first of them.
+
+    Training runs as a stream of its own, with batch ids of its own, so a batch is scored
+    with whatever model is the newest when it runs.
+    """
+
+    def __init__(self, score: Callable[[DataFrame], DataFrame], out: str, show: bool = True):
+        self.score, self.out, self.show = score, out, show
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        sinks.write_version(self.score(batch), self.out, batch_id)
+        if self.show:
+            batch.sparkSession.read.parquet(sinks.version_folder(self.out, batch_id)).orderBy("line_id").show(truncate=False)
+
+
+def regression_predictions(batch: DataFrame, model_path: str) -> DataFrame:
+    """Score a batch of (line_id, x, y) with the newest model."""
     spark = batch.sparkSession
-    current = _latest(spark, model_path, REGRESSION_VERSION, batch_id + 1)
+    current = sinks.newest(spark, model_path, REGRESSION_VERSION)
     w, c = (0.0, 0.0) if current is None else tuple(current.select("weight", "intercept").first())
     return batch.select("line_id", F.col("y").alias("label"), (F.lit(w) * F.col("x") + F.lit(c)).alias("prediction"))
 
 
-def kmeans_predictions(batch: DataFrame, model_path: str, seeds: DataFrame, batch_id: int) -> DataFrame:
-    """Nearest centre for a batch of (line_id, label, features) under the newest model up to
-    and including ``batch_id`` (the seeds before any version)."""
+def kmeans_predictions(batch: DataFrame, model_path: str, seeds: DataFrame) -> DataFrame:
+    """Nearest centre for a batch of (line_id, label, features) under the newest model (the seeds before any version)."""
     spark = batch.sparkSession
-    current = _latest(spark, model_path, KMEANS_VERSION, batch_id + 1)
+    current = sinks.newest(spark, model_path, KMEANS_VERSION)
     model = (current if current is not None else seeds).select(F.lit(0).cast("long").alias("batch_id"), "centre_id", "features")
     scored = learning.assign_clusters(batch.withColumn("batch_id", F.lit(0).cast("long")), model)
     return scored.select("line_id", F.col("label").cast("int").alias("label"), F.col("cluster").cast("int").alias("cluster"))

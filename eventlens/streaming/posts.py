@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import render_post, utf16_length
+from eventlens.functions.text import escape_line_breaks, render_post, utf16_length
 from eventlens.operators import posts
 from eventlens.sources.tables import POST_FEED
 from eventlens.streaming import sinks
@@ -29,7 +29,7 @@ def preview(n: int = 10):
     """``foreachBatch`` handler printing the first ``n`` posts of each batch by (arrival_ts, post_id)."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        sinks.show_head(post_lines(batch).select("post_id", "line"), n, None)
+        sinks.show_head(post_lines(batch).orderBy("arrival_ts", "post_id").select("post_id", "line"), n)
 
     return show
 
@@ -73,7 +73,7 @@ class CappedTextArchive:
             return
         text = F.coalesce(F.col("text"), F.lit("null"))
         if self.escape:
-            text = F.regexp_replace(F.regexp_replace(text, r"\\", r"\\\\"), "\n", r"\\n")
+            text = escape_line_breaks(text)
         sinks.write_batch_text(batch.select(text.alias("value")), self.archive_path, batch_id)
         self.last_report = sinks.record_batch_count(batch, self.ledger_path, batch_id)
         if self.last_report[1] > self.cap:

@@ -5,10 +5,12 @@ A batch's requests for an address arrive unordered and possibly in several
 chunks, so the state keeps the ten earliest (time, tie, URL) triples and merges
 by sort, which does not depend on arrival order; a gap of more than ``gap``
 inside the batch or against the state closes the session.  An event-time
-timeout at the session's last time plus ``gap`` closes and forgets idle sessions.
+timeout at the session's last time plus ``gap`` frees the state of idle sessions once
+the watermark has passed it, so late requests still find their session.
 
 After each batch the changed sessions are upserted into a session table keyed by
-(address, start) and all live sessions are listed with SQL over a snapshot view.
+address, sessions idle for more than ``gap`` at the latest request are closed, and all
+live sessions are listed with SQL over a snapshot view.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventlens.operators.sessions import live_sessions
 from eventlens.streaming import sinks
 
 STATE_SCHEMA = (
@@ -99,16 +102,27 @@ def sessions_stream(records: DataFrame, gap_seconds: int = 1800, watermark: str
 
 class SessionSnapshot:
     """``foreachBatch`` handler: upsert changed sessions into a table versioned by batch id and
-    list every live session with SQL over the snapshot registered as a view."""
+    list every live session with SQL over the snapshot registered as a view.
 
-    def __init__(self, table_path: str, view: str = "session_data", show: bool = False):
-        self.table_path, self.view, self.show = table_path, view, show
+    The clock is the latest request of any address.  Its session is live, so the snapshot
+    always holds it and the next batch can read it there.
+    """
+
+    def __init__(self, table_path: str, view: str = "session_data", show: bool = False, gap_seconds: int = 1800):
+        self.table_path, self.view, self.show, self.gap_seconds = table_path, view, show, gap_seconds
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         previous = sinks.latest_before(spark, self.table_path, batch_id, OUTPUT_SCHEMA)
-        snapshot = _merge(previous, changes)
-        sinks.write_version(snapshot.where(F.col("is_open")), self.table_path, batch_id)
+        # Read several times below; the stateful step should run once.
+        changes = changes.persist()
+        try:
+            snapshot = _merge(previous, changes)
+            now = snapshot.agg(F.max("session_end")).first()[0]
+            live = live_sessions(snapshot.where("is_open"), F.lit(now).cast("timestamp"), self.gap_seconds)
+            sinks.write_version(live, self.table_path, batch_id)
+        finally:
+            changes.unpersist()
         spark.read.parquet(sinks.version_folder(self.table_path, batch_id)).createOrReplaceTempView(self.view)
         live = spark.sql(LIVE_SESSIONS_SQL.format(view=self.view))
         if self.show:

@@ -94,6 +94,15 @@ def latest_before(spark: SparkSession, base: str, batch_id: int, schema: str) ->
     return None
 
 
+def newest(spark: SparkSession, base: str, schema: str) -> DataFrame | None:
+    """The newest version of a table written by any batch, or None."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    groups = [int(n.split("=", 1)[1]) for n in names if n.startswith("group=")]
+    return latest_before(spark, base, (max(groups) + 1) * GROUP, schema) if groups else None
+
+
 def read_versions(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """Every version with its batch id (empty when nothing has been written yet)."""
     if not path_exists(spark, base):

@@ -232,3 +232,19 @@ def test_approximate_top_k_keeps_its_error_bound(spark):
         for key, c in counts.items():
             if c > t + 2 * e:
                 assert key in est
+
+
+def test_top_k_drops_keys_that_never_rank(spark):
+    from eventlens.operators import sliding
+
+    # Keys 0 to 4 come every second, up to nine times; hundreds of others once each.
+    often = [(f"k{i}", s, 5 + i) for i in range(5) for s in range(1200)]
+    panes = spark.createDataFrame(often + [(f"rare{s}", s, 1) for s in range(1200)], "key string, pane bigint, c bigint")
+    got = sliding.top_k_from_panes(panes, "key", 60, 1, 3).where("window_end between timestamp_seconds(60) and timestamp_seconds(1200)")
+    assert {(r["rank"], r["key"], r["count"]) for r in got.collect()} == {(1, "k4", 540), (2, "k3", 480), (3, "k2", 420)}
+    steps = spark.createDataFrame(
+        [("a", 0, 5, 9), ("b", 0, 4, 4), ("c", 0, 0, 4), ("d", 0, 0, 3), ("e", 0, 1, 3), ("d", 1, 0, 3), ("e", 1, 2, 3)],
+        "key string, bucket bigint, low bigint, high bigint",
+    )
+    kept = sliding.contenders(steps, "key", 2).collect()
+    assert sorted((r.bucket, r.key) for r in kept) == [(0, "a"), (0, "b"), (0, "c"), (1, "d"), (1, "e")]

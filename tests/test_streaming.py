@@ -226,10 +226,44 @@ def test_session_job_snapshot_lists_the_live_sessions(spark, tmp_path):
     versions = spark.read.schema(f"{OUTPUT_SCHEMA}, group int, batch_id bigint").parquet(table)
     last = versions.agg(F.max("batch_id")).first()[0]
     snapshot = versions.where(F.col("batch_id") == last).drop("group", "batch_id", "is_open")
-    latest = read_table(spark, folder, "access_lines").agg(F.max("arrival_ts")).first()[0]
-    # Sessions idle for more than the gap may still wait for their timeout in the stream.
-    live = snapshot.where(F.unix_seconds("session_end") >= int(latest.timestamp()) - 1800)
-    assert spark_rows(live) == spark_rows(A.ip_sessions(spark, folder))
+    assert spark_rows(snapshot) == spark_rows(A.ip_sessions(spark, folder))
+
+
+def test_session_snapshot_forgets_an_idle_session(spark, tmp_path):
+    from eventlens.streaming.sessions import OUTPUT_SCHEMA, SessionSnapshot
+
+    def change(ip: str, minute: int):
+        at = f"timestamp '2024-01-01 10:{minute:02}:00'"
+        return spark.sql(f"select '{ip}' ip, {at} session_start, {at} session_end, 1L session_length, array('/') click_stream, 1L successes, 0L redirects, 0L errors, true is_open")
+
+    handler = SessionSnapshot(str(tmp_path))
+    live = []
+    for batch_id, (ip, minute) in enumerate([("a", 0), ("b", 30), ("c", 31)]):
+        handler(change(ip, minute), batch_id)
+        last = spark.read.schema(OUTPUT_SCHEMA).parquet(str(tmp_path / "group=0" / f"batch_id={batch_id}"))
+        live.append(sorted(r.ip for r in last.collect()))
+    assert live == [["a"], ["a", "b"], ["b", "c"]]
+
+
+def test_prediction_streams_carry_on_with_the_newest_model(spark, tmp_path):
+    from eventlens.streaming import jobs, learning, sinks
+
+    points, seeds = str(tmp_path / "points"), spark.sql("select 0 centre_id, array(0D) features, 1D weight union all select 1, array(10D), 1D")
+    columns = "line_id bigint, label double, x double, y double, features array<double>"
+
+    def run(line_id: int, x: float) -> None:
+        spark.createDataFrame([(line_id, 1.0, x, 2.0, [x])], columns).write.mode("append").parquet(points)
+        rows = spark.readStream.schema(columns).parquet(points)
+        jobs.kmeans_predict(rows, str(tmp_path / "centres"), seeds, str(tmp_path / "k"), str(tmp_path / "ck"), "available-now").awaitTermination()
+        jobs.regression_predict(rows, str(tmp_path / "line"), str(tmp_path / "r"), str(tmp_path / "cr"), "available-now").awaitTermination()
+
+    run(1, 4.0)
+    sinks.write_version(spark.sql("select 0 centre_id, array(-9D) features, 1D weight union all select 1, array(5D), 1D"), str(tmp_path / "centres"), 2000)
+    sinks.write_version(spark.createDataFrame([(3.0, 1.0, 1)], learning.REGRESSION_VERSION), str(tmp_path / "line"), 2000)
+    run(2, 4.0)
+    got = lambda name: [tuple(r) for r in spark.read.parquet(str(tmp_path / name)).drop("group", "batch_id").orderBy("line_id").collect()]
+    assert got("k") == [(1, 1, 0), (2, 1, 1)]
+    assert got("r") == [(1, 2.0, 0.0), (2, 2.0, 13.0)]
 
 
 def test_text_file_stream_reads_each_line_once_across_a_restart(spark, tmp_path):
