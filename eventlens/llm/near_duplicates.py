@@ -9,10 +9,12 @@ Candidates that pass are confirmed on their full shingle sets.
 Two documents as similar as the threshold of 0.8 share no band with a probability of
 5e-8, and fail the bit count with one of about 1e-8.
 
-Documents with equal sets are one class and enter once.  Within a band each class is
-first compared with the band's smallest only, and what stays apart from it with a few
-other members.  Classes that are in different components even then are all compared with
-each other.  So a large group costs a few comparisons a member.
+Documents with equal sets are one class and enter once.  Within a band each class first
+meets one central member.  Which one that is depends on the band, so a class of a large
+group meets several and joins the group if it belongs there.  Only classes that stay in
+another component than most of their band are then compared with all its members.  A
+parity sketch of the full sets, whose differing bits never outnumber the shingles that
+two sets don't share, keeps pairs just below the threshold from leaving that comparison.
 """
 
 from __future__ import annotations
@@ -26,16 +28,18 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.tokens import WORD_BASE, mix, shards, spans_hash, split_words
-from eventlens.operators.ordered import materialize, top_k
+from eventlens.operators.ordered import materialize
 
 #: Minima in all, those of them that form bands, minima in a band, and bits kept of each.
 HASHES, BANDED, ROWS, LOW_BITS = 512, 128, 4, 2
 #: Estimated similarity below which a candidate is dropped without a look at its text.
 LEAST_ESTIMATE = 0.68
-#: Members of a band's main component that each of its other members meets first.
-REPRESENTATIVES = 8
+#: Bits of the parity sketch: each shingle flips one.
+PARITY_BITS = 1024
+#: Ways to choose the central member of a band, as a mask over the band's value.
+CHOICES = 3
 
-SIGNATURE = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, planes array<bigint>"
+SIGNATURE = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, planes array<bigint>, parity array<bigint>"
 
 #: Odd multipliers and offsets of the permutations of 32-bit values.
 _FACTOR = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -67,10 +71,12 @@ def _sign(size: int):
         places = np.arange(BANDED // ROWS, dtype=np.uint64)
         for batch in shards(batches, "text"):
             n, sums, low = [], [], np.zeros((batch.num_rows, HASHES), np.uint32)
+            odd = np.zeros((batch.num_rows, PARITY_BITS), np.uint8)
             for i, shingles in enumerate(shingle_sets(batch.column("text"), size)):
                 n.append(len(shingles))
                 sums.append((shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)))
                 low[i] = minima(shingles)
+                odd[i] = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
             wide = mix(low[:, :BANDED].astype(np.uint64)).reshape(batch.num_rows, -1, ROWS)
             band = np.tile(places, (batch.num_rows, 1))
             for row in range(ROWS):
@@ -80,8 +86,8 @@ def _sign(size: int):
             rows = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.view(np.int64).ravel()))
             sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), rows(band), rows(planes)],
-                names=["id", "n_shingles", "set_a", "set_b", "bands", "planes"],
+                [batch.column("id"), pa.array(n, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), rows(band), rows(planes), rows(np.packbits(odd, axis=1).view(np.int64))],
+                names=["id", "n_shingles", "set_a", "set_b", "bands", "planes", "parity"],
             )
 
     return run
@@ -96,6 +102,11 @@ def estimate(a: Column, b: Column) -> Column:
     return ((1 - count / HASHES) - chance) / (1 - chance)
 
 
+def unshared(a: Column, b: Column) -> Column:
+    """At least so many shingles are in one of two sets only, by their parity sketches."""
+    return sum((F.bit_count(a[w].bitwiseXOR(b[w])) for w in range(PARITY_BITS // 64)), F.lit(0))
+
+
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +114,7 @@ def _confirm(size: int, percent: int):
             for a, b in zip(shingle_sets(batch.column("text_a"), size), shingle_sets(batch.column("text_b"), size)):
                 both = len(a) + len(b) - len(np.union1d(a, b))
                 keep.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["part_a", "part_b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -118,66 +129,62 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     signed = materialize(texts.mapInArrow(_sign(shingle), SIGNATURE))
-    of_set = ["n_shingles", "set_a", "set_b"]
-    classes = signed.where("n_shingles > 0 and id is not null").groupBy(*of_set).agg(F.min("id").alias("class"))
-    named = materialize(signed.select("id", *of_set).join(classes, of_set, "left").select("id", "n_shingles", "class"))
-    firsts = named.where("id = class").select("id").distinct()
-    members = signed.join(firsts, "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    bands = members.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    grouped = materialize(members.join(bands, "band"))
-
-    def signatures(name: str, *more: str) -> DataFrame:
-        columns = [F.col(c).alias(f"{c}_{name}") for c in ("planes", "n_shingles", *more)]
-        return signed.select(F.col("id").alias(name), *columns).dropDuplicates([name])
-
-    # Sets whose sizes differ too much can't be similar, whatever they hold.
-    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
-    is_close = sizes & (estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE)
+    of_set, signature = ["n_shingles", "set_a", "set_b"], ["bands", "planes", "parity"]
+    # Equal sets have equal signatures, so any one of them stands for the class.
+    classes = materialize(
+        signed.where("n_shingles > 0 and id is not null").groupBy(*of_set).agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in signature])
+    )
+    members = classes.select("id", F.explode("bands").alias("band"))
+    # The member whose id comes first once a mask, which the band chooses, has flipped some of its bits.
+    mask = F.xxhash64(F.col("band").bitwiseAND(CHOICES))
+    centres = members.groupBy("band").agg(F.min(F.col("id").bitwiseXOR(mask)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    grouped = materialize(members.join(centres.select("band", "n", F.col("first").bitwiseXOR(mask).alias("centre")), "band"))
+
+    def signatures(name: str) -> DataFrame:
+        return classes.select(F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n_shingles", *signature)])
+
+    # Of sets with d unshared shingles, (n_a + n_b - d) / 2 are in both and (n_a + n_b + d) / 2 in either.
+    room = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+    is_close = (unshared(F.col("parity_a"), F.col("parity_b")) * (100 + percent) <= room) & (
+        estimate(F.col("planes_a"), F.col("planes_b")) >= LEAST_ESTIMATE
+    )
 
     def confirmed(close: DataFrame) -> DataFrame:
+        """Components ``a`` and ``b`` of the pairs that are similar."""
         with_text = close.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
             texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"
         )
-        return materialize(with_text.mapInArrow(_confirm(shingle, percent), "a bigint, b bigint"))
-
-    # The member nearest to the middle of a large group shares the most bands with the most others.
-    central = materialize(grouped.groupBy("id").agg(F.sum("n").alias("shared")))
-    stars = grouped.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    links = confirmed(stars.join(signatures("a"), "a").join(signatures("b"), "b").where(is_close).select("a", "b"))
-    found = connected_components(links)
-    for few in (REPRESENTATIVES, None):
-        # Members of a band that hang on another component than its smallest member does.
-        part = lambda name: found.select(F.col("id").alias(name), F.col("component").alias(f"{name}_part"))
-        placed = materialize(
-            grouped.where("n > 2")
-            .join(part("id"), "id", "left")
-            .join(part("low"), "low", "left")
-            .select("band", "id", "low", F.coalesce("id_part", "id").alias("part"), F.coalesce("low_part", "low").alias("low_part"))
-        )
-        apart = placed.where("part != low_part").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"))
-        others = placed.where("id != low").select("band", F.col("id").alias("b"), F.col("part").alias("part_b"), "low_part")
-        others = others.join(apart.select("band").distinct(), "band", "left_semi")
-        bands_too = []
-        if few:
-            near = others.where("part_b = low_part")
-            others = top_k(near.join(central.withColumnRenamed("id", "b"), "b"), ["band"], [F.desc("shared"), F.col("b")], few)
-        # Signatures are compared within the join, so only pairs that may be similar leave it.
-        meet = F.expr("band = other_band and part_a != part_b and (part_b = low_part or a < b)") & is_close
-        if not few:
-            # A pair leaves the first band that it shares.  If one of the two is the smallest
-            # member there, they have met above.
-            bands_too = ["bands"]
-            meet &= F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
-        pairs = apart.join(signatures("a", *bands_too), "a").join(
-            others.join(signatures("b", *bands_too), "b").withColumnRenamed("band", "other_band"), meet
-        )
-        more = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            found = connected_components(links)
+        return with_text.mapInArrow(_confirm(shingle, percent), "part_a bigint, part_b bigint").toDF("a", "b")
+
+    stars = grouped.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    close = stars.join(signatures("a"), "a").join(signatures("b"), "b").where(is_close)
+    found = connected_components(confirmed(close.select("a", "b", F.col("a").alias("part_a"), F.col("b").alias("part_b"))))
+
+    # Bands whose members are in several components; most of a large band are in its largest one.
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    parts = found.join(sizes, "component").select("id", "component", "size")
+    placed = materialize(
+        grouped.where("n > 2")
+        .join(parts, "id", "left")
+        .select("band", "id", "centre", F.coalesce("component", "id").alias("part"), F.coalesce("size", F.lit(1)).alias("size"))
+    )
+    largest = placed.groupBy("band").agg(F.max(F.struct("size", "part")).alias("top"), F.min("part").alias("low"), F.max("part").alias("high"))
+    mixed = placed.join(largest.where("low != high").select("band", F.col("top.part").alias("main")), "band")
+    apart = mixed.where("part != main").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"), "centre")
+    others = mixed.select(F.col("band").alias("other_band"), F.col("id").alias("b"), F.col("part").alias("part_b"), "main")
+    # Signatures are compared within the join, so only pairs that may be similar leave it, and
+    # only from the first band that they share.  Pairs with the central member have met above.
+    meet = F.expr("band = other_band and part_a != part_b and (part_b = main or a < b) and a != centre and b != centre") & is_close
+    meet &= F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
+    pairs = apart.join(signatures("a"), "a").join(others.join(signatures("b"), "b"), meet)
+    merged = connected_components(confirmed(pairs.select("a", "b", "part_a", "part_b")))
+
+    class_of = signed.select("id", *of_set).join(classes.select(*of_set, F.col("id").alias("class")), of_set, "left")
     return (
-        named.join(found.withColumnRenamed("id", "class"), "class", "left")
-        .select("id", "n_shingles", F.coalesce("component", "class", "id").alias("component_id"))
+        class_of.join(found.select(F.col("id").alias("class"), F.col("component").alias("part")), "class", "left")
+        .withColumn("part", F.coalesce("part", "class", "id"))
+        .join(merged.select(F.col("id").alias("part"), "component"), "part", "left")
+        .select("id", "n_shingles", F.coalesce("component", "part").alias("component_id"))
     )
 
 

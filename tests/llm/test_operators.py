@@ -1,5 +1,6 @@
 """Corpus operators compared with plain Python versions on small made-up rows."""
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -30,6 +31,22 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == plain.groups(ROWS, 2, 80)
 
 
+def test_large_group_of_near_copies(spark):
+    # Made-up copies of one text with more and more words replaced: some hang on the group by
+    # few links, some by none.
+    pick = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for at in pick.sample(range(60), pick.randint(0, 9)):
+            words[at] = f"w{pick.randint(100, 130)}"
+        rows.append((i, " ".join(words), None, None))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle=2).collect()
+    assert len({r.component_id for r in got}) > 20
+    assert {r.id: (r.n_shingles, r.component_id) for r in got} == plain.groups(rows, 2, 80)
+
+
 def test_one_document_of_each_group_stays(docs):
     left = near_duplicates.one_of_each(docs)
     assert left.columns == docs.columns
