@@ -17,17 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a lost executor restart from the last one.
     """
     stars = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    before = None
-    while True:
+    while not _are_stars(stars):
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
         stars = materialize(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
-        # The same edges as before: every node hangs on the root of its component.
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            roots = stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
-        before = now
+    roots = stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node either hangs on one other node or has others hang on it."""
+    roles = edges.select(F.col("a").alias("id"), F.lit(1).alias("hangs")).unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("hangs")))
+    nodes = roles.groupBy("id").agg(F.sum("hangs").alias("on"), F.min("hangs").alias("only"))
+    return nodes.where("on > 1 or on = 1 and only = 0").count() == 0

@@ -7,7 +7,7 @@ signatures compare by XOR and a bit count, corrected for bits that agree by chan
 Candidates that pass are confirmed on their full shingle sets.
 
 Two documents as similar as the threshold of 0.8 share no band with a probability of
-5e-8, and fail the bit count with one of about 1e-8.
+5e-8, and fail the bit count with one of about 1e-9.
 
 Documents with equal sets are one class and enter once.  Within a band each class first
 meets one central member.  Which one that is depends on the band, so a class of a large
@@ -31,9 +31,9 @@ from eventlens.llm.tokens import WORD_BASE, mix, shards, spans_hash, split_words
 from eventlens.operators.ordered import materialize
 
 #: Minima in all, those of them that form bands, minima in a band, and bits kept of each.
-HASHES, BANDED, ROWS, LOW_BITS = 512, 128, 4, 2
+HASHES, BANDED, ROWS, LOW_BITS = 256, 128, 4, 2
 #: Estimated similarity below which a candidate is dropped without a look at its text.
-LEAST_ESTIMATE = 0.68
+LEAST_ESTIMATE = 0.62
 #: Bits of the parity sketch: each shingle flips one.
 PARITY_BITS = 1024
 #: Ways to choose the central member of a band, as a mask over the band's value.
