@@ -54,8 +54,7 @@ def capped_post_archive(spark: SparkSession, folder: str, cap: int = 1000) -> Da
     """Posts of the batches a capped capture keeps: it stops once more than ``cap`` are saved."""
     feed = batches.with_batch_id(post_feed(spark, folder))
     kept = batches.capped_batches(feed, cap).select("batch_id")
-    # At most cap + 1 batches are kept (each holds a post), so the broadcast is bounded by cap.
-    return feed.join(F.broadcast(kept), on="batch_id", how="left_semi").select(
+    return feed.join(kept, on="batch_id", how="left_semi").select(
         "batch_id", "post_id", F.coalesce(F.col("text"), F.lit("null")).alias("text")
     )
 
