@@ -160,6 +160,22 @@ def test_mix_meets_its_targets(docs):
     assert used == Counter({r.id: r.taken for r in rows if r.taken})
 
 
+def test_every_stretch_of_the_mix_meets_the_targets(spark):
+    # Made-up documents, the last of them as long as all others of its source.
+    pick = random.Random(7)
+    text = lambda n: "".join(f"{' ' * (k == 0)}w{k}" + pick.choice([" ", "\n", "\t "]) for k in range(n))
+    rows = [(None if i < 2 else i, text(pick.randint(1, 60)), "en", "abc"[i % 3]) for i in range(240)] + [(240, text(2400), "en", "a")]
+    got = sorted(mixing.mixed_texts(spark.createDataFrame(rows, SCHEMA)).collect(), key=lambda r: r.slot)
+    sizes = [(r.source, len(r.text.split())) for r in got]
+    share = lambda part: sum(n for s, n in part if s == "a") / sum(n for _, n in part)
+    tenth = len(sizes) // 10
+    assert all(share(sizes[i * tenth : (i + 1) * tenth]) == pytest.approx(share(sizes), abs=0.02) for i in range(10))
+    first = defaultdict(str)
+    for r in got:
+        first[r.doc_id] += r.text if r.repeat == 0 else ""
+    assert all(first[i] == t for i, t, _, s in rows if s == "a" and i is not None)
+
+
 def test_classifier_on_held_out_documents(spark):
     pick = plain.random.Random(3)
     text = lambda bad: " ".join(pick.choices([f"v{i}" for i in range(400)], k=60) + ["dreadful", "awful"] * bad)
