@@ -2,12 +2,12 @@
 
 One view sees the text: which words occur, and how repetitive, long and full of symbols it
 is.  The other sees the metadata: source, language and length.  Both start from the same
-labels.  In each round, documents without a label that one view is sure of join the other
-view's training set.  At the end both views are calibrated together on labels that neither
+labels.  In each round both views score every document without a label, and documents that
+one view is sure of join the other view's training set.  At the end both views are calibrated together on labels that neither
 was trained on, and the combination scores every document.
 
-Models are fitted on at most :data:`SAMPLE` labelled and as many unlabelled documents,
-chosen by a hash of their id, with hashed features of bounded size.
+Models are fitted on at most :data:`SAMPLE` labelled documents and as many that the other
+view is sure of, chosen by a hash, with hashed features of bounded size.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.tokens import NOT_ALPHANUMERIC, mix, shards, split_words, text_buffers
+from eventlens.operators.ordered import materialize
 
 SAMPLE = 20_000
 ROUNDS = 3
@@ -111,18 +112,59 @@ def calibrate(margins: np.ndarray, good: np.ndarray, steps: int = 50) -> np.ndar
     return w
 
 
-def _collect(docs: DataFrame, ids: DataFrame) -> tuple[np.ndarray, dict[str, list[np.ndarray]]]:
-    """Labels and features of the chosen documents; bounded by the number of ids."""
+def _featured(docs: DataFrame) -> DataFrame:
+    """``row`` (a number of its own), ``doc_id``, ``key`` (a hash to choose by) and the features of each document, written once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shards(batches, "text"):
-            found = features(batch)
-            rows = {v: [x.tobytes() for x in np.split(flat, ends[:-1])] for v, (flat, ends) in found.items()}
-            yield pa.RecordBatch.from_arrays([batch.column("good"), *[pa.array(rows[v], pa.binary()) for v in VIEWS]], names=["good", *VIEWS])
+            packed = []
+            for flat, ends in features(batch).values():
+                offsets = np.concatenate(([0], ends * 4)).astype(np.int32)
+                packed.append(pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(flat)]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *packed], names=["doc_id", *VIEWS])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", "text", "source", "lang").mapInArrow(run, f"doc_id {kind}, text binary, meta binary")
+    return materialize(found.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", *VIEWS).alias("key"), "doc_id", *VIEWS))
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_buffers(column)
+    return np.frombuffer(data.tobytes(), np.int32), offsets[1:] // 4
 
-    chosen = docs.join(F.broadcast(ids), "doc_id").select("text", "source", "lang", "good")
-    table = chosen.mapInArrow(run, "good boolean, text binary, meta binary").toArrow()
-    return table["good"].fill_null(False).to_numpy(), {v: [np.frombuffer(x.as_buffer(), np.int32) for x in table[v]] for v in VIEWS}
+
+def _believed(featured: DataFrame, weights: dict[str, np.ndarray], odds: dict[str, np.ndarray]) -> DataFrame:
+    """``row``, ``key``, ``doc_id`` and, for each view, what the other view teaches it: good, not good, or null if unsure."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            taught = []
+            for view in VIEWS[::-1]:
+                p = 1 / (1 + np.exp(-np.clip(margin(weights[view], *_unpacked(batch.column(view))) * odds[view][0] + odds[view][1], -30, 30)))
+                taught.append(pa.array(p >= SURE, mask=(p < SURE) & (p > 1 - SURE)))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("row", "key", "doc_id")], *taught], names=["row", "key", "doc_id", *VIEWS])
+
+    kind = featured.schema["doc_id"].dataType.simpleString()
+    return featured.mapInArrow(run, f"row bigint, key bigint, doc_id {kind}, text boolean, meta boolean")
+
+
+def _lessons(featured: DataFrame, believed: DataFrame, sample: int) -> dict[str, tuple[np.ndarray, list[np.ndarray]]]:
+    """Labels and features that each view learns from the other: at most ``sample`` documents, chosen by ``key`` from all it is sure of."""
+    sure = believed.agg(*[F.count(v).alias(v) for v in VIEWS]).first()
+    chosen = []
+    for view in VIEWS:
+        rows = believed.where(F.col(view).isNotNull())
+        if sure[view] > 2 * sample:
+            # Somewhat more than the sample, so that only few rows have to be put in order.
+            rows = rows.where(F.col("key") < int((1.2 * sample + 100) / sure[view] * 2**64) - 2**63)
+        chosen.append(rows.orderBy("key", "row").limit(sample).select("row", F.lit(view).alias("view"), F.col(view).alias("good")))
+    features_of = F.when(F.col("view") == VIEWS[0], F.col(VIEWS[0])).otherwise(F.col(VIEWS[1]))
+    table = featured.join(F.broadcast(chosen[0].union(chosen[1])), "row").select("view", "good", features_of.alias("found")).toArrow()
+    out = {}
+    for view in VIEWS:
+        own = table.filter(pc.equal(table["view"], view))
+        out[view] = own["good"].to_numpy(), [np.frombuffer(x.as_buffer(), np.int32) for x in own["found"]]
+    return out
 
 
 def _rows(parts: list[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,31 +177,27 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int
 
     ``labels`` (doc_id, good) are split: three quarters train, one quarter calibrates.
     """
-    few = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     labels = labels.where("doc_id is not null and good is not null").dropDuplicates(["doc_id"])
-    good, known = _collect(docs, few(labels.select("doc_id", "good")))
-    pool = docs.select("doc_id").where("doc_id is not null").join(labels, "doc_id", "left_anti").distinct()
-    _, unknown = _collect(docs, few(pool).withColumn("good", F.lit(False)))
+    featured = _featured(docs)
+    few = labels.select("doc_id", "good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    table = featured.join(F.broadcast(few), "doc_id").select("good", *VIEWS).toArrow()
+    good, known = table["good"].to_numpy(), {v: [np.frombuffer(x.as_buffer(), np.int32) for x in table[v]] for v in VIEWS}
     # The order in which rows arrive may differ between runs; their features decide the split.
     held = np.array([int(mix(np.array([len(x) + int(x.sum(dtype=np.int64))], np.uint64))[0] % np.uint64(4)) == 0 for x in known["text"]], bool)
     if any(len(np.unique(good[part])) < 2 for part in (held, ~held)):
         return None
-    labels_of = {v: np.full(len(unknown["text"]), -1) for v in VIEWS}
+    lessons = {v: (np.zeros(0, bool), []) for v in VIEWS}
     for turn in range(rounds + 1):
         weights = {}
         for view in VIEWS:
-            taught = labels_of[view] >= 0
-            parts = known[view] + unknown[view]
-            chosen = np.concatenate([~held, taught])
-            weights[view] = fit(*_rows(parts, chosen), np.concatenate([good, labels_of[view] == 1])[chosen])
+            taught, parts = lessons[view]
+            chosen = np.concatenate([~held, np.ones(len(parts), bool)])
+            weights[view] = fit(*_rows(known[view] + parts, chosen), np.concatenate([good, taught])[chosen])
         if turn == rounds:
             break
-        for view, other in (VIEWS, VIEWS[::-1]):
-            scored = lambda parts, chosen: margin(weights[view], *_rows(parts[view], chosen))[:, None]
-            odds = calibrate(scored(known, held), good[held])
-            every = np.ones(len(unknown[view]), bool)
-            p = 1 / (1 + np.exp(-np.clip(scored(unknown, every)[:, 0] * odds[0] + odds[1], -30, 30)))
-            labels_of[other] = np.where(p >= SURE, 1, np.where(p <= 1 - SURE, 0, -1))
+        odds = {v: calibrate(margin(weights[v], *_rows(known[v], held))[:, None], good[held]) for v in VIEWS}
+        believed = materialize(_believed(featured, weights, odds).join(labels, "doc_id", "left_anti"))
+        lessons = _lessons(featured, believed, sample)
     margins = np.column_stack([margin(weights[v], *_rows(known[v], held)) for v in VIEWS])
     return weights, calibrate(margins, good[held])
 

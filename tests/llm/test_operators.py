@@ -3,6 +3,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,20 @@ def test_classifier_on_held_out_documents(spark):
     assert all(r.kept for r in co_training.classify(docs, labels.limit(0)).collect())
 
 
+def test_views_learn_from_all_documents_without_a_label(spark):
+    # Made-up documents: "grim" occurs only in a few without a label, whose source gives them away.
+    # Most others without a label tell neither view anything.
+    pick = random.Random(4)
+    text = lambda *more: " ".join([*pick.choices([f"v{i}" for i in range(100, 300)], k=31 - len(more)), *more])
+    rows = [(i, text(["lovely", "dismal"][i % 2]), "en", f"s{i % 2}") for i in range(200)]
+    rows += [(i, text(), "en", f"t{i}") for i in range(200, 12000)]
+    rows += [(i, text(["v100", "grim"][i % 2]), "en", f"s{i % 2}") for i in range(12000, 12040)]
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(200)], "doc_id bigint, good boolean")
+    weights, _ = co_training.train(spark.createDataFrame(rows, SCHEMA), labels, sample=200)
+    word = lambda w: weights["text"][co_training.split_words(pa.array([w]), co_training.NOT_ALPHANUMERIC).hashes[0] >> (64 - co_training.BITS)]
+    assert word("dismal") < -1 and word("grim") < -2
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     items = spark.createDataFrame([], "item_id string, text string")
