@@ -79,3 +79,17 @@ def status_families(parsed: DataFrame) -> DataFrame:
     """Success, redirect and error flags by the first digit of the status."""
     r = request_columns(parsed)
     return r.select("line_id", *L.family_flags(F.col("family")))
+
+
+TYPED_LINE = ["source", "arrival_ts", "event_ts", "ip", "request", "status", "bytes", "referer", "agent"]
+
+
+def typed_log(lines: DataFrame) -> DataFrame:
+    """Lines of any source with typed fields, ``is_valid``, and the text of those that fail the pattern.
+
+    ``bytes`` is NULL unless it is a number of plain digits that fits.
+    """
+    parsed = L.with_log_fields(lines, "value", keep_value=True, event_time=True)
+    size = F.when(F.col("bytes").rlike(r"\A[0-9]+\z"), F.col("bytes").try_cast("bigint"))
+    typed = parsed.withColumns({"status": F.col("status").try_cast("int"), "bytes": size})
+    return typed.select("is_valid", *TYPED_LINE, F.when(~F.col("is_valid"), F.col("value")).alias("value"))

@@ -9,11 +9,13 @@ empty windows included, so silence is reported rather than skipped.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import epoch_seconds, floor_div, from_epoch_seconds
-from eventlens.operators.ordered import consecutive_runs
+from eventlens.operators.ordered import consecutive_runs, materialize
 from eventlens.operators.sliding import sliding_counts
 
 ALARM = "ALARM"
@@ -120,3 +122,70 @@ def alarm_episodes(alarms: DataFrame, window: int = 3, slide: int = 3) -> DataFr
         "successes",
         "failures",
     )
+
+
+CALLS = "sent bigint, kind string, successes bigint, failures bigint, held_back bigint"
+
+
+def held_back_calls(alarms: DataFrame, pause: int = 1800, slide: int = 3, free_from: dict[str, int] | None = None, day: int = 86400) -> DataFrame:
+    """:data:`CALLS`: the windows that send a message, and how many each of them holds back.
+
+    ``sent`` counts slides since the epoch.  ``free_from`` gives the first slide at which a
+    kind may send again; windows held back by an earlier message come as a row of that
+    message without successes and failures.
+
+    Whether a window sends depends on the last message, and so on all windows before.  Still
+    days are worked on in parallel: what an earlier day leaves behind is only the slide from
+    which sending is free again, at most one pause ahead.  So each day first works out where
+    it would end for every such beginning, these answers (one row per day and kind) are
+    chained, and then each day sends its messages.
+    """
+    wait = -(-int(pause) // slide)
+    width = max(day // slide, wait)
+    calls = materialize(
+        alarms.where(F.col("verdict").isin(ALARM, NO_TRAFFIC)).select(
+            F.col("verdict").alias("kind"), floor_div(F.unix_seconds("window_end"), slide).alias("k"), "successes", "failures"
+        ).withColumn("day", floor_div(F.col("k"), width))
+    )
+
+    def outcomes(rows: pd.DataFrame) -> pd.DataFrame:
+        # An earlier message holds back no more than one pause of these calls.
+        times = np.sort(rows["k"].to_numpy())
+        free = times[0] + np.arange(wait + 1)
+        while len(open_ := np.flatnonzero(free <= times[-1])):
+            free[open_] = times[np.searchsorted(times, free[open_])] + wait
+        return pd.DataFrame({"kind": rows["kind"].iloc[:1].tolist(), "day": rows["day"].iloc[:1].tolist(), "first": times[:1], "free": [free]})
+
+    def chain(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day")
+        free, begins = (free_from or {}).get(days["kind"].iloc[0], 0), []
+        for first, after in zip(days["first"], days["free"]):
+            begins.append(free)
+            free = after[max(0, free - first)]
+        return pd.DataFrame({"kind": days["kind"], "day": days["day"], "free": begins})
+
+    def send(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("k")
+        times, free, sent = rows["k"].to_numpy(), rows["free"].iloc[0], []
+        begin = free - wait
+        while free <= times[-1]:
+            sent.append(int(np.searchsorted(times, free)))
+            free = times[sent[-1]] + wait
+        out = rows.iloc[sent][["k", "kind", "successes", "failures"]].rename(columns={"k": "sent"})
+        out["held_back"] = np.diff([*sent, len(times)]) - 1
+        held = sent[0] if sent else len(times)
+        before = pd.DataFrame({"sent": [begin], "kind": rows["kind"].iloc[:1].tolist(), "successes": [None], "failures": [None], "held_back": [held]})
+        return pd.concat([before.astype({"successes": "Int64", "failures": "Int64"}), out]) if held else out
+
+    # At most one row per slide of a day.
+    ends = calls.groupBy("kind", "day").applyInPandas(outcomes, "kind string, day bigint, first bigint, free array<bigint>")
+    begins = ends.groupBy("kind").applyInPandas(chain, "kind string, day bigint, free bigint")
+    sent = calls.join(begins, ["kind", "day"]).groupBy("kind", "day").applyInPandas(send, CALLS)
+    return sent.groupBy("sent", "kind").agg(*[F.sum(c).alias(c) for c in ("successes", "failures", "held_back")])
+
+
+def alarm_notifications(alarms: DataFrame, pause: int = 1800, slide: int = 3) -> DataFrame:
+    """The alarm and no-traffic windows that send a message: none of the same kind was sent
+    less than ``pause`` seconds before.  ``held_back`` windows kept quiet after it."""
+    calls = held_back_calls(alarms, pause, slide)
+    return calls.select(from_epoch_seconds(F.col("sent") * slide).alias("sent_at"), "kind", "successes", "failures", "held_back")

@@ -135,3 +135,32 @@ def live_sessions(sessions: DataFrame, as_of, gap_seconds: int = 1800) -> DataFr
 def length_histogram(sessions: DataFrame) -> DataFrame:
     """Number of sessions of each length."""
     return sessions.groupBy("session_length").agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def page_transitions(records: DataFrame, key_col: str = "ip", gap_seconds: int = 1800) -> DataFrame:
+    """How often each page follows another directly within a session, and its share of all that follows.
+
+    Requests are put in order within panes of one gap, so a hot key is spread over as many
+    tasks as it has panes.  Only the first and last request of each pane are then compared
+    across panes.  A NULL key has no sessions.
+    """
+    gap_us = int(gap_seconds) * MICROS
+    panes = records.where(F.col(key_col).isNotNull()).select(
+        F.col(key_col).alias("key"), floor_div(F.unix_micros(F.col("ts")), gap_us).alias("pane"), "ts", "tie", "url"
+    )
+    in_pane = Window.partitionBy("key", "pane").orderBy("ts", "tie")
+    lined = panes.select(
+        "key", "ts", "tie", "url",
+        F.lag(F.struct("url")).over(in_pane).alias("before"),
+        F.lead(F.struct("url")).over(in_pane).isNull().alias("is_last"),
+    )
+    within = lined.where(F.col("before").isNotNull()).select(F.col("before.url").alias("from_url"), F.col("url").alias("to_url"))
+    ends = lined.where(F.col("before").isNull() | F.col("is_last"))
+    earlier = F.lag(F.struct("ts", "url")).over(Window.partitionBy("key").orderBy("ts", "tie"))
+    across = ends.select("ts", "url", F.col("before").isNull().alias("is_first"), earlier.alias("earlier")).where(
+        F.col("is_first") & (F.unix_micros("ts") - F.unix_micros("earlier.ts") <= gap_us)
+    )
+    pairs = within.unionByName(across.select(F.col("earlier.url").alias("from_url"), F.col("url").alias("to_url")))
+    counts = pairs.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("transitions"))
+    totals = counts.groupBy("from_url").agg(F.sum("transitions").alias("all"))
+    return counts.join(totals, "from_url").select("from_url", "to_url", "transitions", (F.col("transitions") / F.col("all")).alias("share"))

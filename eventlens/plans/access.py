@@ -243,6 +243,11 @@ def outage_periods(spark: SparkSession, folder: str, window: int = 3, threshold:
     return alerts.outage_periods(error_ratio_alarms(spark, folder, window, threshold), window=window)
 
 
+def alarm_notifications(spark: SparkSession, folder: str, window: int = 3, threshold: float = 0.5, pause: int = 1800) -> DataFrame:
+    """The alarms that are sent to people: one message of each kind within ``pause`` seconds."""
+    return alerts.alarm_notifications(error_ratio_alarms(spark, folder, window, threshold), pause)
+
+
 def alarm_episodes(spark: SparkSession, folder: str, window: int = 3, threshold: float = 0.5) -> DataFrame:
     return alerts.alarm_episodes(error_ratio_alarms(spark, folder, window, threshold), window=window)
 
@@ -284,6 +289,15 @@ def session_length_histogram(spark: SparkSession, folder: str, gap: int = 1800)
     return sessions.length_histogram(session_windows(spark, folder, gap))
 
 
+def page_transitions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """Click paths: how often visitors go from one page straight to another within a session.
+
+    Lines without a client address, and invalid lines, mix clients and are left out.
+    """
+    records = session_records(parsed_lines(spark, folder))
+    return sessions.page_transitions(records.where(F.col("ip") != L.RECORD_ERROR), "ip", gap)
+
+
 def text_file_source(spark: SparkSession, folder: str) -> DataFrame:
     """One-off batch read of all landed lines (the backfill form of the file stream)."""
     return access_lines(spark, folder).select("file_name", "line_id", "value")

@@ -209,3 +209,24 @@ REPLAYED_LINES_SQL = """WITH r AS (SELECT line_id, make_timestamp(epoch_us(arriv
   first_value(make_timestamp(epoch_us(arrival_ts))) OVER (PARTITION BY value ORDER BY arrival_ts, line_id) AS first_arrival_ts
   FROM access_lines)
 SELECT line_id, arrival_ts, first_line_id, first_arrival_ts FROM r WHERE line_id <> first_line_id"""
+
+PAGE_TRANSITIONS_SQL = f"""WITH {PARSED_LINES_CTE}, n AS (
+  SELECT url AS to_url, lag(url) OVER w AS from_url, arrival_ts - lag(arrival_ts) OVER w AS pause
+  FROM lines WHERE record_ip <> 'error' WINDOW w AS (PARTITION BY record_ip ORDER BY arrival_ts, line_id)
+), c AS (SELECT from_url, to_url, count(*) AS transitions FROM n WHERE pause <= INTERVAL 30 MINUTE GROUP BY ALL)
+SELECT from_url, to_url, transitions, transitions / sum(transitions) OVER (PARTITION BY from_url) AS share FROM c"""
+
+ALARM_NOTIFICATIONS_SQL = f"""WITH RECURSIVE a AS ({ERROR_RATIO_ALARMS_SQL}),
+c AS (SELECT *, verdict AS kind FROM a WHERE verdict IN ('ALARM', 'NO_TRAFFIC')),
+sent AS (
+  SELECT kind, min(window_end) AS sent_at FROM c GROUP BY kind
+  UNION ALL
+  SELECT kind, (SELECT min(window_end) FROM c WHERE c.kind = sent.kind AND c.window_end >= sent.sent_at + INTERVAL 30 MINUTE)
+  FROM sent WHERE sent_at IS NOT NULL
+), runs AS (
+  SELECT kind, sent_at, lead(sent_at) OVER (PARTITION BY kind ORDER BY sent_at) AS until FROM sent WHERE sent_at IS NOT NULL
+), held AS (
+  SELECT r.kind, r.sent_at, count(*) - 1 AS held_back FROM runs r JOIN c
+  ON c.kind = r.kind AND c.window_end >= r.sent_at AND (r.until IS NULL OR c.window_end < r.until) GROUP BY ALL
+)
+SELECT h.sent_at, h.kind, c.successes, c.failures, h.held_back FROM held h JOIN c ON c.kind = h.kind AND c.window_end = h.sent_at"""

@@ -43,6 +43,11 @@ def hourly_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return posts.hourly_hashtag_counts(post_feed(spark, folder))
 
 
+def related_hashtags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each hashtag, the ``k`` hashtags most closely tied to it by use in the same posts."""
+    return posts.related_hashtags(post_feed(spark, folder), k)
+
+
 def post_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` posts of each one-second arrival batch as ``[author]: text`` lines."""
     feed = batches.with_batch_id(post_feed(spark, folder))

@@ -61,3 +61,11 @@ POST_WORDS_SQL = f"""WITH {TOKENS_CTE} SELECT post_id, position, lower(token) AS
 HOURLY_HASHTAG_COUNTS_SQL = f"""WITH {TOKENS_CTE}
 SELECT make_timestamp((epoch_us(created_at) // 3600000000) * 3600000000) AS window_start, lower(token) AS hashtag, count(*) AS count
 FROM tok WHERE starts_with(token, '#') GROUP BY ALL"""
+
+RELATED_HASHTAGS_SQL = f"""WITH {TOKENS_CTE}, h AS (SELECT DISTINCT post_id, lower(token) AS tag FROM tok WHERE token LIKE '#%'),
+u AS (SELECT tag, count(*) AS n FROM h GROUP BY ALL),
+b AS (SELECT x.tag AS hashtag, y.tag AS related, count(*) AS posts FROM h x JOIN h y ON x.post_id = y.post_id AND x.tag <> y.tag GROUP BY ALL),
+s AS (SELECT hashtag, related, posts, posts / (u1.n + u2.n - posts) AS similarity
+      FROM b JOIN u u1 ON u1.tag = hashtag JOIN u u2 ON u2.tag = related)
+SELECT hashtag, CAST(row_number() OVER (PARTITION BY hashtag ORDER BY similarity DESC, related) AS INTEGER) AS rank, related, posts, similarity
+FROM s QUALIFY rank <= 10"""

@@ -47,3 +47,22 @@ def relay_lines(spark: SparkSession, folder: str) -> DataFrame:
 def relay_top_urls(spark: SparkSession, folder: str) -> DataFrame:
     urls = _strict_urls(relay_lines(spark, folder), "received_ts")
     return sliding.sliding_top_k(urls, "ts", "url", 300, 1)
+
+
+def merged_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered line of all transports once, with typed fields; invalid ones keep their text."""
+    tables = [read_table(spark, folder, t) for t in ("access_lines", "log_messages", "relay_events", "shard_records")]
+    return access.typed_log(transports.merged_lines(*tables))
+
+
+def unified_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed log of the valid lines from landed files, broker, relay agents and shards."""
+    return merged_log(spark, folder).where("is_valid").select(*access.TYPED_LINE)
+
+
+def land_unified_log(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the typed log and, beside it, the invalid lines with their source, in one pass.
+
+    The folders ``is_valid=true`` and ``is_valid=false`` hold the two.
+    """
+    merged_log(spark, folder).write.mode("overwrite").partitionBy("is_valid").parquet(out)

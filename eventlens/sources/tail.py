@@ -5,14 +5,14 @@ then read ``format("tailed_lines")`` with option ``path`` (a folder on a file sy
 that every executor sees) and optional ``glob``.
 
 * The stream offset is a map from file to the bytes consumed, cut after the last
-  complete line, so a line being written is never read half-way.  Offsets are kept
+  complete line, so a line being written is never read half-way, and a digest of its first line.  Offsets are kept
   in the query checkpoint: after a failure or restart the stream carries on from
   the last committed offsets and lines are neither lost nor repeated.
 * Each micro-batch reads the grown byte ranges in parallel, cut and packed into partitions
   of about ``maxBytesPerPartition`` bytes (default 128 MiB): small files share a task and
   a large one is read by several.  A line belongs to the range that it starts in.
 * A batch read takes the files as finished, so it also returns a last line without a newline.
-* A file that shrank was rotated; it is read again from its start.
+* A file that shrank, or whose first line is another one, was rotated; it is read from its start.
 
 Lines are decoded as UTF-8 with one U+FFFD per ill-formed byte sequence.
 """
@@ -20,6 +20,7 @@ Lines are decoded as UTF-8 with one U+FFFD per ill-formed byte sequence.
 from __future__ import annotations
 
 import glob as globlib
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -72,6 +73,12 @@ def complete_length(path: str) -> int:
     return 0
 
 
+def first_line(path: str) -> str:
+    """A digest of the first line (of its first 4 KB), which a file that replaces another one changes."""
+    with open(path, "rb") as f:
+        return hashlib.md5(f.readline(4096)).hexdigest()
+
+
 def read_lines(part: FileRange) -> Iterator[tuple[str, int, str]]:
     """The lines that start within the range; the last may end behind it."""
     with open(part.path, "rb") as f:
@@ -108,13 +115,14 @@ class TailStreamReader(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
-        return {p: complete_length(p) for p in self.source.files()}
+        lengths = {p: complete_length(p) for p in self.source.files()}
+        return {p: [n, first_line(p)] for p, n in lengths.items() if n}
 
     def partitions(self, start: dict, end: dict) -> list[FileRanges]:
         ranges = []
-        for path, stop in end.items():
-            begin = start.get(path, 0)
-            if stop < begin:
+        for path, (stop, head) in end.items():
+            begin, earlier = start.get(path, (0, head))
+            if stop < begin or head != earlier:  # another file has taken the name
                 begin = 0
             if stop > begin:
                 ranges.append(FileRange(path, begin, stop))

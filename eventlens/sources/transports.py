@@ -98,3 +98,36 @@ def relay_lines(events: DataFrame) -> DataFrame:
     (``received_ts``, ``headers``, ``body``); both are read the same way.
     """
     return events.select("received_ts", "headers", decode_utf8(F.col("body")).alias("line"))
+
+
+def once(rows: DataFrame, clock: str, keys: list[str], within: str | None = None) -> DataFrame:
+    """Rows that are equal in ``keys`` once.
+
+    A stream has to say ``within`` what time a delivery may be repeated; it forgets the keys
+    of older rows, so its state stays bounded.
+    """
+    if within is None:
+        return rows.dropDuplicates(keys)
+    return rows.withWatermark(clock, within).dropDuplicatesWithinWatermark(keys)
+
+
+def merged_lines(files: DataFrame, messages: DataFrame, events: DataFrame, records: DataFrame, within: str | None = None) -> DataFrame:
+    """``source``, ``arrival_ts`` and ``value`` of the lines of all transports, each delivered line once.
+
+    A broker message repeats another if topic, partition and offset are the same, a shard
+    record if stream and sequence number are.  Landed lines and relay events have no such
+    position and all count.  NULL values give no line.  The inputs are tables or streams.
+    """
+    messages = once(messages.where(F.col("value").isNotNull()), "timestamp", ["topic", "partition", "offset"], within)
+    records = once(records.where(F.col("data").isNotNull()), "approximate_arrival_ts", ["stream_name", "sequence_number"], within)
+    parts = (
+        ("file", files, "arrival_ts", F.col("value")),
+        ("broker", messages, "timestamp", decode_utf8(F.col("value"))),
+        ("relay", events, "received_ts", decode_utf8(F.col("body"))),
+        ("shard", records, "approximate_arrival_ts", decode_utf8(F.col("data"))),
+    )
+    merged = None
+    for name, rows, clock, value in parts:
+        lines = rows.select(F.lit(name).alias("source"), F.col(clock).alias("arrival_ts"), value.alias("value"))
+        merged = lines if merged is None else merged.unionByName(lines)
+    return merged.where(F.col("value").isNotNull())

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.text import is_hashtag, post_tokens
 from eventlens.operators import access
 from eventlens.plans.access import session_records
+from eventlens.sources import transports
 from eventlens.streaming import learning as stream_learning
 from eventlens.streaming import logs, posts, sessions
 
@@ -56,8 +57,29 @@ def error_ratio_alarms(lines: DataFrame, state: str, checkpoint: str, window: in
     return logs.start(parsed, checkpoint, trigger=trigger, foreach_batch=handler)
 
 
-def agent_counts_json_archive(lines: DataFrame, archive: str, counts: str, checkpoint: str,
+def alarm_messages(lines: DataFrame, state: str, checkpoint: str, deliver=None, pause: int = 1800, window: int = 3, threshold: float = 0.5,
+                   heartbeat: bool = True, trigger: str = "3 seconds") -> StreamingQuery:
+    """Send alarms to people through ``deliver``, one of each kind within ``pause`` seconds."""
+    parsed = access.request_columns(access.parse_access_log(lines, event_time=False)).select("arrival_ts", "outcome")
+    if heartbeat:
+        parsed = parsed.unionByName(logs.heartbeat(lines.sparkSession))
+    handler = logs.AlarmMessages(logs.OutcomeAlarms(state, window=window, threshold=threshold), state, deliver, pause)
+    return logs.start(parsed, checkpoint, trigger=trigger, foreach_batch=handler)
+
+
+def unified_access_log(files: DataFrame, messages: DataFrame, events: DataFrame, records: DataFrame, table: str, checkpoint: str,
+                       within: str = "1 hour", trigger: str = "1 second") -> StreamingQuery:
+    """One typed log of all transports; a delivery repeated ``within`` that time counts once."""
+    merged = transports.merged_lines(files, messages, events, records, within)
+    return logs.start(merged, checkpoint, trigger=trigger, foreach_batch=logs.UnifiedLog(table))
+
+
+def agent_counts_json_archive(lines: DataFrame, archive: str, counts: str, checkpoint: str, heartbeat: bool = True,
                               trigger: str = "1 second") -> StreamingQuery:
+    """A JSON folder and agent counts for every batch; heartbeat rows give a folder to batches without lines too."""
+    lines = lines.select("value", F.lit(False).alias("beat"))
+    if heartbeat:
+        lines = lines.unionByName(logs.heartbeat(lines.sparkSession).select(F.lit(None).cast("string").alias("value"), F.lit(True).alias("beat")))
     return logs.start(lines, checkpoint, trigger=trigger, foreach_batch=logs.AgentCountArchive(archive, counts))
 
 

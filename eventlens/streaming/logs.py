@@ -11,6 +11,7 @@ keyed by batch id (see :mod:`eventlens.streaming.sinks`).
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,12 +95,18 @@ class SlidingTopK:
     ``size`` seconds (read from the one or two buckets they sit in) and writes their top
     ``k``.  Everything is keyed by batch id, so a replayed batch rewrites its own rows;
     the current ranking of a window is the one written by the highest batch id.
+
+    With ``show``, the ranking of every window is printed once, when a line has arrived at
+    or after its end, however many windows a batch closes.
     """
 
+    CLOSED = "window_end bigint"
+
     def __init__(self, state_path: str, key_col: str, ts_col: str = "arrival_ts", size: int = 300, slide: int = 1,
                  k: int = 10, show: bool = False, bucket_seconds: int = 3600):
         self.panes = f"{state_path.rstrip('/')}/panes"
         self.ranked = f"{state_path.rstrip('/')}/ranked"
+        self.closed = f"{state_path.rstrip('/')}/closed"
         self.key_col, self.ts_col, self.size, self.slide, self.k, self.show = key_col, ts_col, size, slide, k, show
         self.bucket = max(int(bucket_seconds), size)
 
@@ -114,6 +121,11 @@ class SlidingTopK:
         panes.unpersist()
         lo_end = (span[0] // self.slide + 1) * self.slide
         hi_end = ((span[1] + self.size) // self.slide) * self.slide
+        earlier = sinks.latest_before(spark, self.closed, batch_id, self.CLOSED)
+        # Windows up to this one are closed; those that closed in silence are ranked once more.
+        shown = earlier.first().window_end if earlier is not None else lo_end - self.slide
+        closed = max(shown, span[1] // self.slide * self.slide)
+        lo_end = min(lo_end, shown + self.slide)
         first, last = lo_end - self.size, hi_end - 1
         buckets = list(range(first // self.bucket, last // self.bucket + 1))
         schema = f"{self.key_col} string, pane bigint, c bigint"
@@ -129,7 +141,11 @@ class SlidingTopK:
         bucketed = top.withColumn("bucket", F.floor(F.unix_seconds("window_end") / self.bucket).cast("bigint"))
         sinks.write_bucketed(bucketed, self.ranked, batch_id, "bucket")
         if self.show:
-            top.orderBy("window_end", "rank").show(self.k, truncate=False)
+            new = top.where(F.unix_seconds("window_end").between(shown + 1, closed))
+            # At most k rows for each slide since the last batch.
+            for window_end, rows in groupby(new.orderBy("window_end", "rank").toLocalIterator(), key=lambda r: r.window_end):
+                print(window_end, *[f"{r['rank']:3} {r['count']:8} {r[self.key_col]}" for r in rows], sep="\n", flush=True)
+        sinks.write_version(spark.createDataFrame([(int(closed),)], self.CLOSED), self.closed, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest ranking of every window written so far."""
@@ -147,12 +163,18 @@ def strict_urls(lines: DataFrame, clock: str = "arrival_ts") -> DataFrame:
 class AgentCountArchive:
     """``foreachBatch`` handler: archive each batch's request records as JSON (a folder per
     batch id, empty batches included), then count requests per agent with SQL over the
-    batch registered as a view, and store the counts under the batch id."""
+    batch registered as a view, and store the counts under the batch id.
+
+    Spark runs no batch when nothing has arrived; rows with a true ``beat`` make it run one
+    all the same, and are left out here.
+    """
 
     def __init__(self, archive_path: str, counts_path: str, view: str = "requests"):
         self.archive_path, self.counts_path, self.view = archive_path, counts_path, view
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if "beat" in batch.columns:
+            batch = batch.where("NOT beat")
         parsed = access.request_columns(access.parse_access_log(batch, event_time=False))
         records = parsed.select("url", F.col("status_code").alias("status"), F.col("record_agent").alias("agent"))
         sinks.write_batch_json(records, self.archive_path, batch_id)
@@ -280,3 +302,77 @@ def heartbeat(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
     """Rows with no outcome stamped with the processing time, to keep windows closing in silence."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
     return rate.select(F.col("timestamp").alias("arrival_ts"), F.lit(None).cast("string").alias("outcome"))
+
+
+class UnifiedLog:
+    """``foreachBatch`` handler writing the typed log of all transports as a table.
+
+    Each batch has its own folder, and in it the invalid lines lie apart from the valid ones,
+    with their source.  A replayed batch replaces its own folder, so a restart repeats nothing.
+    """
+
+    SCHEMA = (
+        "source string, arrival_ts timestamp, event_ts timestamp, ip string, request string, status int, "
+        "bytes bigint, referer string, agent string, value string, is_valid boolean"
+    )
+
+    def __init__(self, table_path: str):
+        self.table_path = table_path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        typed = access.typed_log(batch)
+        typed.write.mode("overwrite").partitionBy("is_valid").parquet(sinks.version_folder(self.table_path, batch_id))
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The valid lines written so far."""
+        return sinks.read_versions(spark, self.table_path, self.SCHEMA).where("is_valid").select(*access.TYPED_LINE)
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """The invalid lines written so far, with their source and text."""
+        return sinks.read_versions(spark, self.table_path, self.SCHEMA).where("NOT is_valid").select("source", "arrival_ts", "value")
+
+
+class AlarmMessages:
+    """``foreachBatch`` handler that decides which alarms are sent to people.
+
+    Takes the batches of :class:`OutcomeAlarms` and, after their verdicts, writes the messages
+    of the batch and from when each kind may be sent again, under the batch id.  ``deliver``
+    gets the messages (``sent_at``, ``kind``, ``successes``, ``failures``) of a batch once they
+    are written; a replayed batch whose messages were delivered isn't delivered again.
+    """
+
+    MESSAGES = "sent bigint, kind string, successes bigint, failures bigint, held_back bigint"
+    FREE = "kind string, free bigint"
+
+    def __init__(self, alarms: OutcomeAlarms, state_path: str, deliver: Callable[[list], None] | None = None, pause: int = 1800):
+        root = state_path.rstrip("/")
+        self.alarms, self.deliver, self.pause = alarms, deliver, pause
+        self.messages, self.free, self.delivered = f"{root}/messages", f"{root}/free", f"{root}/delivered"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.alarms(batch, batch_id)
+        spark = batch.sparkSession
+        folder = sinks.version_folder(self.alarms.verdicts, batch_id)
+        if not sinks.path_exists(spark, folder):
+            return
+        # Two kinds, so two rows at most.
+        earlier = sinks.latest_before(spark, self.free, batch_id, self.FREE)
+        free = {r.kind: r.free for r in earlier.collect()} if earlier is not None else {}
+        calls = alerts.held_back_calls(spark.read.parquet(folder), self.pause, self.alarms.slide, free)
+        sinks.write_version(calls, self.messages, batch_id)
+        written = spark.read.schema(self.MESSAGES).parquet(sinks.version_folder(self.messages, batch_id))
+        wait = -(-self.pause // self.alarms.slide)
+        free |= {r.kind: r.last + wait for r in written.groupBy("kind").agg(F.max("sent").alias("last")).collect()}
+        sinks.write_version(spark.createDataFrame(list(free.items()), self.FREE), self.free, batch_id)
+        done = sinks.version_folder(self.delivered, batch_id)
+        if self.deliver is not None and not sinks.path_exists(spark, done):
+            new = written.where("successes is not null").withColumn("sent_at", from_epoch_seconds(F.col("sent") * self.alarms.slide))
+            # At most one message of each kind per pause.
+            self.deliver(new.select("sent_at", "kind", "successes", "failures").orderBy("sent_at", "kind").collect())
+            sinks.write_version(new.select("sent", "kind"), self.delivered, batch_id)
+
+    def sent(self, spark: SparkSession) -> DataFrame:
+        """All messages so far, with the windows that each held back."""
+        rows = sinks.read_versions(spark, self.messages, self.MESSAGES)
+        summed = rows.groupBy("sent", "kind").agg(*[F.sum(c).alias(c) for c in ("successes", "failures", "held_back")])
+        return summed.select(from_epoch_seconds(F.col("sent") * self.alarms.slide).alias("sent_at"), "kind", "successes", "failures", "held_back")

@@ -32,6 +32,8 @@ CASES = {
     "error_ratio_alarms": (A.error_ratio_alarms, AS.ERROR_RATIO_ALARMS_SQL),
     "outage_periods": (A.outage_periods, AS.OUTAGE_PERIODS_SQL),
     "alarm_episodes": (A.alarm_episodes, AS.ALARM_EPISODES_SQL),
+    "page_transitions": (A.page_transitions, AS.PAGE_TRANSITIONS_SQL),
+    "alarm_notifications": (A.alarm_notifications, AS.ALARM_NOTIFICATIONS_SQL),
     "session_windows": (A.session_windows, AS.SESSION_WINDOWS_SQL),
     "session_windows_event_time": (A.session_windows_event_time, AS.SESSION_WINDOWS_EVENT_TIME_SQL),
     "ip_sessions": (A.ip_sessions, AS.IP_SESSIONS_SQL),
@@ -48,6 +50,7 @@ CASES = {
     "post_words": (P.post_words, PS.POST_WORDS_SQL),
     "post_lengths": (P.post_lengths, PS.POST_LENGTHS_SQL),
     "hourly_hashtag_counts": (P.hourly_hashtag_counts, PS.HOURLY_HASHTAG_COUNTS_SQL),
+    "related_hashtags": (P.related_hashtags, PS.RELATED_HASHTAGS_SQL),
     "post_preview": (P.post_preview, PS.POST_PREVIEW_SQL),
     "capped_post_archive": (P.capped_post_archive, PS.CAPPED_POST_ARCHIVE_SQL),
     "running_post_length_stats": (P.running_post_length_stats, PS.RUNNING_POST_LENGTH_STATS_SQL),

@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.operators import learning
+from eventlens.operators import alerts, learning
 from eventlens.plans import access as A
 from eventlens.plans import posts as P
+from eventlens.plans import transports as T
 from eventlens.sources.tables import read_table, stream_table
 from eventlens.sources.tail import TailedLinesSource
+from eventlens.streaming import jobs
 from eventlens.streaming import logs as SL
 from eventlens.streaming import posts as SP
 from eventlens.streaming import learning as SLn
@@ -290,3 +292,79 @@ def test_sql_over_batch_handler_is_replay_safe(spark, tmp_path):
     handler(batch, 4)
     got = sorted((r.k, r.total) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == [("a", 3), ("b", 3)]
+
+
+def test_rotated_file_that_grew_is_read_from_its_start(spark, tmp_path):
+    log = tmp_path / "logs" / "a.log"
+    log.parent.mkdir()
+    spark.dataSource.register(TailedLinesSource)
+
+    def tail():
+        lines = spark.readStream.format("tailed_lines").load(str(log.parent))
+        out = lines.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c")).option("path", str(tmp_path / "out"))
+        out.trigger(availableNow=True).start().awaitTermination()
+        return sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect())
+
+    log.write_text("one\ntwo\n")
+    assert tail() == ["one", "two"]
+    log.write_text("new one\nnew two\nnew three\n")
+    assert tail() == ["new one", "new three", "new two", "one", "two"]
+
+
+def test_each_closed_window_is_printed_once(spark, tmp_path, capsys):
+    # Made-up requests: the batches span several slides, and one follows a silence.
+    seconds = [[0, 0, 1, 4], [4, 7], [30], [31]]
+    handler = SL.SlidingTopK(str(tmp_path / "state"), "url", size=5, slide=1, k=2, show=True)
+    for i, batch in enumerate(seconds):
+        rows = spark.createDataFrame([(s, f"/{s % 3}") for s in batch], "s int, url string")
+        handler(rows.select(F.timestamp_seconds("s").alias("arrival_ts"), "url"), i)
+    ends = [line for line in capsys.readouterr().out.splitlines() if line.startswith("1970")]
+    # Windows that hold a request and have ended by second 31.
+    want = [e for e in range(1, 32) if any(e - 5 <= s < e for b in seconds for s in b)]
+    assert ends == [f"1970-01-01 00:00:{e:02}" for e in want]
+
+
+def test_alarm_messages_across_batches_and_replays(spark, tmp_path):
+    # Made-up outcomes: failures for a while, silence, failures again.
+    seconds = [*range(0, 40), *range(100, 130)]
+    lines = spark.createDataFrame([(s, "Failure") for s in seconds for _ in range(2)] + [(200, None)], "s int, outcome string")
+    lines = lines.select(F.timestamp_seconds("s").alias("arrival_ts"), "outcome").persist()
+    told = []
+    alarms = SL.OutcomeAlarms(str(tmp_path / "a"), min_volume=1)
+    handler = SL.AlarmMessages(alarms, str(tmp_path / "m"), told.extend, pause=30)
+    for i, (low, high) in enumerate([(0, 25), (25, 39), (39, 110), (110, 300)]):
+        part = lines.where(F.unix_seconds("arrival_ts").between(low, high - 1))
+        handler(part, i)
+        handler(part, i)
+    verdicts = spark.read.parquet(str(tmp_path / "a" / "verdicts")).select("window_end", "successes", "failures", "verdict")
+    want = spark_rows(alerts.alarm_notifications(verdicts, pause=30))
+    assert spark_rows(handler.sent(spark)) == want and len(want) > 4
+    assert sorted((r.sent_at, r.kind) for r in told) == sorted((r.sent_at, r.kind) for r in handler.sent(spark).collect())
+
+
+def test_unified_log_stream_takes_each_delivery_once(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    names = ("access_lines", "log_messages", "relay_events", "shard_records")
+
+    def run():
+        streams = [spark.readStream.schema(spark.read.parquet(f"{folder}/{n}.parquet").schema).parquet(str(tmp_path / n)) for n in names]
+        jobs.unified_access_log(*streams, str(tmp_path / "table"), str(tmp_path / "c"), "30 days", "available-now").awaitTermination()
+
+    for n in names:
+        spark.read.parquet(f"{folder}/{n}.parquet").write.parquet(str(tmp_path / n))
+    run()
+    # The second run gets all positioned deliveries once more.
+    for n in ("log_messages", "shard_records"):
+        spark.read.parquet(f"{folder}/{n}.parquet").write.mode("append").parquet(str(tmp_path / n))
+    run()
+    handler = SL.UnifiedLog(str(tmp_path / "table"))
+    assert spark_rows(handler.lines(spark)) == spark_rows(T.unified_access_log(spark, folder))
+    bad = T.merged_log(spark, folder).where("NOT is_valid").select("source", "arrival_ts", "value")
+    assert spark_rows(handler.quarantine(spark)) == spark_rows(bad)
+
+
+def test_archive_has_a_folder_for_batches_without_lines(spark, tmp_path):
+    handler = SL.AgentCountArchive(str(tmp_path / "json"), str(tmp_path / "counts"))
+    handler(spark.createDataFrame([(None, True)], "value string, beat boolean"), 0)
+    assert os.path.isdir(tmp_path / "json" / "batch_id=0")
+    assert spark.read.schema("url string").json(str(tmp_path / "json")).count() == 0
