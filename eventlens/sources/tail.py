@@ -1,8 +1,8 @@
 """A user-defined source that tails growing log files by byte offset.
 
 Register it once per session with ``spark.dataSource.register(TailedLinesSource)``,
-then read ``format("tailed_lines")`` with option ``path`` (a folder on a file system
-that every executor sees) and optional ``glob``.
+then read ``format("tailed_lines")`` with option ``path`` (a folder that every executor
+sees: a mounted one, or the address of one in HDFS or an object store) and optional ``glob``.
 
 * The stream offset is a map from file to the bytes consumed, cut after the last
   complete line, so a line being written is never read half-way, and a digest of its first line.  Offsets are kept
@@ -19,11 +19,12 @@ Lines are decoded as UTF-8 with one U+FFFD per ill-formed byte sequence.
 
 from __future__ import annotations
 
-import glob as globlib
 import hashlib
-import os
+import io
+import re
 from collections.abc import Iterator
 
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = "file_name string, offset bigint, value string"
@@ -57,31 +58,33 @@ def pack(ranges: list[FileRange], max_bytes: int) -> list[FileRanges]:
     return parts
 
 
-def complete_length(path: str) -> int:
-    """Bytes of ``path`` up to and including its last newline."""
-    size = os.path.getsize(path)
-    with open(path, "rb") as f:
-        pos = size
-        while pos > 0:
-            step = min(_TAIL_PROBE, pos)
-            f.seek(pos - step)
-            chunk = f.read(step)
-            at = chunk.rfind(b"\n")
-            if at >= 0:
-                return pos - step + at + 1
-            pos -= step
+def connect(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address, and the path within it."""
+    return fs.FileSystem.from_uri(address)
+
+
+def complete_length(f: io.BufferedReader, size: int) -> int:
+    """Bytes of a file of ``size`` bytes up to and including its last newline."""
+    pos = size
+    while pos > 0:
+        step = min(_TAIL_PROBE, pos)
+        f.seek(pos - step)
+        at = f.read(step).rfind(b"\n")
+        if at >= 0:
+            return pos - step + at + 1
+        pos -= step
     return 0
 
 
-def first_line(path: str) -> str:
+def first_line(f: io.BufferedReader) -> str:
     """A digest of the first line (of its first 4 KB), which a file that replaces another one changes."""
-    with open(path, "rb") as f:
-        return hashlib.md5(f.readline(4096)).hexdigest()
+    f.seek(0)
+    return hashlib.md5(f.readline(4096)).hexdigest()
 
 
-def read_lines(part: FileRange) -> Iterator[tuple[str, int, str]]:
+def read_lines(store: fs.FileSystem, part: FileRange) -> Iterator[tuple[str, int, str]]:
     """The lines that start within the range; the last may end behind it."""
-    with open(part.path, "rb") as f:
+    with io.BufferedReader(store.open_input_file(part.path), _TAIL_PROBE) as f:
         if part.start:
             # Past the line that the range before this one has begun, if any.
             f.seek(part.start - 1)
@@ -96,27 +99,45 @@ def read_lines(part: FileRange) -> Iterator[tuple[str, int, str]]:
             offset += len(raw)
 
 
+def name_pattern(glob: str) -> re.Pattern:
+    """``*`` and ``?`` stay within one folder; ``**/`` stands for any number of them."""
+    signs = {"**/": "(?:.*/)?", "*": "[^/]*", "?": "[^/]"}
+    return re.compile("".join(signs.get(x) or re.escape(x) for x in re.split(r"(\*\*/|\*|\?)", glob)))
+
+
 class _Files:
     def __init__(self, options: dict[str, str]):
-        self.folder = options["path"]
-        self.pattern = options.get("glob", "**/*")
+        self.address = options["path"]
+        self.pattern = name_pattern(options.get("glob", "**/*"))
         self.max_bytes = int(options.get("maxBytesPerPartition", 128 << 20))
 
-    def files(self) -> list[str]:
-        found = globlib.glob(os.path.join(self.folder, self.pattern), recursive=True)
-        return sorted(p for p in found if os.path.isfile(p) and not os.path.basename(p).startswith((".", "_")))
+    def files(self) -> list[fs.FileInfo]:
+        store, folder = connect(self.address)
+        found = store.get_file_info(fs.FileSelector(folder, recursive=True))
+        named = lambda f: self.pattern.fullmatch(f.path[len(folder.rstrip("/")) + 1 :]) and not f.base_name.startswith((".", "_"))
+        return sorted((f for f in found if f.type == fs.FileType.File and named(f)), key=lambda f: f.path)
 
 
 class TailStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.source = _Files(options)
+        #: What the last listing found in each file; only files that changed are opened again.
+        self.seen: dict[str, tuple] = {}
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        lengths = {p: complete_length(p) for p in self.source.files()}
-        return {p: [n, first_line(p)] for p, n in lengths.items() if n}
+        store, _ = connect(self.source.address)
+        seen = {}
+        for info in self.source.files():
+            stamp = (info.size, info.mtime_ns)
+            seen[info.path] = self.seen.get(info.path)
+            if seen[info.path] is None or seen[info.path][0] != stamp:
+                with io.BufferedReader(store.open_input_file(info.path), _TAIL_PROBE) as f:
+                    seen[info.path] = (stamp, [complete_length(f, info.size), first_line(f)])
+        self.seen = seen
+        return {path: offset for path, (_, offset) in seen.items() if offset[0]}
 
     def partitions(self, start: dict, end: dict) -> list[FileRanges]:
         ranges = []
@@ -129,8 +150,9 @@ class TailStreamReader(DataSourceStreamReader):
         return pack(ranges, self.source.max_bytes)
 
     def read(self, partition: FileRanges) -> Iterator[tuple]:
+        store, _ = connect(self.source.address)
         for r in partition.ranges:
-            yield from read_lines(r)
+            yield from read_lines(store, r)
 
     def commit(self, end: dict) -> None:
         return None
@@ -141,11 +163,12 @@ class TailBatchReader(DataSourceReader):
         self.source = _Files(options)
 
     def partitions(self) -> list[FileRanges]:
-        return pack([FileRange(p, 0, os.path.getsize(p)) for p in self.source.files()], self.source.max_bytes)
+        return pack([FileRange(f.path, 0, f.size) for f in self.source.files()], self.source.max_bytes)
 
     def read(self, partition: FileRanges) -> Iterator[tuple]:
+        store, _ = connect(self.source.address)
         for r in partition.ranges:
-            yield from read_lines(r)
+            yield from read_lines(store, r)
 
 
 class TailedLinesSource(DataSource):

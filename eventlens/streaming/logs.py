@@ -190,7 +190,7 @@ class LatestRequestUpsert:
     arrival time and line id) under its batch id.  The table is the starting table merged
     with every batch's winners by the same latest-wins rule, so the merge does not depend
     on batch boundaries and a replayed batch, which rewrites its own winners, changes
-    nothing.  Rows per batch and the running total go to a ledger; ``external`` receives
+    nothing.  The winners are compacted as the stream goes on (:class:`~eventlens.streaming.sinks.ChangedTable`).  Rows per batch and the running total go to a ledger; ``external`` receives
     each batch's winners for a keyed store.
     """
 
@@ -202,8 +202,11 @@ class LatestRequestUpsert:
         initial: DataFrame,
         ledger_path: str,
         external: Callable[[DataFrame], None] | None = None,
+        compact_every: int = 64,
     ):
-        self.table_path, self.initial, self.ledger_path, self.external = table_path, initial, ledger_path, external
+        latest = lambda rows: upsert.latest_by_key(rows, "ip", ["arrival_ts", "line_id"], ["url", "status", "agent", "arrival_ts", "line_id"])
+        self.table = sinks.ChangedTable(table_path, self.WINNERS, latest, compact_every)
+        self.initial, self.ledger_path, self.external = initial, ledger_path, external
         self.last_report: tuple[int, int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -213,7 +216,7 @@ class LatestRequestUpsert:
             F.col("record_agent").alias("agent"), "arrival_ts", "line_id",
         ).where(F.col("ip").isNotNull()).persist()
         winners = upsert.latest_by_key(incoming, "ip", ["arrival_ts", "line_id"], ["url", "status", "agent", "arrival_ts", "line_id"])
-        sinks.write_version(winners, self.table_path, batch_id)
+        self.table.write(winners, batch_id)
         if self.external is not None:
             self.external(winners.drop("line_id"))
         self.last_report = sinks.record_batch_count(incoming, self.ledger_path, batch_id)
@@ -221,8 +224,7 @@ class LatestRequestUpsert:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The keyed table after every batch written so far."""
-        winners = sinks.read_versions(spark, self.table_path, self.WINNERS).drop("batch_id")
-        return upsert.upsert_latest(self.initial, winners)
+        return upsert.upsert_latest(self.initial, self.table.read(spark))
 
 
 def keyed_store_writer(keyspace: str, table: str, fmt: str = "org.apache.spark.sql.cassandra") -> Callable[[DataFrame], None]:

@@ -8,9 +8,9 @@ inside the batch or against the state closes the session.  An event-time
 timeout at the session's last time plus ``gap`` frees the state of idle sessions once
 the watermark has passed it, so late requests still find their session.
 
-After each batch the changed sessions are upserted into a session table keyed by
-address, sessions idle for more than ``gap`` at the latest request are closed, and all
-live sessions are listed with SQL over a snapshot view.
+After each batch the changed sessions are written to a session table keyed by address.
+Sessions idle for more than ``gap`` at the latest request count as closed, and all live
+sessions are listed with SQL over a view of the table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -101,38 +101,32 @@ def sessions_stream(records: DataFrame, gap_seconds: int = 1800, watermark: str
 
 
 class SessionSnapshot:
-    """``foreachBatch`` handler: upsert changed sessions into a table versioned by batch id and
-    list every live session with SQL over the snapshot registered as a view.
+    """``foreachBatch`` handler: write the sessions that a batch changed, and list every live
+    session with SQL over the table registered as a view.
 
-    The clock is the latest request of any address.  Its session is live, so the snapshot
-    always holds it and the next batch can read it there.
+    Only changes are written, so the work of a batch follows the requests in it and not the
+    number of live sessions; the list is read when somebody looks at the view.  The clock is
+    the latest request of any address.  Its session is live, so the table always holds it.
     """
 
-    def __init__(self, table_path: str, view: str = "session_data", show: bool = False, gap_seconds: int = 1800):
-        self.table_path, self.view, self.show, self.gap_seconds = table_path, view, show, gap_seconds
+    def __init__(self, table_path: str, view: str = "session_data", show: bool = False, gap_seconds: int = 1800, compact_every: int = 64):
+        self.table = sinks.ChangedTable(table_path, OUTPUT_SCHEMA, self.open_sessions, compact_every)
+        self.view, self.show, self.gap_seconds = view, show, gap_seconds
+
+    def open_sessions(self, rows: DataFrame) -> DataFrame:
+        """The newest session of each address, unless closed or idle for more than the gap."""
+        columns = [c for c in rows.columns if c != "batch_id"]
+        newest = rows.groupBy("ip").agg(F.max_by(F.struct(*columns), F.struct("batch_id", "is_open", "session_end")).alias("s")).select("s.*")
+        return live_sessions(newest.where("is_open"), rows.select(F.max("session_end")).scalar(), self.gap_seconds)
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        previous = sinks.latest_before(spark, self.table_path, batch_id, OUTPUT_SCHEMA)
-        # Read several times below; the stateful step should run once.
-        changes = changes.persist()
-        try:
-            snapshot = _merge(previous, changes)
-            now = snapshot.agg(F.max("session_end")).first()[0]
-            live = live_sessions(snapshot.where("is_open"), F.lit(now).cast("timestamp"), self.gap_seconds)
-            sinks.write_version(live, self.table_path, batch_id)
-        finally:
-            changes.unpersist()
-        spark.read.parquet(sinks.version_folder(self.table_path, batch_id)).createOrReplaceTempView(self.view)
-        live = spark.sql(LIVE_SESSIONS_SQL.format(view=self.view))
+        self.table.write(changes, batch_id)
+        self.live(changes.sparkSession, batch_id)
         if self.show:
-            live.show(20, truncate=False)
-
+            changes.sparkSession.sql(LIVE_SESSIONS_SQL.format(view=self.view)).show(20, truncate=False)
 
-def _merge(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Previous open sessions, replaced by any change of the same address."""
-    if previous is None:
-        return changes
-    changed = changes.select(F.col("ip").alias("__ip")).distinct()
-    kept = previous.join(changed, on=previous["ip"].eqNullSafe(changed["__ip"]), how="left_anti")
-    return kept.unionByName(changes)
+    def live(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """All live sessions after a batch (the last one by default), also as the view."""
+        table = self.table.read(spark, batch_id)
+        table.createOrReplaceTempView(self.view)
+        return table

@@ -8,6 +8,8 @@ batch leaves the output exactly as the first attempt did.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,37 +72,44 @@ def write_version(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_folder(base, batch_id))
 
 
-def latest_before(spark: SparkSession, base: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The newest version written by a batch before ``batch_id``, or None.
+def version_ids(spark: SparkSession, base: str, group: int) -> list[int]:
+    """Batch ids of the versions in one group."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/group={group}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+
+
+def last_id(spark: SparkSession, base: str, batch_id: int) -> int | None:
+    """Batch id of the newest version before ``batch_id``, or None.
 
     Versions sit in groups of 1024 batch ids, so the lookup lists the current group and
     walks back only over empty groups, whatever the length of the stream.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for group in range(int(batch_id) // GROUP, -1, -1):
-        folder = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/group={group}")
-        fs = folder.getFileSystem(conf)
-        if not fs.exists(folder):
-            continue
-        ids = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("batch_id="):
-                ids.append(int(name.split("=", 1)[1]))
-        earlier = [i for i in ids if i < batch_id]
+        earlier = [i for i in version_ids(spark, base, group) if i < batch_id]
         if earlier:
-            return spark.read.schema(schema).parquet(version_folder(base, max(earlier)))
+            return max(earlier)
     return None
 
 
-def newest(spark: SparkSession, base: str, schema: str) -> DataFrame | None:
-    """The newest version of a table written by any batch, or None."""
+def latest_before(spark: SparkSession, base: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The newest version written by a batch before ``batch_id``, or None."""
+    found = last_id(spark, base, batch_id)
+    return None if found is None else spark.read.schema(schema).parquet(version_folder(base, found))
+
+
+def next_id(spark: SparkSession, base: str) -> int:
+    """A batch id above those of all versions."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    groups = [int(n.split("=", 1)[1]) for n in names if n.startswith("group=")]
-    return latest_before(spark, base, (max(groups) + 1) * GROUP, schema) if groups else None
+    return max([(int(n.split("=", 1)[1]) + 1) * GROUP for n in names if n.startswith("group=")], default=0)
+
+
+def newest(spark: SparkSession, base: str, schema: str) -> DataFrame | None:
+    """The newest version of a table written by any batch, or None."""
+    return latest_before(spark, base, next_id(spark, base), schema)
 
 
 def read_versions(spark: SparkSession, base: str, schema: str) -> DataFrame:
@@ -110,6 +119,44 @@ def read_versions(spark: SparkSession, base: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, group int, batch_id bigint").parquet(base).drop("group")
 
 
+class ChangedTable:
+    """A keyed table kept as a base and the changes of each batch since.
+
+    A batch writes its changed rows only.  Once ``every`` batches have gone by, their changes
+    are merged into a new base, so reading touches one base and at most ``every`` versions
+    however long the stream runs.  ``merge`` gets rows of :attr:`schema` with the ``batch_id``
+    they were written by, and returns the rows that stand.  A replayed batch writes what it
+    wrote before.
+    """
+
+    def __init__(self, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], every: int = 64):
+        root = path.rstrip("/")
+        self.base, self.changes = f"{root}/base", f"{root}/changes"
+        self.schema, self.merge, self.every = schema, merge, every
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        write_version(changed, self.changes, batch_id)
+        spark = changed.sparkSession
+        merged = last_id(spark, self.base, batch_id)
+        if batch_id - (-1 if merged is None else merged) >= self.every:
+            write_version(self.read(spark, batch_id), self.base, batch_id)
+
+    def versions(self, spark: SparkSession, batch_id: int) -> list[str]:
+        """Folders that hold the table after ``batch_id``: its last base, and the changes since."""
+        merged = last_id(spark, self.base, batch_id)
+        first = 0 if merged is None else merged + 1
+        ids = [i for g in range(first // GROUP, batch_id // GROUP + 1) for i in version_ids(spark, self.changes, g) if first <= i <= batch_id]
+        return ([] if merged is None else [version_folder(self.base, merged)]) + [version_folder(self.changes, i) for i in sorted(ids)]
+
+    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """The table after ``batch_id``, or after the last batch."""
+        folders = self.versions(spark, next_id(spark, self.changes) if batch_id is None else batch_id)
+        if not folders:
+            return self.merge(spark.createDataFrame([], f"{self.schema}, batch_id bigint"))
+        at = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)/[^/]*$", 1).cast("bigint")
+        return self.merge(spark.read.schema(self.schema).parquet(*folders).select("*", at.alias("batch_id")))
+
+
 LEDGER = "rows bigint, running_total bigint"
 
 

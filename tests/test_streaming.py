@@ -17,6 +17,7 @@ from eventlens.streaming import logs as SL
 from eventlens.streaming import posts as SP
 from eventlens.streaming import learning as SLn
 from eventlens.streaming import sessions as SS
+from eventlens.streaming import sinks
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -215,7 +216,6 @@ def test_capped_archive_job_stops_itself(spark, tmp_path):
 
 def test_session_job_snapshot_lists_the_live_sessions(spark, tmp_path):
     from eventlens.streaming import jobs
-    from eventlens.streaming.sessions import OUTPUT_SCHEMA
 
     folder = data_dir("sf0.001")
     parts = _land(spark, folder, "access_lines", str(tmp_path / "staged"))
@@ -225,14 +225,12 @@ def test_session_job_snapshot_lists_the_live_sessions(spark, tmp_path):
     table = str(tmp_path / "sessions")
     lines = stream_table(spark, landing, "access_lines", max_files_per_trigger=1)
     jobs.ip_sessions(lines, table, str(tmp_path / "checkpoint"), trigger="available-now").awaitTermination()
-    versions = spark.read.schema(f"{OUTPUT_SCHEMA}, group int, batch_id bigint").parquet(table)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    snapshot = versions.where(F.col("batch_id") == last).drop("group", "batch_id", "is_open")
+    snapshot = SS.SessionSnapshot(table).live(spark).drop("is_open")
     assert spark_rows(snapshot) == spark_rows(A.ip_sessions(spark, folder))
 
 
 def test_session_snapshot_forgets_an_idle_session(spark, tmp_path):
-    from eventlens.streaming.sessions import OUTPUT_SCHEMA, SessionSnapshot
+    from eventlens.streaming.sessions import SessionSnapshot
 
     def change(ip: str, minute: int):
         at = f"timestamp '2024-01-01 10:{minute:02}:00'"
@@ -242,8 +240,7 @@ def test_session_snapshot_forgets_an_idle_session(spark, tmp_path):
     live = []
     for batch_id, (ip, minute) in enumerate([("a", 0), ("b", 30), ("c", 31)]):
         handler(change(ip, minute), batch_id)
-        last = spark.read.schema(OUTPUT_SCHEMA).parquet(str(tmp_path / "group=0" / f"batch_id={batch_id}"))
-        live.append(sorted(r.ip for r in last.collect()))
+        live.append(sorted(r.ip for r in spark.table("session_data").collect()))
     assert live == [["a"], ["a", "b"], ["b", "c"]]
 
 
@@ -368,3 +365,18 @@ def test_archive_has_a_folder_for_batches_without_lines(spark, tmp_path):
     handler(spark.createDataFrame([(None, True)], "value string, beat boolean"), 0)
     assert os.path.isdir(tmp_path / "json" / "batch_id=0")
     assert spark.read.schema("url string").json(str(tmp_path / "json")).count() == 0
+
+
+def test_changed_table_reads_one_base_and_few_versions(spark, tmp_path):
+    latest = lambda rows: rows.groupBy("k").agg(F.max_by("v", "batch_id").alias("v"))
+    table = sinks.ChangedTable(str(tmp_path), "k int, v int", latest, every=3)
+    want = {}
+    for i in range(8):
+        changed = {i % 4: i, 9: -i}
+        want |= changed
+        rows = spark.createDataFrame(list(changed.items()), "k int, v int")
+        table.write(rows, i)
+        table.write(rows, i)  # a replay
+        assert {r.k: r.v for r in table.read(spark).collect()} == want
+        assert len(table.versions(spark, i)) <= 4
+    assert {r.k: r.v for r in table.read(spark, 1).collect()} == {0: 0, 1: 1, 9: -1}
