@@ -33,7 +33,7 @@ SPACES = b" \t"
 BREAKS = b".,;:!?\n\v\f\r"
 
 #: Text counted together.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Slots of a filter; 8 MB, whatever the corpus.
 SLOTS = 1 << 26
 #: A prefix with more than this share of all words has its stripe cut into parts.
