@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.tokens import CHUNK_BYTES, shards, text_buffers
 
 #: Text encoded together.  A task holds about ten times this much in memory.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Endings that are cut off after an apostrophe, in order of preference.
@@ -246,10 +246,16 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 def decode(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """Text of each list of token ids; bytes that are no UTF-8 become U+FFFD, null becomes empty."""
     lists = ids.fill_null([]) if ids.null_count else ids
-    values, first = gather(vocabulary.data, vocabulary.offsets, lists.flatten().to_numpy())
-    cuts = first[np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))]
-    buffer = values.tobytes()
-    return pa.array([buffer[a:b].decode(errors="replace") for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.string())
+    tokens, first = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+    texts, low = [], 0
+    while low < len(lists):
+        # Whole lists of about CHUNK_BYTES tokens at a time keep the work arrays small.
+        high = max(low + 1, int(np.searchsorted(first, first[low] + CHUNK_BYTES, "right")) - 1)
+        values, starts = gather(vocabulary.data, vocabulary.offsets, tokens[first[low] : first[high]])
+        buffer, cuts = values.tobytes(), starts[first[low : high + 1] - first[low]].tolist()
+        texts += [buffer[a:b].decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:])]
+        low = high
+    return pa.array(texts, pa.string())
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "ids", shard_bytes: int = SHARD_BYTES) -> DataFrame:
