@@ -6,7 +6,7 @@ element.  An element is the count of a phrase, the stripe below it holds the ext
 that phrase, and their largest count tells whether a longer phrase says the same.
 
 A phrase is frequent only if its first and its last part are.  So words are counted first,
-then pairs of frequent words, then longer phrases made of frequent pairs.  What is frequent
+then pairs of frequent words, then phrases of three words made of frequent pairs, and so on.  What is frequent
 reaches the tasks as a filter of fixed size that never misses a member; what it lets through
 by mistake is counted like the rest and falls at the threshold.
 """
@@ -124,8 +124,7 @@ class Shard:
         element, one = numbered(prefix * np.int64(len(one_word)) + word)
         counts = np.bincount(element, minlength=len(one))
         prefix = prefix[one]
-        # A longer prefix is at most as common as its first two words.
-        part = known.part(self.hashes(at[one], min(size, 2)), self.ids[at[one] + size])
+        part = known.part(self.hashes(at[one], size), self.ids[at[one] + size])
         order = np.lexsort((part, prefix))
         prefix, part = prefix[order], part[order]
         begins = np.flatnonzero(np.append(True, (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1]))[: len(order)])
@@ -193,28 +192,29 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST, longest: int = LONGES
 
         return texts.mapInArrow(run, schema)
 
-    def pairs_of(shard: Shard) -> Iterator[pa.RecordBatch]:
-        n = len(shard.ids)
-        often = has(known_words.table(), shard.hashes(np.arange(n), 1))
-        yield shard.stripes(np.flatnonzero(shard.linked & often & np.append(often[1:], False)[:n]), 1, known_words)
-
-    def longer_of(shard: Shard) -> Iterator[pa.RecordBatch]:
-        at = np.flatnonzero(shard.linked)
-        often = np.zeros(len(shard.ids) + longest, bool)
-        often[at] = has(known_pairs.table(), shard.hashes(at, 2))
-        at = np.flatnonzero(often)
-        for size in range(2, longest):
-            at = at[often[at + size - 1]]
-            yield shard.stripes(at, size, known_pairs)
-
     counted = over_shards(count_words, "lang string, phrase string, f bigint").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    words = materialize(counted.where((F.col("f") >= least) | F.col("phrase").isNull()))
-    total = words.where("phrase is null").agg(F.sum("f")).first()[0] or 0
-    known_words = learn(words.where("phrase is not null"), total)
-    pairs = materialize(merge_stripes(over_shards(pairs_of, STRIPES), least))
-    known_pairs = learn(pairs, total)
-    longer = materialize(merge_stripes(over_shards(longer_of, STRIPES), least))
-    return words.unionByName(pairs).unionByName(longer)
+    every = found = materialize(counted.where((F.col("f") >= least) | F.col("phrase").isNull()))
+    total = every.where("phrase is null").agg(F.sum("f")).first()[0] or 0
+    for size in range(1, longest):
+        stripes = over_shards(extensions(size, learn(found.where("phrase is not null"), total)), STRIPES)
+        found = materialize(merge_stripes(stripes, least))
+        every = every.unionByName(found)
+    return every
+
+
+def extensions(size: int, known: Known) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
+    """Count the phrases of ``size + 1`` words whose first and last ``size`` words are ``known``."""
+
+    def count(shard: Shard) -> Iterator[pa.RecordBatch]:
+        n = len(shard.linked)
+        links = np.append(0, np.cumsum(shard.linked))
+        at = np.arange(max(0, n - size + 1))
+        at = at[links[at + size - 1] - links[at] == size - 1]
+        often = np.zeros(n + 1, bool)
+        often[at] = has(known.table(), shard.hashes(at, size))
+        yield shard.stripes(np.flatnonzero(often[:n] & often[1:] & shard.linked), size, known)
+
+    return count
 
 
 def collocations(
