@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs are chosen under a bound on false rejection.
 
-Each rule rejects texts in which a measure exceeds a cutoff.  For every stratum, rule and
-cutoff of a grid, labelled good documents tell how many of them the cutoff would reject.
-An exact binomial test then asks whether the true share of good documents lost could still
-exceed the rule's part of ``risk``.  With ``confidence`` divided by the number of tests
-(Bonferroni), all certified cutoffs hold at once, so each stratum loses at most ``risk`` of
-its good documents with that confidence.  The strictest certified cutoff is used; a rule
+A setting holds a cutoff for each of three measures and rejects texts that exceed any of them.
+Settings are ordered from the mildest to the strictest, and each rejects all that the ones
+before it do.  In every stratum, labelled good documents tell how many of them a setting would
+reject, and an exact binomial test asks whether the true share of good documents lost could
+still exceed ``risk``.  Settings are tested in their order up to the first failure, so all tests
+of a stratum share one error level (fixed-sequence testing); between strata the level is
+divided (Bonferroni).  Each stratum uses its last certified setting and so, with the given
+``confidence`` for all strata together, loses at most ``risk`` of its good documents.  A stratum
 without one rejects nothing.
 """
 
@@ -19,12 +21,9 @@ from eventlens.operators.ordered import materialize
 
 WINDOW = 8
 
-#: Cutoffs of each measure, from the mildest to the strictest.
-CUTOFFS = {
-    "symbol_share": [0.5, 0.3, 0.2, 0.1, 0.05, 0.02],
-    "repeat_share": [0.25, 0.2, 0.15, 0.1, 0.05],
-    "dup_line_share": [0.5, 0.4, 0.3, 0.2, 0.1],
-}
+MEASURES = ("symbol_share", "repeat_share", "dup_line_share")
+#: Cutoffs of the measures in each setting, from the mildest to the strictest.
+SETTINGS = [(0.5, 0.3, 0.6), (0.3, 0.3, 0.5), (0.2, 0.25, 0.4), (0.1, 0.2, 0.3), (0.05, 0.15, 0.2), (0.02, 0.1, 0.1)]
 
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
@@ -74,22 +73,25 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.when(k == 0, first["sum"]).otherwise(F.aggregate(F.sequence(F.lit(1).cast("bigint"), F.greatest(k, F.lit(1))), first, add, lambda a: a["sum"]))
 
 
-def certified_cutoffs(good: DataFrame, stratum: str, risk: float, confidence: float) -> DataFrame:
-    """For each stratum the strictest certified cutoff of every rule, null where there is none.
+def first_rejecting() -> Column:
+    """Number of the mildest setting that rejects a text by its measures, counted from 0; null if none does."""
+    exceeds = lambda cuts: F.greatest(*[F.col(name) > cut for name, cut in zip(MEASURES, cuts)])
+    return F.coalesce(*[F.when(exceeds(cuts), i) for i, cuts in enumerate(SETTINGS)])
 
-    ``good`` holds the measures of labelled good documents.  Only counts per stratum are gathered.
-    """
-    grid = [(rule, i, cut) for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)]
-    lost = good.groupBy(stratum).agg(F.count("*").alias("n"), *[F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}") for rule, i, cut in grid])
-    share = risk / len(CUTOFFS)
-    level = (1 - confidence) / len(grid) / F.greatest(F.lit(1), F.lit(lost.count()))
 
-    def strictest(rule: str) -> Column:
-        # Beyond the tested share itself the tail is about a half or more, so no test passes.
-        passed = lambda k: (k <= F.col("n") * share) & (binomial_tail(F.col("n"), F.least(k, F.ceil(F.col("n") * share)), share) <= level)
-        return F.array_min(F.array_compact(F.array(*[F.when(passed(F.col(f"{rule}_{i}")), cut) for r, i, cut in grid if r == rule])))
+def certified_settings(good: DataFrame, stratum: str, risk: float, confidence: float) -> DataFrame:
+    """For each stratum the number of settings that are certified, from the mildest on.
 
-    return lost.select(stratum, *[strictest(rule).alias(f"{rule}_cutoff") for rule in CUTOFFS])
+    ``good`` holds one row for each labelled good document, with the column ``rejected_from`` of
+    :func:`first_rejecting`.
+    """
+    lost = good.groupBy(stratum).agg(F.count("*").alias("n"), *[F.count_if(F.col("rejected_from") <= i).alias(f"lost_{i}") for i in range(len(SETTINGS))])
+    level = (1 - confidence) / F.greatest(F.lit(1), F.lit(lost.count()))
+    # Beyond the tested share itself the tail is about a half or more, so no test passes.
+    most = F.floor(F.col("n") * risk)
+    fails = lambda k: (k > most) | (binomial_tail(F.col("n"), F.least(k, most), risk) > level)
+    first_failure = F.coalesce(*[F.when(fails(F.col(f"lost_{i}")), i) for i in range(len(SETTINGS))], F.lit(len(SETTINGS)))
+    return lost.select(stratum, first_failure.alias("certified"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02, confidence: float = 0.95) -> DataFrame:
@@ -108,14 +110,12 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
             share(F.col("n_repeat_words"), F.col("n_words")).alias("repeat_share"),
             share(F.col("lines.again"), F.col("lines.all")).alias("dup_line_share"),
             ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"),
-        )
+        ).withColumn("rejected_from", first_rejecting())
     )
     good = measured.where("not base_failed").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = materialize(certified_cutoffs(good, "stratum", risk, confidence))
-    rejected = F.lit(False)
-    for rule in CUTOFFS:
-        rejected = rejected | F.coalesce(F.col(rule) > F.col(f"{rule}_cutoff"), F.lit(False))
-    return measured.join(cutoffs, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~rejected)
+    certified = materialize(certified_settings(good, "stratum", risk, confidence))
+    rejected = F.coalesce(F.col("rejected_from") < F.col("certified"), F.lit(False))
+    return measured.join(certified, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~rejected)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,6 +111,22 @@ def test_binomial_tail(spark):
     assert [r[0] for r in rows] == pytest.approx([want(n, k, 0.02) for n, k in cases])
 
 
+def test_settings_are_certified_up_to_the_first_failure(spark):
+    # Good documents of two strata: 3 of 1,000 are lost from the third setting on in one, and 40 in the other.
+    rows = [(s, 2 if i < lost else None) for s, lost in (("few", 3), ("many", 40)) for i in range(1000)]
+    rows += [("small", None)] * 100
+    got = quality_rules.certified_settings(spark.createDataFrame(rows, "lang string, rejected_from int"), "lang", 0.02, 0.95).collect()
+    assert {r.lang: r.certified for r in got} == {"few": 6, "many": 2, "small": 0}
+
+
+def test_risk_holds_in_simulated_strata(spark):
+    # 300 made-up languages in which every setting truly loses a little more than the risk allows.
+    pick = random.Random(11)
+    rows = [(lang, 0 if pick.random() < 0.021 else None) for lang in range(300) for _ in range(400)]
+    good = spark.createDataFrame(rows, "lang int, rejected_from int")
+    assert quality_rules.certified_settings(good, "lang", 0.02, 0.95).where("certified > 0").count() == 0
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1?x", "https://a.example.com/en/", "http://b.net/es/x", "http://b.net/es", "nowhere", None, "x://com", "http://shop.com/a/b#c", "http://b.net/es/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page int, url string")
