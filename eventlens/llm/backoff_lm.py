@@ -18,6 +18,7 @@ No table of the model has to fit in one task or on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import by_bucket, cut_blocks, pack, unpack
+from eventlens.llm.blocks import MESSAGE, WIDEST, Met, Question, cut_blocks, exchange, messages, rounds, unpack
 from eventlens.llm.tokens import WORD_BASE, mix, split_words
-from eventlens.operators.ordered import materialize
 
 #: Text in one block; smaller than elsewhere, since a block holds a score of numbers per word.
 BLOCK_BYTES = 4 << 20
@@ -97,61 +97,29 @@ class Tokens(NamedTuple):
         return cls(token, before, mix(before * WORD_BASE + token), first)
 
 
-def _ask(buckets: int):
-    def ask(table: pa.Table) -> pa.Table:
-        """The block's distinct tokens and pairs, with their counts in its training documents."""
-        t = Tokens.of(table["text"])
-        train = np.repeat(table["train"].to_numpy(), np.diff(t.first))
-        rows = []
-        for kind, values in ((TOKEN, t.token), (PAIR, t.pair)):
-            asked = np.unique(values)
-            seen, n = np.unique(values[train], return_counts=True)
-            counts = np.zeros(len(asked), np.uint32)
-            counts[np.searchsorted(asked, seen)] = n
-            rows += [(kind, b, pack(asked[i:j], ascending=True), pack(counts[i:j])) for b, i, j in by_bucket(asked, buckets)]
-        kind, bucket, hashes, counts = zip(*rows) if rows else ((), (), (), ())
-        block = table["block"][0].as_py() if table.num_rows else 0
-        return pa.table({
-            "kind": pa.array(kind, pa.int32()), "bucket": pa.array(bucket, pa.int32()), "block": pa.array([block] * len(rows), pa.int32()),
-            "hashes": pa.array(hashes, pa.binary()), "counts": pa.array(counts, pa.binary()),
-        })
+def _first_trains(told: np.ndarray, total: np.ndarray, met: Met) -> np.ndarray:
+    """Hand the odd one on to the first sender that trains on the hash, so each pair enters its backoff weight once."""
+    running = np.cumsum(met.values)
+    before = np.repeat(running[met.start] - met.values[met.start], met.repeats)
+    first = (running - before == met.values) & (met.values > 0)
+    return (told & ~1) | (told & first)
 
-    return ask
 
+#: Counts in training are added up; the answer is twice the total, and one more for a single block.
+COUNTS = Question(np.int64, np.add, lambda total: 2 * total + 1, _first_trains, np.int64)
+#: For each history, the mass of its seen pairs (real part) and what single tokens give them (imaginary
+#: part) are added up; the backoff weight is the mass left over what single tokens give the unseen.
+WEIGHTS = Question(np.complex128, np.add, lambda sums: (1 - sums.real) / (1 - sums.imag), lambda told, sums, met: told, np.float64)
 
-def _count(table: pa.Table) -> pa.Table:
-    """Total counts for each block's hashes, and the bucket's part of the model.
 
-    Counts are doubled, and one is added for the first block that trains on the hash, so
-    that each pair enters its backoff weight once.  The row without a block holds the bucket's n-grams.
-    """
-    table = table.sort_by("block")
-    asked = unpack(table["hashes"], np.uint64, ascending=True)
-    every, counts = np.concatenate(asked), np.concatenate(unpack(table["counts"], np.uint32)).astype(np.int64)
-    order = np.argsort(every, kind="stable")
-    ordered, counts = every[order], counts[order]
-    start = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    total = np.add.reduceat(counts, start)
-    repeats = np.diff(np.append(start, len(order)))
-    running = np.cumsum(counts) - np.repeat(np.cumsum(total) - total, repeats)
-    answer = np.empty(len(order), np.int64)
-    answer[order] = 2 * np.repeat(total, repeats) + ((running == counts) & (counts > 0))
-    ends = np.cumsum([len(x) for x in asked])
-    known = total > 0
-    stats = [int(known.sum()), int(total.sum()), *(int(n) for n in np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2])]
-    n = table.num_rows
-    kind, bucket = table["kind"][0].as_py(), table["bucket"][0].as_py()
-    return pa.table({
-        "kind": pa.array([kind] * (n + 1), pa.int32()),
-        "bucket": pa.array([bucket] * (n + 1), pa.int32()),
-        "block": pa.array([*table["block"].to_pylist(), None], pa.int32()),
-        "hashes": pa.array([None] * n + [pack(ordered[start[known]], ascending=True)], pa.binary()),
-        "counts": pa.array([*(pack(answer[e - len(x) : e]) for x, e in zip(asked, ends)), pack(total[known])], pa.binary()),
-        "stats": pa.array([None] * n + [stats], pa.list_(pa.int64())),
-    })
-
-
-COUNTS = "kind int, bucket int, block int, hashes binary, counts binary, stats array<bigint>"
+def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Types, tokens, and the numbers of types seen 1, 2, ... times, for each part of the model."""
+    for batch in batches:
+        stats = []
+        for total in unpack(batch.column("counts"), np.int64):
+            n = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+            stats.append([int(n[1:].sum()), int(total.sum()), *n[1 : DISCOUNTED + 2].tolist()])
+        yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(stats, pa.list_(pa.int64()))], names=["kind", "stats"])
 
 
 class Scored(NamedTuple):
@@ -171,7 +139,7 @@ class Scored(NamedTuple):
         t = Tokens.of(table["text"])
         counts = {}
         for kind in (TOKEN, PAIR):
-            own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("bucket")
+            own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("part")
             counts[kind] = np.concatenate([np.zeros(0, np.int64), *unpack(own["counts"], np.int64)])
         tokens, pairs = np.unique(t.token), np.unique(t.pair)
         known = (counts[TOKEN] >> 1)[np.searchsorted(tokens, t.token)]
@@ -195,22 +163,7 @@ class Scored(NamedTuple):
         )
 
 
-def _weigh(table: pa.Table) -> pa.Table:
-    """Backoff weight of each history: mass left after the seen pairs, over what single tokens give the unseen."""
-    asked, sums = unpack(table["hashes"], np.uint64, ascending=True), unpack(table["counts"], np.float64)
-    every, where = np.unique(np.concatenate(asked), return_inverse=True)
-    mass = np.bincount(where, np.concatenate([x[: len(x) // 2] for x in sums]), len(every))
-    single = np.bincount(where, np.concatenate([x[len(x) // 2 :] for x in sums]), len(every))
-    weight = ((1 - mass) / (1 - single))[where]
-    ends = np.cumsum([len(x) for x in asked])
-    n = table.num_rows
-    return pa.table({
-        "kind": pa.array([WEIGHT] * n, pa.int32()), "bucket": table["bucket"], "block": table["block"],
-        "counts": pa.array([pack(weight[e - len(x) : e]) for x, e in zip(asked, ends)], pa.binary()),
-    })
-
-
-def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id", block_bytes: int = BLOCK_BYTES, widest: int = WIDEST) -> DataFrame:
     """Train on the documents that are not ``held_out`` and score every document.
 
     Returns :data:`SCORES`: the tokens of each text (its words, A-Z folded, and one end),
@@ -218,27 +171,34 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
     under single-token counts with one half added to each) and ``score`` (log10 under the
     backoff model).  A null text is empty; a document without an id is trained on.
     """
-    blocks, buckets = cut_blocks(docs, F.col(text), F.col(doc_id), block_bytes, train=~F.coalesce(held_out, F.lit(False)))
-    asked = blocks.groupBy("block").applyInArrow(_ask(buckets), "kind int, bucket int, block int, hashes binary, counts binary")
-    model = materialize(asked.groupBy("kind", "bucket").applyInArrow(_count, COUNTS))
-    width = DISCOUNTED + 3
-    sums = model.where("block is null").groupBy("kind").agg(*[F.sum(F.col("stats")[i]).alias(f"s{i}") for i in range(width)])
+    blocks, n_blocks = cut_blocks(docs, F.col(text), F.col(doc_id), block_bytes, train=~F.coalesce(held_out, F.lit(False)))
+    steps = rounds(n_blocks, widest)
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        """The block's distinct tokens and pairs, with their counts in its training documents."""
+        t = Tokens.of(table["text"])
+        train = np.repeat(table["train"].to_numpy(), np.diff(t.first))
+        asked = {}
+        for kind, values in ((TOKEN, t.token), (PAIR, t.pair)):
+            hashes = np.unique(values)
+            seen, n = np.unique(values[train], return_counts=True)
+            counts = np.zeros(len(hashes), np.int64)
+            counts[np.searchsorted(hashes, seen)] = n
+            asked[kind] = (hashes, counts)
+        return messages(key[0].as_py(), asked, steps[0])
+
+    answers, model = exchange(blocks.groupBy("block").applyInArrow(ask, MESSAGE), steps, COUNTS, keep=True)
+    stats = model.select("kind", "counts").mapInArrow(_count_counts, "kind int, stats array<bigint>")
+    sums = stats.groupBy("kind").agg(*[F.sum(F.col("stats")[i]).alias(f"s{i}") for i in range(DISCOUNTED + 3)])
     totals = Totals.of({r["kind"]: list(r)[1:] for r in sums.collect()})  # two rows
-    answers = model.where("block is not null").select("kind", "bucket", "block", "counts")
 
-    def sum_histories(table: pa.Table, told: pa.Table) -> pa.Table:
+    def sum_histories(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         s = Scored.of(table, told, totals)
-        parts = by_bucket(s.histories, buckets)
-        block = table["block"][0].as_py() if table.num_rows else 0
-        return pa.table({
-            "bucket": pa.array([b for b, _, _ in parts], pa.int32()), "block": pa.array([block] * len(parts), pa.int32()),
-            "hashes": pa.array([pack(s.histories[i:j], ascending=True) for _, i, j in parts], pa.binary()),
-            "counts": pa.array([pack(np.append(s.seen_mass[i:j], s.seen_single[i:j])) for _, i, j in parts], pa.binary()),
-        })
+        return messages(key[0].as_py(), {WEIGHT: (s.histories, s.seen_mass + 1j * s.seen_single)}, steps[0])
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
         s = Scored.of(table, told, totals)
-        own = told.filter(pc.equal(told["kind"], WEIGHT)).sort_by("bucket")
+        own = told.filter(pc.equal(told["kind"], WEIGHT)).sort_by("part")
         weights = np.concatenate([np.zeros(0), *unpack(own["counts"], np.float64)])
         weight = np.ones(len(s.pair))
         back = (s.pair == 0) & (s.before > 0)
@@ -254,8 +214,8 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
             "base_score": pa.array(per_text(base), pa.float64()), "score": pa.array(per_text(np.log10(p)), pa.float64()),
         })
 
-    histories = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(sum_histories, "bucket int, block int, hashes binary, counts binary")
-    weights = histories.groupBy("bucket").applyInArrow(_weigh, "kind int, bucket int, block int, counts binary")
+    histories = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(sum_histories, MESSAGE)
+    weights, _ = exchange(histories, steps, WEIGHTS)
     return blocks.groupBy("block").cogroup(answers.unionByName(weights).groupBy("block")).applyInArrow(score, SCORES)
 
 

@@ -1,44 +1,52 @@
 """Blocks of documents that ask shared tables about their words.
 
-A corpus is cut into blocks of whole documents by ranges of the document id.  To learn
-something about its distinct words or word windows from the whole corpus, a block sends
-their 64-bit hashes, sorted and without repeats, to buckets of the hash range; a bucket
-sees every block's hashes once and sends an answer back to each block.  However common
-a word or passage is, a block asks about it once, so no bucket grows with its frequency.
+A corpus is cut into blocks of whole documents.  To learn something about its distinct
+words or word windows from the whole corpus, a block sends their 64-bit hashes, sorted and
+without repeats, to the nodes that hold the parts of the hash range, and gets an answer for
+each.  However common a word or passage is, a block asks about it once.
+
+No sender has more than ``2 ** WIDEST`` receivers.  In a larger corpus the hashes travel in
+rounds: a node of the first round merges what a group of blocks asks about one part of the
+range and asks on as one sender, about smaller parts among larger groups, until one group is
+left.  Answers come back the same way.  So messages grow with the blocks, not with their square.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.ordered import materialize
+
 #: Text in one block.  A task holds a few times this much in memory.
 BLOCK_BYTES = 8 << 20
+#: A sender has up to two to the power of this many receivers.
+WIDEST = 8
 
-ASK = "block int, bucket int, kind int, hashes binary, counts binary"
+#: Sorted hashes with a value each, from the group ``sender`` to the node (``group``, ``slice``).
+MESSAGE = "kind int, group int, slice int, sender int, hashes binary, counts binary"
+#: What the node ``part`` answers to the node (``group``, ``slice``), in the order of the hashes it
+#: was asked about.  Rows without a group hold all hashes of a part with their merged values.
+ANSWER = "kind int, group int, slice int, part int, hashes binary, counts binary"
+NODE = ["kind", "group", "slice"]
 
 
 def cut_blocks(docs: DataFrame, text: Column, doc_id: Column, block_bytes: int = BLOCK_BYTES, **more: Column) -> tuple[DataFrame, int]:
     """``block``, ``id``, ``text`` and ``more`` for each document, and the number of blocks.
 
-    Blocks are ranges of ``id`` in ascending order with about ``block_bytes`` of text each,
-    so every id of a block is larger than all ids of the blocks before it.  Documents with
-    the same id share a block; those without an id go to the last.
+    Documents are dealt by a hash of id and text, so long texts with neighbouring ids, or
+    many texts without an id, spread over all blocks of about ``block_bytes`` each.
     """
     rows = docs.select(doc_id.cast("bigint").alias("id"), text.alias("text"), *[c.alias(n) for n, c in more.items()])
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
-    cuts = []
-    if n > 1:
-        shares = [i / n for i in range(1, n)]
-        cuts = sorted(set(rows.agg(F.percentile_approx("id", shares, 100 * n)).first()[0] or []))
-    # The position of the id among the cuts, found by bisection in one numeric expression.
-    block = position(F.col("id"), cuts, 0)
-    named = rows.withColumn("block", F.when(F.col("id").isNull(), len(cuts)).otherwise(block).cast("int"))
-    return named.repartition(len(cuts) + 1, "block"), len(cuts) + 1
+    return rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int")).repartition(n, "block"), n
 
 
 def position(value: Column, cuts: list[int], low: int) -> Column:
@@ -49,19 +57,8 @@ def position(value: Column, cuts: list[int], low: int) -> Column:
     return F.when(value <= cuts[mid], position(value, cuts[:mid], low)).otherwise(position(value, cuts[mid + 1 :], low + mid + 1))
 
 
-def edges(buckets: int) -> np.ndarray:
-    """The first hash of each bucket but the first."""
-    return np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
-
-
-def by_bucket(hashes: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
-    """Bucket, start and end of each bucket's part of sorted hashes, without empty parts."""
-    cuts = np.concatenate(([0], np.searchsorted(hashes, edges(buckets)), [len(hashes)]))
-    return [(i, int(cuts[i]), int(cuts[i + 1])) for i in range(buckets) if cuts[i] < cuts[i + 1]]
-
-
 def pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """Integers as planes of their first, second, ... bytes, which compress well where values are small.
+    """Numbers as planes of their first, second, ... bytes, which compress well where values are small.
 
     Ascending values are packed as the steps between them.
     """
@@ -75,3 +72,128 @@ def unpack(column, kind, ascending: bool = False) -> list[np.ndarray]:
     width = np.dtype(kind).itemsize
     parts = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(width, len(x.as_buffer()) // width).T).view(kind).ravel() for x in column]
     return [np.cumsum(x, dtype=kind) for x in parts] if ascending else parts
+
+
+def rounds(blocks: int, widest: int = WIDEST) -> list[int]:
+    """Bits of the hash by which each round splits the range; there are about as many parts as blocks in the end."""
+    bits = max(1, (blocks - 1).bit_length())
+    n = math.ceil(bits / widest)
+    return [(bits + i) // n for i in range(n)]
+
+
+def messages(sender: int, asked: dict[int, tuple[np.ndarray, np.ndarray]], width: int, depth: int = 0, part: int = 0) -> pa.Table:
+    """:data:`MESSAGE` rows for the sorted hashes and values of each kind, split by ``width`` more bits.
+
+    The sender's hashes all begin with the ``depth`` bits of ``part``.
+    """
+    first = part << width
+    edges = np.array([(first + i) << (64 - depth - width) for i in range(1, 1 << width)], np.uint64)
+    rows = []
+    for kind, (hashes, values) in asked.items():
+        cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
+        rows += [
+            (kind, sender >> width, first + i, sender, pack(hashes[a:b], ascending=True), pack(values[a:b]))
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b
+        ]
+    return table_of(rows)
+
+
+def table_of(rows: list[tuple]) -> pa.Table:
+    """Four numbers and two packed arrays in each row; the names are those of :data:`MESSAGE`."""
+    columns = zip(*rows) if rows else [()] * 6
+    kinds = [pa.int32()] * 4 + [pa.binary()] * 2
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["kind", "group", "slice", "sender", "hashes", "counts"])
+
+
+class Met(NamedTuple):
+    """All that a node was asked, ordered by hash and then by sender."""
+
+    senders: list[int]
+    #: Number of hashes from each sender, and the place of each in the order.
+    sizes: list[int]
+    order: np.ndarray
+    hashes: np.ndarray
+    values: np.ndarray
+    #: First place of each distinct hash, and how often it comes.
+    start: np.ndarray
+    repeats: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, kind) -> Met:
+        table = table.sort_by("sender")
+        asked = unpack(table["hashes"], np.uint64, ascending=True)
+        every, values = np.concatenate(asked), np.concatenate(unpack(table["counts"], kind))
+        order = np.argsort(every, kind="stable")
+        every = every[order]
+        start = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        return cls(table["sender"].to_pylist(), [len(x) for x in asked], order, every, values[order], start, np.diff(np.append(start, len(order))))
+
+
+class Question(NamedTuple):
+    """How values of equal hashes are merged and what each sender is told."""
+
+    #: Type of the values, and the function that merges them.
+    values: type
+    merge: np.ufunc
+    #: Answers for the merged values of the whole corpus.
+    settle: Callable[[np.ndarray], np.ndarray]
+    #: Answers for each sender, from what its node was told, the merged values there, and all that was asked.
+    tell: Callable[[np.ndarray, np.ndarray, Met], np.ndarray]
+    answers: type
+
+    def ask_on(self, depth: int, width: int):
+        def run(key: tuple, table: pa.Table) -> pa.Table:
+            kind, group, part = (k.as_py() for k in key)
+            met = Met.of(table, self.values)
+            merged = self.merge.reduceat(met.values, met.start)
+            return messages(group, {kind: (met.hashes[met.start], merged)}, width, depth, part)
+
+        return run
+
+    def reply(self, key: tuple, met: Met, merged: np.ndarray, told: np.ndarray, width: int) -> list[tuple]:
+        kind, _, part = (k.as_py() for k in key)
+        answers = np.empty(len(met.order), self.answers)
+        answers[met.order] = self.tell(np.repeat(told, met.repeats), np.repeat(merged, met.repeats), met)
+        ends = np.cumsum(met.sizes)
+        return [(kind, sender, part >> width, part, None, pack(answers[end - n : end])) for sender, n, end in zip(met.senders, met.sizes, ends)]
+
+    def answer(self, width: int, keep: bool):
+        def run(key: tuple, table: pa.Table) -> pa.Table:
+            met = Met.of(table, self.values)
+            merged = self.merge.reduceat(met.values, met.start)
+            rows = self.reply(key, met, merged, self.settle(merged), width)
+            if keep:
+                rows.append((key[0].as_py(), None, None, key[2].as_py(), pack(met.hashes[met.start], ascending=True), pack(merged)))
+            return table_of(rows).rename_columns([c.split()[0] for c in ANSWER.split(", ")])
+
+        return run
+
+    def pass_back(self, width: int):
+        def run(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+            met = Met.of(table, self.values)
+            told = np.concatenate(unpack(answers.sort_by("part")["counts"], self.answers))
+            rows = self.reply(key, met, self.merge.reduceat(met.values, met.start), told, width)
+            return table_of(rows).rename_columns([c.split()[0] for c in ANSWER.split(", ")])
+
+        return run
+
+
+def exchange(asked: DataFrame, steps: list[int], question: Question, keep: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """Answers to the :data:`MESSAGE` rows of all blocks, and with ``keep`` the merged values of all hashes.
+
+    ``steps`` are those of :func:`rounds`; the blocks have split their hashes by the first.
+    An answer's ``group`` is the block; sorted by ``part``, answers follow the order of its hashes.
+    """
+    levels, depth = [asked], steps[0]
+    for width in steps[1:]:
+        levels[-1] = materialize(levels[-1])
+        levels.append(levels[-1].groupBy(*NODE).applyInArrow(question.ask_on(depth, width), MESSAGE))
+        depth += width
+    answers = levels[-1].groupBy(*NODE).applyInArrow(question.answer(steps[-1], keep), ANSWER)
+    merged = None
+    if keep:
+        answers = materialize(answers)
+        merged, answers = answers.where("group is null"), answers.where("group is not null")
+    for level, width in zip(levels[-2::-1], steps[-2::-1]):
+        answers = level.groupBy(*NODE).cogroup(answers.groupBy(*NODE)).applyInArrow(question.pass_back(width), ANSWER)
+    return answers.select("kind", F.col("group").alias("block"), "part", "counts"), merged

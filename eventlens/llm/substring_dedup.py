@@ -8,70 +8,67 @@ maximal intervals.  Windows are judged on the input texts, not on what is left o
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import BLOCK_BYTES, by_bucket, cut_blocks, pack, unpack
-from eventlens.llm.tokens import cover, join_words, split_words, window_hashes
+from eventlens.llm.blocks import BLOCK_BYTES, MESSAGE, WIDEST, Question, cut_blocks, exchange, messages, rounds, unpack
+from eventlens.llm.tokens import Words, cover, join_words, split_words, window_hashes
 
 WINDOW = 13
 
 RESULT = "id bigint, n_words bigint, removed array<struct<start: bigint, end: bigint>>, text string"
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+#: Each hash comes with the smallest id that has it in the block; the answer is whether another block has a smaller one.
+SEEN_BEFORE = Question(np.int64, np.minimum, lambda least: np.zeros(len(least), bool), lambda told, least, met: told | (least < met.values), np.bool_)
+
+
+class Windows(NamedTuple):
+    """The word windows of a block, its texts in the order of their ids."""
+
+    table: pa.Table
+    words: Words
+    #: First word of each window, and the id of its text; a missing id is larger than all others.
+    at: np.ndarray
+    owner: np.ndarray
+    #: The distinct hashes, the first window that has each, and the number of each window's hash.
+    hashes: np.ndarray
+    first: np.ndarray
+    number: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, size: int) -> Windows:
+        table = table.sort_by([("id", "ascending")])
+        words = split_words(table["text"])
+        at, hashes = window_hashes(words, size)
+        owner = table["id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.text[at]]
+        return cls(table, words, at, owner, *np.unique(hashes, return_index=True, return_inverse=True))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = WINDOW, block_bytes: int = BLOCK_BYTES, widest: int = WIDEST
+) -> DataFrame:
     """One row per document: ``id``, ``n_words``, ``removed`` (maximal word intervals, end
     exclusive) and ``text`` (the kept words joined by single spaces).
 
     A null text has no words.  Documents with equal ids do not remove each other's
     passages; a null id counts as larger than all others.  Other columns are ignored.
     """
-    blocks, buckets = cut_blocks(docs, F.col(text), F.col(doc_id), block_bytes)
+    blocks, n = cut_blocks(docs, F.col(text), F.col(doc_id), block_bytes)
+    steps = rounds(n, widest)
 
-    def ask(table: pa.Table) -> pa.Table:
-        words = split_words(table["text"])
-        hashes = np.unique(window_hashes(words, size)[1])
-        parts = by_bucket(hashes, buckets)
-        block = table["block"][0].as_py() if table.num_rows else 0
-        return pa.table({
-            "bucket": pa.array([b for b, _, _ in parts], pa.int32()),
-            "block": pa.array([block] * len(parts), pa.int32()),
-            "hashes": pa.array([pack(hashes[i:j], ascending=True) for _, i, j in parts], pa.binary()),
-        })
-
-    def seen_before(table: pa.Table) -> pa.Table:
-        """For each block, its hashes that an earlier block has too."""
-        table = table.sort_by("block")
-        asked = unpack(table["hashes"], np.uint64, ascending=True)
-        every = np.concatenate(asked)
-        order = np.argsort(every, kind="stable")
-        again = np.zeros(len(every), bool)
-        again[order[1:]] = every[order[1:]] == every[order[:-1]]
-        ends = np.cumsum([len(x) for x in asked])
-        found = [x[again[e - len(x) : e]] for x, e in zip(asked, ends)]
-        return pa.table({
-            "block": table["block"].cast(pa.int32()),
-            "hashes": pa.array([pack(x, ascending=True) for x in found], pa.binary()),
-        })
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        own = Windows.of(table, size)
+        return messages(key[0].as_py(), {0: (own.hashes, own.owner[own.first])}, steps[0])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        table = table.sort_by([("id", "ascending")])  # nulls last
-        ids = table["id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        words = split_words(table["text"])
-        at, hashes = window_hashes(words, size)
-        owner = ids[words.text[at]]
-        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *unpack(answers["hashes"], np.uint64, ascending=True)]))
-        repeated = np.zeros(len(at), bool)
-        if len(known):
-            repeated = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-        # Within the block the first window of each hash belongs to its smallest id.
-        order = np.argsort(hashes, kind="stable")
-        ordered = hashes[order]
-        new = np.append(True, ordered[1:] != ordered[:-1])[: len(order)]
-        first = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
-        repeated[order] |= owner[order] > owner[first]
+        table, words, at, owner, _, first, number = Windows.of(table, size)
+        told = np.concatenate([np.zeros(0, bool), *unpack(answers.sort_by("part")["counts"], np.bool_)])
+        repeated = told[number] | (owner > owner[first][number])
         gone = cover(at[repeated], size, len(words.hashes))
         # Maximal intervals within each text.
         text_of = words.text
@@ -87,8 +84,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
             "text": join_words(words, ~gone),
         })
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, hashes binary")
-    answers = asked.groupBy("bucket").applyInArrow(seen_before, "block int, hashes binary")
+    answers, _ = exchange(blocks.groupBy("block").applyInArrow(ask, MESSAGE), steps, SEEN_BEFORE)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, RESULT)
 
 

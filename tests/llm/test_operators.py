@@ -21,9 +21,13 @@ def docs(spark):
     return frame.select("*", *[F.lit(name).alias(name) for name in ("id", "key", "size", "spans", "block", "n_words", "matches")])
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
-def test_repeated_passages(docs, block_bytes):
-    got = substring_dedup.remove_repeated_passages(docs, size=13, block_bytes=block_bytes).collect()
+#: Size of a block and the widest round: one block, many in one round, and many in several rounds.
+BLOCKS = [(1 << 20, 8), (3000, 8), (3000, 2)]
+
+
+@pytest.mark.parametrize("block_bytes, widest", BLOCKS)
+def test_repeated_passages(docs, block_bytes, widest):
+    got = substring_dedup.remove_repeated_passages(docs, size=13, block_bytes=block_bytes, widest=widest).collect()
     assert {r.id: (r.n_words, r.text) for r in got} == plain.kept_words(ROWS, 13)
 
 
@@ -54,8 +58,8 @@ def test_one_document_of_each_group_stays(docs):
     assert {r.doc_id for r in left.collect()} == {i for i, (_, root) in plain.groups(ROWS, 5, 80).items() if i == root}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
-def test_backoff_model(docs, block_bytes):
+@pytest.mark.parametrize("block_bytes, widest", BLOCKS)
+def test_backoff_model(docs, block_bytes, widest):
     tokens = {i: [*plain.re.findall(plain.WORD, plain.fold(t)), None] for i, t, *_ in ROWS}
     pairs = lambda i: list(zip(["<start>", *tokens[i]], tokens[i]))
     train = [i for i in tokens if i % 3]
@@ -79,11 +83,13 @@ def test_backoff_model(docs, block_bytes):
 
     for h in ("<start>", tokens[0][0]):
         assert sum(p(h, w) for w in one) + p(h, "never seen") == pytest.approx(1)
-    got = backoff_lm.score_corpus(docs, F.col("doc_id") % 3 == 0, block_bytes=block_bytes).collect()
+    got = backoff_lm.score_corpus(docs, F.col("doc_id") % 3 == 0, block_bytes=block_bytes, widest=widest).collect()
     assert len(got) == len(ROWS)
     for r in got:
         assert r.n_known == sum(one[w] > 0 for w in tokens[r.id])
         assert r.score == pytest.approx(sum(math.log10(p(h, w)) for h, w in pairs(r.id)))
+        assert r.train_tokens == n
+        assert r.base_score == pytest.approx(sum(math.log10((one[w] + 0.5) / (n + 0.5 * (len(one) + 1))) for w in tokens[r.id]))
 
 
 def test_benchmark_matches(spark, docs):
