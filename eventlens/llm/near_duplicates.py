@@ -15,6 +15,7 @@ group meets several and joins the group if it belongs there.  Only classes that
 another component than most of their band are then compared with all its members.  A
 parity sketch of the full sets, whose differing bits never outnumber the shingles that
 two sets don't share, keeps pairs just below the threshold from leaving that comparison.
+Large bands are cut into tiles, so that many tasks share it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ LEAST_ESTIMATE = 0.62
 PARITY_BITS = 1024
 #: Ways to choose the central member of a band, as a mask over the band's value.
 CHOICES = 3
+#: Members of a band that one task compares with others; larger bands are cut into tiles.
+TILE = 1000
 
 SIGNATURE = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, planes array<bigint>, parity array<bigint>"
 
@@ -166,17 +169,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     placed = materialize(
         grouped.where("n > 2")
         .join(parts, "id", "left")
-        .select("band", "id", "centre", F.coalesce("component", "id").alias("part"), F.coalesce("size", F.lit(1)).alias("size"))
+        .select("band", "id", "centre", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"), F.coalesce("component", "id").alias("part"), F.coalesce("size", F.lit(1)).alias("size"))
     )
     largest = placed.groupBy("band").agg(F.max(F.struct("size", "part")).alias("top"), F.min("part").alias("low"), F.max("part").alias("high"))
     mixed = placed.join(largest.where("low != high").select("band", F.col("top.part").alias("main")), "band")
-    apart = mixed.where("part != main").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"), "centre")
-    others = mixed.select(F.col("band").alias("other_band"), F.col("id").alias("b"), F.col("part").alias("part_b"), "main")
+    # Each member apart goes to one tile of its band, and meets there all members of the band.
+    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    apart = mixed.where("part != main").select("band", tile.alias("tile"), F.col("id").alias("a"), F.col("part").alias("part_a"), "centre")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_tile")
+    others = mixed.select(F.col("band").alias("other_band"), F.col("id").alias("b"), F.col("part").alias("part_b"), "main", "tiles")
+    others = others.join(signatures("b"), "b").select("*", every_tile)
     # Signatures are compared within the join, so only pairs that may be similar leave it, and
     # only from the first band that they share.  Pairs with the central member have met above.
-    meet = F.expr("band = other_band and part_a != part_b and (part_b = main or a < b) and a != centre and b != centre") & is_close
+    meet = F.expr("band = other_band and tile = other_tile and part_a != part_b and (part_b = main or a < b) and a != centre and b != centre") & is_close
     meet &= F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
-    pairs = apart.join(signatures("a"), "a").join(others.join(signatures("b"), "b"), meet)
+    pairs = apart.join(signatures("a"), "a").join(others, meet)
     merged = connected_components(confirmed(pairs.select("a", "b", "part_a", "part_b")))
 
     class_of = signed.select("id", *of_set).join(classes.select(*of_set, F.col("id").alias("class")), of_set, "left")
@@ -193,7 +200,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Of documents that share an id, all stay; so do those without an id.
     """
-    gone = near_duplicates(docs).where("id != component_id").select(F.col("id").alias("doc_id"))
+    found = near_duplicates(docs).groupBy(F.col("id").alias("doc_id"))
+    gone = found.agg(F.count("*").alias("n"), F.min("component_id").alias("first")).where("n = 1 and doc_id != first").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

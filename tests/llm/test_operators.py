@@ -36,7 +36,9 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.id: (r.n_shingles, r.component_id) for r in got} == plain.groups(ROWS, 2, 80)
 
 
-def test_large_group_of_near_copies(spark):
+@pytest.mark.parametrize("tile", [50, near_duplicates.TILE])
+def test_large_group_of_near_copies(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
     # Made-up copies of one text with more and more words replaced: some hang on the group by
     # few links, some by none.
     pick = random.Random(5)
@@ -58,6 +60,13 @@ def test_one_document_of_each_group_stays(docs):
     assert {r.doc_id for r in left.collect()} == {i for i, (_, root) in plain.groups(ROWS, 5, 80).items() if i == root}
 
 
+def test_documents_that_share_an_id_stay(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(30))
+    rows = [(3, text("a"), None, None), (5, text("a"), None, None), (5, text("b"), None, None), (6, text("a"), None, None), (None, text("a"), None, None)]
+    left = near_duplicates.one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in left) == [(0, "a"), (3, "a"), (5, "a"), (5, "b")]
+
+
 @pytest.mark.parametrize("block_bytes, widest", BLOCKS)
 def test_backoff_model(docs, block_bytes, widest):
     tokens = {i: [*plain.re.findall(plain.WORD, plain.fold(t)), None] for i, t, *_ in ROWS}
