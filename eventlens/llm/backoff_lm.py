@@ -191,6 +191,8 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
     stats = model.select("kind", "counts").mapInArrow(_count_counts, "kind int, stats array<bigint>")
     sums = stats.groupBy("kind").agg(*[F.sum(F.col("stats")[i]).alias(f"s{i}") for i in range(DISCOUNTED + 3)])
     totals = Totals.of({r["kind"]: list(r)[1:] for r in sums.collect()})  # two rows
+    # Dealt out like the blocks themselves, so that both passes below share one shuffle.
+    answers = answers.repartition(n_blocks, "block")
 
     def sum_histories(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         s = Scored.of(table, told, totals)
@@ -216,7 +218,7 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
 
     histories = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(sum_histories, MESSAGE)
     weights, _ = exchange(histories, steps, WEIGHTS)
-    return blocks.groupBy("block").cogroup(answers.unionByName(weights).groupBy("block")).applyInArrow(score, SCORES)
+    return blocks.groupBy("block").cogroup(answers.unionByName(weights.repartition(n_blocks, "block")).groupBy("block")).applyInArrow(score, SCORES)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
