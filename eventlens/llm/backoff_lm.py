@@ -18,7 +18,7 @@ No table of the model has to fit in one task or on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.blocks import MESSAGE, WIDEST, Met, Question, cut_blocks, exchange, messages, rounds, unpack
+from eventlens.llm.blocks import MESSAGE, NODE, WIDEST, Met, Question, cut_blocks, exchange, messages, rounds, unpack, unzipped, zipped
 from eventlens.llm.tokens import WORD_BASE, mix, split_words
 
 #: Text in one block; smaller than elsewhere, since a block holds a score of numbers per word.
@@ -37,7 +37,7 @@ DISCOUNTED = 5
 #: Tokens that stand before the first word and after the last one.
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
-TOKEN, PAIR, WEIGHT = 0, 1, 2
+TOKEN, PAIR, WEIGHT, TOTALS = 0, 1, 2, 3
 
 SCORES = "id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
@@ -68,7 +68,10 @@ class Totals(NamedTuple):
     unknown: float
 
     @classmethod
-    def of(cls, stats: dict[int, list[int]]) -> Totals:
+    def of(cls, told: pa.Table) -> Totals:
+        """From the rows of kind :data:`TOTALS` among what a block is told."""
+        own = told.filter(pc.equal(told["kind"], TOTALS))
+        stats = {part: json.loads(counts) for part, counts in zip(own["part"].to_pylist(), own["counts"].to_pylist())}
         types, tokens, *n = stats.get(TOKEN, [0] * (DISCOUNTED + 3))
         token_ratios = turing_ratios(n)
         freed = sum(r * c * (1 - d) for r, (c, d) in enumerate(zip(n, token_ratios[1:-1]), 1))
@@ -88,8 +91,8 @@ class Tokens(NamedTuple):
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray) -> Tokens:
-        words = split_words(texts, fold_case=True)
+    def of(cls, block: pa.Table) -> Tokens:
+        words = split_words(unzipped(block["zipped"], block["size"]), fold_case=True)
         token = np.insert(words.hashes, words.first[1:], END)
         first = words.first + np.arange(len(words.first))
         before = np.append(START, token[:-1])[: len(token)]
@@ -107,19 +110,24 @@ def _first_trains(told: np.ndarray, total: np.ndarray, met: Met) -> np.ndarray:
 
 #: Counts in training are added up; the answer is twice the total, and one more for a single block.
 COUNTS = Question(np.int64, np.add, lambda total: 2 * total + 1, _first_trains, np.int64)
-#: For each history, the mass of its seen pairs (real part) and what single tokens give them (imaginary
-#: part) are added up; the backoff weight is the mass left over what single tokens give the unseen.
-WEIGHTS = Question(np.complex128, np.add, lambda sums: (1 - sums.real) / (1 - sums.imag), lambda told, sums, met: told, np.float64)
+#: What a backoff weight is made of, for each history: how many of its seen pairs were counted 1 to
+#: :data:`DISCOUNTED` times, how many of their second tokens were, the sum of all counts of these
+#: tokens, and how many senders need it.  These whole numbers are added up, and go back to those senders.
+FOLLOWERS = np.dtype((np.int64, (2 * DISCOUNTED + 2,)))
+WEIGHTS = Question(FOLLOWERS, np.add, lambda sums: sums, lambda told, sums, met: told * (met.values[:, -1:] > 0), FOLLOWERS)
 
 
-def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Types, tokens, and the numbers of types seen 1, 2, ... times, for each part of the model."""
-    for batch in batches:
-        stats = []
-        for total in unpack(batch.column("counts"), np.int64):
-            n = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-            stats.append([int(n[1:].sum()), int(total.sum()), *n[1 : DISCOUNTED + 2].tolist()])
-        yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(stats, pa.list_(pa.int64()))], names=["kind", "stats"])
+def lost(counts: np.ndarray, ratios: list[float]) -> np.ndarray:
+    """What discounting takes away, from the numbers of types counted 1, 2, ... times in each row."""
+    r = np.arange(1, DISCOUNTED + 1)
+    return counts @ (r * (1 - np.array(ratios)[r]))
+
+
+def _count_counts(kind: int, total: np.ndarray) -> pa.Table:
+    """Types, tokens, and the numbers of types seen 1, 2, ... times, for a part of the model."""
+    n = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+    stats = [int(n[1:].sum()), int(total.sum()), *n[1 : DISCOUNTED + 2].tolist()]
+    return pa.table({"kind": pa.array([kind], pa.int32()), "stats": pa.array([stats], pa.list_(pa.int64()))})
 
 
 class Scored(NamedTuple):
@@ -131,12 +139,12 @@ class Scored(NamedTuple):
     pair: np.ndarray
     single: np.ndarray
     histories: np.ndarray
-    seen_mass: np.ndarray
-    seen_single: np.ndarray
+    #: :data:`FOLLOWERS` of the histories.
+    followers: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table, answers: pa.Table, totals: Totals) -> Scored:
-        t = Tokens.of(table["text"])
+        t = Tokens.of(table)
         counts = {}
         for kind in (TOKEN, PAIR):
             own = answers.filter(pc.equal(answers["kind"], kind)).sort_by("part")
@@ -156,11 +164,11 @@ class Scored(NamedTuple):
         need = np.unique(t.before[(pair == 0) & (before > 0)])
         histories = np.union1d(t.before[own], need)
         at = np.searchsorted(histories, t.before[own])
-        mass = discounted(pair[own], totals.pair_ratios) / (before[own] + 1)
-        return cls(
-            t, known, before, pair, single, histories,
-            np.bincount(at, mass, len(histories)), np.bincount(at, single[own], len(histories)),
-        )
+        n, often = len(histories), DISCOUNTED + 1
+        by_count = lambda c: np.bincount(at * (often + 1) + np.minimum(c, often), minlength=n * (often + 1)).reshape(n, often + 1)[:, 1:often]
+        total = np.bincount(at, known[own], n).astype(np.int64)
+        followers = np.column_stack([by_count(pair[own]), by_count(known[own]), total, np.isin(histories, need)])
+        return cls(t, known, before, pair, single, histories, followers)
 
 
 def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id", block_bytes: int = BLOCK_BYTES, widest: int = WIDEST) -> DataFrame:
@@ -171,12 +179,14 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
     under single-token counts with one half added to each) and ``score`` (log10 under the
     backoff model).  A null text is empty; a document without an id is trained on.
     """
-    blocks, n_blocks = cut_blocks(docs, F.col(text), F.col(doc_id), block_bytes, train=~F.coalesce(held_out, F.lit(False)))
+    more = {"train": ~F.coalesce(held_out, F.lit(False)), "zipped": zipped(F.col(text)), "size": F.octet_length(text)}
+    blocks, n_blocks = cut_blocks(docs, F.col(text), F.col(doc_id), block_bytes, **more)
+    blocks = blocks.select("block", "id", *more)
     steps = rounds(n_blocks, widest)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         """The block's distinct tokens and pairs, with their counts in its training documents."""
-        t = Tokens.of(table["text"])
+        t = Tokens.of(table)
         train = np.repeat(table["train"].to_numpy(), np.diff(t.first))
         asked = {}
         for kind, values in ((TOKEN, t.token), (PAIR, t.pair)):
@@ -187,24 +197,31 @@ def score_corpus(docs: DataFrame, held_out: Column, text: str = "text", doc_id:
             asked[kind] = (hashes, counts)
         return messages(key[0].as_py(), asked, steps[0])
 
-    answers, model = exchange(blocks.groupBy("block").applyInArrow(ask, MESSAGE), steps, COUNTS, keep=True)
-    stats = model.select("kind", "counts").mapInArrow(_count_counts, "kind int, stats array<bigint>")
-    sums = stats.groupBy("kind").agg(*[F.sum(F.col("stats")[i]).alias(f"s{i}") for i in range(DISCOUNTED + 3)])
-    totals = Totals.of({r["kind"]: list(r)[1:] for r in sums.collect()})  # two rows
+    answers, met = exchange(blocks.groupBy("block").applyInArrow(ask, MESSAGE), steps, COUNTS)
+    stats = met.groupBy(*NODE).applyInArrow(COUNTS.summary(_count_counts), "kind int, stats array<bigint>")
+    sums = stats.groupBy("kind").agg(F.array(*[F.sum(F.col("stats")[i]) for i in range(DISCOUNTED + 3)]).alias("sums"))
+    # Two rows for each block.
+    totals = sums.select(
+        F.lit(TOTALS).alias("kind"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"), F.col("kind").alias("part"), F.to_json("sums").cast("binary").alias("counts")
+    )
     # Dealt out like the blocks themselves, so that both passes below share one shuffle.
-    answers = answers.repartition(n_blocks, "block")
+    answers = answers.unionByName(totals).repartition(n_blocks, "block")
 
     def sum_histories(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
-        s = Scored.of(table, told, totals)
-        return messages(key[0].as_py(), {WEIGHT: (s.histories, s.seen_mass + 1j * s.seen_single)}, steps[0])
+        s = Scored.of(table, told, Totals.of(told))
+        return messages(key[0].as_py(), {WEIGHT: (s.histories, s.followers)}, steps[0])
 
     def score(table: pa.Table, told: pa.Table) -> pa.Table:
+        totals = Totals.of(told)
         s = Scored.of(table, told, totals)
         own = told.filter(pc.equal(told["kind"], WEIGHT)).sort_by("part")
-        weights = np.concatenate([np.zeros(0), *unpack(own["counts"], np.float64)])
+        sums = np.concatenate([np.zeros((0, *FOLLOWERS.shape), np.int64), *unpack(own["counts"], FOLLOWERS)])
+        # The mass left after each history, still to be divided by its count and one, over what single tokens give the unseen.
+        unseen = totals.tokens + 1 - sums[:, -2] + lost(sums[:, DISCOUNTED:-2], totals.token_ratios)
+        weights = (1 + lost(sums[:, :DISCOUNTED], totals.pair_ratios)) * (totals.tokens + 1) / unseen
         weight = np.ones(len(s.pair))
         back = (s.pair == 0) & (s.before > 0)
-        weight[back] = weights[np.searchsorted(s.histories, s.tokens.before[back])]
+        weight[back] = weights[np.searchsorted(s.histories, s.tokens.before[back])] / (s.before[back] + 1)
         p = np.where(s.pair > 0, discounted(s.pair, totals.pair_ratios) / (s.before + 1), weight * s.single)
         base = np.log10((s.known + 0.5) / (totals.tokens + 0.5 * (totals.types + 1)))
         first = s.tokens.first

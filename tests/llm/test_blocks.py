@@ -1,8 +1,9 @@
 """Blocks stay bounded, and what they send grows with the corpus, not with its square."""
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventlens.llm import blocks
+from eventlens.llm import backoff_lm, blocks
 
 
 def test_long_neighbours_spread_over_blocks(spark):
@@ -30,3 +31,21 @@ def test_messages_grow_with_the_blocks():
     # Twice the blocks now and then need one round more.
     assert sent(2048) <= 2.5 * sent(1024)
     assert sent(1 << 20) <= 1024 * 2.5 * sent(1024)
+
+
+def test_packed_numbers():
+    for values in (np.array([3, 0, 1 << 40]), np.zeros(4, np.int64), np.array([True, False]), np.array([0.5, 1e300]), np.array([[1, 0], [-7, 0]])):
+        kind = np.dtype((values.dtype, values.shape[1:]))
+        assert np.array_equal(blocks.unpack(pa.array([blocks.pack(values)]), kind)[0], values)
+    assert len(blocks.pack(np.arange(200))) < 250
+
+
+def test_texts_are_read_and_dealt_once(spark, tmp_path):
+    # Made-up texts; all passes of the model share one shuffle of them.
+    rows = [(i, None if i % 50 == 7 else f"é{i % 9} word{i} " * (i % 30)) for i in range(500)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/docs")
+    scores = backoff_lm.score_corpus(spark.read.parquet(f"{tmp_path}/docs"), F.col("doc_id") % 5 == 1, block_bytes=10_000, widest=2)
+    got = scores.collect()
+    assert {r.id: r.n_tokens for r in got} == {i: len((t or "").split()) + 1 for i, t in rows}
+    final = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
