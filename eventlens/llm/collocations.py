@@ -6,9 +6,12 @@ element.  An element is the count of a phrase, the stripe below it holds the ext
 that phrase, and their largest count tells whether a longer phrase says the same.
 
 A phrase is frequent only if its first and its last part are.  So words are counted first,
-then pairs of frequent words, then phrases of three words made of frequent pairs, and so on.  What is frequent
-reaches the tasks as a filter of fixed size that never misses a member; what it lets through
-by mistake is counted like the rest and falls at the threshold.
+then pairs of frequent words, then phrases of three words made of frequent pairs, and so on.
+Most of these are still rare.  So each length is first counted by a part of its hash, two or three
+bytes for a phrase; only where such a count reaches the threshold does a phrase travel as
+text, to be counted exactly.  What is frequent reaches the tasks as a filter of fixed size
+that never misses a member; what it lets through by mistake is counted like the rest and
+falls at the threshold.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.blocks import pack, unpack
 from eventlens.llm.tokens import WORD_BASE, Words, mix, shards, spans_hash, split_words
 from eventlens.operators.ordered import materialize, top_k
 
@@ -36,6 +40,10 @@ BREAKS = b".,;:!?\n\v\f\r"
 SHARD_BYTES = 8 << 20
 #: Slots of a filter; 8 MB, whatever the corpus.
 SLOTS = 1 << 26
+#: Lower bits of a phrase's hash that its first, rough count ignores.
+ROUGH = np.uint64(32)
+#: Words of the corpus for each part of the rough counts, and the most parts.
+PART_WORDS, MOST_PARTS = 4_000_000, 1 << 12
 #: A prefix with more than this share of all words has its stripe cut into parts.
 HOT = 1 / 1000
 
@@ -51,9 +59,6 @@ class Known(NamedTuple):
     hot: np.ndarray
     parts: np.ndarray
 
-    def table(self) -> np.ndarray:
-        return np.frombuffer(zlib.decompress(self.bits), np.uint64)
-
     def part(self, prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The part of its prefix's stripe that each next word belongs to."""
         if not len(self.hot):
@@ -63,6 +68,10 @@ class Known(NamedTuple):
         return (word % parts).astype(np.int64)
 
 
+def bit_table(bits: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bits), np.uint64)
+
+
 def has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = hashes % np.uint64(64 * len(bits))
     return bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
@@ -105,6 +114,16 @@ class Shard:
     def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
         return spans_hash(self.ids, at, at + size, WORD_BASE)
 
+    def extended(self, size: int, known: Known) -> np.ndarray:
+        """Where phrases of ``size + 1`` words begin whose first and last ``size`` words are ``known``."""
+        n = len(self.linked)
+        links = np.append(0, np.cumsum(self.linked))
+        at = np.arange(max(0, n - size + 1))
+        at = at[links[at + size - 1] - links[at] == size - 1]
+        often = np.zeros(n + 1, bool)
+        often[at] = has(bit_table(known.bits), self.hashes(at, size))
+        return np.flatnonzero(often[:n] & often[1:] & self.linked)
+
     def phrases(self, at: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words that begin at the words ``at``, in lower case."""
         word = (at[:, None] + np.arange(size)).ravel()
@@ -151,6 +170,15 @@ def count_words(shard: Shard) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"lang": every["lang"], "phrase": pa.nulls(len(every), pa.string()), "f": every["f_sum"]}).to_batches()
 
 
+def filter_bits(hashed: DataFrame, slots: int) -> bytes:
+    """One bit for each slot, packed; set for each value of the column ``slot``."""
+    # At most slots / 64 rows.
+    packed = hashed.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(slots // 64, np.int64)
+    bits[packed["at"].to_numpy()] = packed["bits"].to_numpy()
+    return zlib.compress(bits.tobytes(), 1)
+
+
 def learn(frequent: DataFrame, words: int) -> Known:
     """What tasks need to know of the frequent phrases; ``words`` is the number of all words."""
     slots = SLOTS
@@ -161,15 +189,38 @@ def learn(frequent: DataFrame, words: int) -> Known:
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array((hashes % np.uint64(slots)).astype(np.int64)), batch.column("f")], names=["hash", "slot", "f"])
 
     hashed = frequent.select("phrase", "lang", "f").mapInArrow(run, "hash bigint, slot bigint, f bigint")
-    # At most slots / 64 rows.
-    packed = hashed.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(slots // 64, np.int64)
-    bits[packed["at"].to_numpy()] = packed["bits"].to_numpy()
     # No more than 1 / HOT words, or pairs, can have that share.
     hot = hashed.where(F.col("f") > HOT * words).toArrow()
     hashes = hot["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Known(zlib.compress(bits.tobytes(), 1), hashes[order], np.ceil(hot["f"].to_numpy() / (HOT * words)).astype(np.uint64)[order])
+    return Known(filter_bits(hashed, slots), hashes[order], np.ceil(hot["f"].to_numpy() / (HOT * words)).astype(np.uint64)[order])
+
+
+def rough_counts(size: int, known: Known, parts: int) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
+    """Count the phrases that may be frequent by the upper bits of their hashes, in ``parts`` of the range."""
+
+    def count(shard: Shard) -> Iterator[pa.RecordBatch]:
+        rough, counts = np.unique(shard.hashes(shard.extended(size, known), size + 1) >> ROUGH, return_counts=True)
+        cuts = np.searchsorted(rough, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
+        rows = [(i, pack(rough[a:b], ascending=True), pack(counts[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        yield pa.RecordBatch.from_pylist([dict(zip(("part", "rough", "counts"), row)) for row in rows], pa.schema([("part", pa.int32()), ("rough", pa.binary()), ("counts", pa.binary())]))
+
+    return count
+
+
+def often_enough(counts: DataFrame, least: int) -> bytes:
+    """A filter of the :func:`rough_counts` that reach ``least`` in all."""
+    slots = SLOTS
+
+    def run(table: pa.Table) -> pa.Table:
+        rough = np.concatenate(unpack(table["rough"], np.uint64, ascending=True))
+        order = np.argsort(rough, kind="stable")
+        rough = rough[order]
+        start = np.flatnonzero(np.append(True, rough[1:] != rough[:-1]))
+        total = np.add.reduceat(np.concatenate(unpack(table["counts"], np.int64))[order], start)
+        return pa.table({"slot": (rough[start[total >= least]] % np.uint64(slots)).astype(np.int64)})
+
+    return filter_bits(counts.groupBy("part").applyInArrow(run, "slot bigint"), slots)
 
 
 def merge_stripes(stripes: DataFrame, least: int) -> DataFrame:
@@ -196,23 +247,20 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST, longest: int = LONGES
     every = found = materialize(counted.where((F.col("f") >= least) | F.col("phrase").isNull()))
     total = every.where("phrase is null").agg(F.sum("f")).first()[0] or 0
     for size in range(1, longest):
-        stripes = over_shards(extensions(size, learn(found.where("phrase is not null"), total)), STRIPES)
+        known = learn(found.where("phrase is not null"), total)
+        rough = over_shards(rough_counts(size, known, min(MOST_PARTS, 1 + total // PART_WORDS)), "part int, rough binary, counts binary")
+        stripes = over_shards(extensions(size, known, often_enough(rough, least)), STRIPES)
         found = materialize(merge_stripes(stripes, least))
         every = every.unionByName(found)
     return every
 
 
-def extensions(size: int, known: Known) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
-    """Count the phrases of ``size + 1`` words whose first and last ``size`` words are ``known``."""
+def extensions(size: int, known: Known, often: bytes) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
+    """Count the phrases of ``size + 1`` words whose parts are ``known`` and whose rough count is ``often`` enough."""
 
     def count(shard: Shard) -> Iterator[pa.RecordBatch]:
-        n = len(shard.linked)
-        links = np.append(0, np.cumsum(shard.linked))
-        at = np.arange(max(0, n - size + 1))
-        at = at[links[at + size - 1] - links[at] == size - 1]
-        often = np.zeros(n + 1, bool)
-        often[at] = has(known.table(), shard.hashes(at, size))
-        yield shard.stripes(np.flatnonzero(often[:n] & often[1:] & shard.linked), size, known)
+        at = shard.extended(size, known)
+        yield shard.stripes(at[has(bit_table(often), shard.hashes(at, size + 1) >> ROUGH)], size, known)
 
     return count
 
