@@ -1,17 +1,16 @@
 """Phrases whose words occur together far more often than apart, for each language.
 
-Counting follows the stripes pattern: a task keeps one counter of next words for each
-prefix (a stripe), stripes of the same prefix meet in one place and are added up element by
-element.  An element is the count of a phrase, the stripe below it holds the extensions of
-that phrase, and their largest count tells whether a longer phrase says the same.
-
 A phrase is frequent only if its first and its last part are.  So words are counted first,
 then pairs of frequent words, then phrases of three words made of frequent pairs, and so on.
-Most of these are still rare.  So each length is first counted by a part of its hash, two or three
-bytes for a phrase; only where such a count reaches the threshold does a phrase travel as
-text, to be counted exactly.  What is frequent reaches the tasks as a filter of fixed size
-that never misses a member; what it lets through by mistake is counted like the rest and
-falls at the threshold.
+Most of these are still rare, so phrases are counted by their 64-bit hashes.
+
+What a frequent phrase reads like is then told by one text that holds it, not by every task
+that met it: each text has a rank, drawn from its words, and the text of highest rank speaks.
+Ranks are drawn so that few texts share the highest, however many hold the phrase.  Phrases
+travel as stripes, a prefix with all its next words.
+
+What is frequent reaches the tasks as a filter of fixed size that never misses a member; what
+it lets through by mistake is counted like the rest and falls at the threshold.
 """
 
 from __future__ import annotations
@@ -40,14 +39,13 @@ BREAKS = b".,;:!?\n\v\f\r"
 SHARD_BYTES = 8 << 20
 #: Slots of a filter; 8 MB, whatever the corpus.
 SLOTS = 1 << 26
-#: Lower bits of a phrase's hash that its first, rough count ignores.
-ROUGH = np.uint64(32)
-#: Words of the corpus for each part of the rough counts, and the most parts.
+#: Words of the corpus for each part of the hash range, and the most parts.
 PART_WORDS, MOST_PARTS = 4_000_000, 1 << 12
 #: A prefix with more than this share of all words has its stripe cut into parts.
 HOT = 1 / 1000
 
-STRIPES = "lang string, prefix string, part int, next array<string>, counts array<bigint>"
+STRIPES = "lang string, prefix string, part int, next array<string>, hashes array<bigint>"
+COUNTS = "part int, hashes binary, counts binary, ranks binary"
 
 
 class Known(NamedTuple):
@@ -73,8 +71,11 @@ def bit_table(bits: bytes) -> np.ndarray:
 
 
 def has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes % np.uint64(64 * len(bits))
-    return bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+    def is_set(slot: np.ndarray) -> np.ndarray:
+        slot = slot % np.uint64(64 * len(bits))
+        return bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+
+    return is_set(hashes) & is_set(hashes >> np.uint64(32))
 
 
 def word_ids(words: Words, langs: pa.Array) -> np.ndarray:
@@ -124,6 +125,11 @@ class Shard:
         often[at] = has(bit_table(known.bits), self.hashes(at, size))
         return np.flatnonzero(often[:n] & often[1:] & self.linked)
 
+    def ranks(self, at: np.ndarray) -> np.ndarray:
+        """The rank of the text that each of the words ``at`` belongs to; half of all texts have 0, a quarter 1, and so on."""
+        drawn = spans_hash(self.ids, self.words.first[:-1], self.words.first[1:], WORD_BASE)
+        return np.bitwise_count(~drawn & (drawn - np.uint64(1)))[self.words.text[at]]
+
     def phrases(self, at: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words that begin at the words ``at``, in lower case."""
         word = (at[:, None] + np.arange(size)).ravel()
@@ -141,7 +147,7 @@ class Shard:
         word, one_word = numbered(self.ids[at + size])
         prefix, one_prefix = numbered(self.hashes(at, size))
         element, one = numbered(prefix * np.int64(len(one_word)) + word)
-        counts = np.bincount(element, minlength=len(one))
+        hashes = self.hashes(at[one], size + 1).view(np.int64)
         prefix = prefix[one]
         part = known.part(self.hashes(at[one], size), self.ids[at[one] + size])
         order = np.lexsort((part, prefix))
@@ -153,9 +159,9 @@ class Shard:
         return pa.RecordBatch.from_arrays(
             [
                 self.langs.take(pa.array(self.words.text[at[one_prefix[prefix[begins]]]])), texts.take(pa.array(prefix[begins])), pa.array(part[begins], pa.int32()),
-                pa.ListArray.from_arrays(offsets, nexts), pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int64())),
+                pa.ListArray.from_arrays(offsets, nexts), pa.ListArray.from_arrays(offsets, pa.array(hashes[order])),
             ],
-            names=["lang", "prefix", "part", "next", "counts"],
+            names=["lang", "prefix", "part", "next", "hashes"],
         )
 
 
@@ -170,64 +176,87 @@ def count_words(shard: Shard) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"lang": every["lang"], "phrase": pa.nulls(len(every), pa.string()), "f": every["f_sum"]}).to_batches()
 
 
-def filter_bits(hashed: DataFrame, slots: int) -> bytes:
-    """One bit for each slot, packed; set for each value of the column ``slot``."""
-    # At most slots / 64 rows.
-    packed = hashed.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(slots // 64, np.int64)
+def filter_bits(hashes: DataFrame) -> bytes:
+    """Two bits for each value of the column ``hash``, as :func:`has` looks them up; packed."""
+    slots = [F.col("hash").bitwiseAND(F.lit(SLOTS - 1)), F.shiftrightunsigned("hash", 32).bitwiseAND(F.lit(SLOTS - 1))]
+    # At most SLOTS / 64 rows.
+    packed = hashes.select(F.explode(F.array(*slots)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+    packed = packed.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(SLOTS // 64, np.int64)
     bits[packed["at"].to_numpy()] = packed["bits"].to_numpy()
     return zlib.compress(bits.tobytes(), 1)
 
 
 def learn(frequent: DataFrame, words: int) -> Known:
     """What tasks need to know of the frequent phrases; ``words`` is the number of all words."""
-    slots = SLOTS
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = phrase_hashes(batch.column("phrase"), batch.column("lang"))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array((hashes % np.uint64(slots)).astype(np.int64)), batch.column("f")], names=["hash", "slot", "f"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("f")], names=["hash", "f"])
 
-    hashed = frequent.select("phrase", "lang", "f").mapInArrow(run, "hash bigint, slot bigint, f bigint")
+    hashed = frequent.select("phrase", "lang", "f").mapInArrow(run, "hash bigint, f bigint")
     # No more than 1 / HOT words, or pairs, can have that share.
     hot = hashed.where(F.col("f") > HOT * words).toArrow()
     hashes = hot["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return Known(filter_bits(hashed, slots), hashes[order], np.ceil(hot["f"].to_numpy() / (HOT * words)).astype(np.uint64)[order])
+    return Known(filter_bits(hashed), hashes[order], np.ceil(hot["f"].to_numpy() / (HOT * words)).astype(np.uint64)[order])
+
+
+def add_up(hashes: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct hash, ascending, with the sum of its counts and its highest rank."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    start = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    return hashes[start], np.add.reduceat(counts[order], start), np.maximum.reduceat(ranks[order], start)
+
 
+def spoken(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Stands for phrases in texts of some rank."""
+    return mix(hashes + ranks)
 
-def rough_counts(size: int, known: Known, parts: int) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
-    """Count the phrases that may be frequent by the upper bits of their hashes, in ``parts`` of the range."""
+
+def count_phrases(size: int, known: Known, parts: int) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
+    """:data:`COUNTS` of the phrases of ``size + 1`` words that may be frequent, in ``parts`` of the hash range."""
 
     def count(shard: Shard) -> Iterator[pa.RecordBatch]:
-        rough, counts = np.unique(shard.hashes(shard.extended(size, known), size + 1) >> ROUGH, return_counts=True)
-        cuts = np.searchsorted(rough, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
-        rows = [(i, pack(rough[a:b], ascending=True), pack(counts[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-        yield pa.RecordBatch.from_pylist([dict(zip(("part", "rough", "counts"), row)) for row in rows], pa.schema([("part", pa.int32()), ("rough", pa.binary()), ("counts", pa.binary())]))
+        at = shard.extended(size, known)
+        hashes, counts, ranks = add_up(shard.hashes(at, size + 1), np.ones(len(at), np.int64), shard.ranks(at))
+        cuts = np.searchsorted(hashes >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
+        rows = [(i, pack(hashes[a:b], ascending=True), pack(counts[a:b]), pack(ranks[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        schema = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary()), ("ranks", pa.binary())])
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     return count
 
 
-def often_enough(counts: DataFrame, least: int) -> bytes:
-    """A filter of the :func:`rough_counts` that reach ``least`` in all."""
-    slots = SLOTS
+def often_enough(counts: DataFrame, least: int) -> DataFrame:
+    """``hash`` and count ``f`` of the phrases found ``least`` times in all :data:`COUNTS`, and who has ``spoken`` for them."""
 
     def run(table: pa.Table) -> pa.Table:
-        rough = np.concatenate(unpack(table["rough"], np.uint64, ascending=True))
-        order = np.argsort(rough, kind="stable")
-        rough = rough[order]
-        start = np.flatnonzero(np.append(True, rough[1:] != rough[:-1]))
-        total = np.add.reduceat(np.concatenate(unpack(table["counts"], np.int64))[order], start)
-        return pa.table({"slot": (rough[start[total >= least]] % np.uint64(slots)).astype(np.int64)})
+        every = np.concatenate(unpack(table["hashes"], np.uint64, ascending=True))
+        hashes, f, ranks = add_up(every, np.concatenate(unpack(table["counts"], np.int64)), np.concatenate(unpack(table["ranks"], np.uint8)))
+        often = f >= least
+        return pa.table({"hash": hashes[often].view(np.int64), "f": f[often], "spoken": spoken(hashes[often], ranks[often]).view(np.int64)})
 
-    return filter_bits(counts.groupBy("part").applyInArrow(run, "slot bigint"), slots)
+    return counts.groupBy("part").applyInArrow(run, "hash bigint, f bigint, spoken bigint")
 
 
-def merge_stripes(stripes: DataFrame, least: int) -> DataFrame:
-    """Add up stripes element by element; the phrases found at least ``least`` times, with their count."""
-    met = stripes.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
-    summed = met.groupBy("lang", "prefix", "part", "next").agg(F.sum("counts").alias("f")).where(F.col("f") >= least)
-    return summed.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "f")
+def name_phrases(size: int, known: Known, speakers: bytes) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
+    """:data:`STRIPES` of the phrases of ``size + 1`` words, from those texts that are their ``speakers``."""
+
+    def name(shard: Shard) -> Iterator[pa.RecordBatch]:
+        at = shard.extended(size, known)
+        yield shard.stripes(at[has(bit_table(speakers), spoken(shard.hashes(at, size + 1), shard.ranks(at)))], size, known)
+
+    return name
+
+
+def merge_stripes(stripes: DataFrame, often: DataFrame) -> DataFrame:
+    """The phrases of all stripes that are found :func:`often_enough`, with their count."""
+    met = stripes.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip("next", F.col("hashes").alias("hash"))))
+    named = met.groupBy("lang", "prefix", "part", "next").agg(F.first("hash").alias("hash")).join(often, "hash")
+    return named.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "f")
 
 
 def frequent_phrases(texts: DataFrame, least: int = LEAST, longest: int = LONGEST, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -248,23 +277,14 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST, longest: int = LONGES
     total = every.where("phrase is null").agg(F.sum("f")).first()[0] or 0
     for size in range(1, longest):
         known = learn(found.where("phrase is not null"), total)
-        rough = over_shards(rough_counts(size, known, min(MOST_PARTS, 1 + total // PART_WORDS)), "part int, rough binary, counts binary")
-        stripes = over_shards(extensions(size, known, often_enough(rough, least)), STRIPES)
-        found = materialize(merge_stripes(stripes, least))
+        counts = over_shards(count_phrases(size, known, min(MOST_PARTS, 1 + total // PART_WORDS)), COUNTS)
+        often = materialize(often_enough(counts, least))
+        stripes = over_shards(name_phrases(size, known, filter_bits(often.select(F.col("spoken").alias("hash")))), STRIPES)
+        found = materialize(merge_stripes(stripes, often))
         every = every.unionByName(found)
     return every
 
 
-def extensions(size: int, known: Known, often: bytes) -> Callable[[Shard], Iterator[pa.RecordBatch]]:
-    """Count the phrases of ``size + 1`` words whose parts are ``known`` and whose rough count is ``often`` enough."""
-
-    def count(shard: Shard) -> Iterator[pa.RecordBatch]:
-        at = shard.extended(size, known)
-        yield shard.stripes(at[has(bit_table(often), shard.hashes(at, size + 1) >> ROUGH)], size, known)
-
-    return count
-
-
 def collocations(
     docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST, longest: int = LONGEST, kept: int = KEPT, same_percent: int = 100, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:

@@ -79,3 +79,17 @@ def test_no_texts(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations.collocations(docs).count() == 0
     assert collocations.collocations(spark.createDataFrame([(None, None), ("x", "en")], docs.schema)).count() == 0
+
+
+def test_phrases_travel_once(spark, monkeypatch):
+    # However many tasks meet a phrase, few of them send it as text.
+    merge, sent = collocations.merge_stripes, []
+
+    def counted(stripes, *more):
+        sent.append(stripes.agg(F.sum(F.size("next"))).first()[0] or 0)
+        return merge(stripes, *more)
+
+    monkeypatch.setattr(collocations, "merge_stripes", counted)
+    texts = spark.createDataFrame(made_up_texts()[:300], "text string, lang string").fillna("und")
+    found = collocations.frequent_phrases(texts, least=10, shard_bytes=500).where("phrase like '% %'").count()
+    assert found <= sum(sent) < 3 * found
